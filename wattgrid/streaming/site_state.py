@@ -1,0 +1,58 @@
+"""Per-site state of the streaming row deltas, run on the executors.
+
+This module depends on pandas only and is shipped to the Python workers by
+value, so the stateful step needs no package installation on executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+DELTA_OUTPUT = ("site_id long, time timestamp, delta_time double, "
+                "delta_total_energy_1 double, delta_total_energy_2 double")
+DELTA_STATE = "last_us long, last_1 double, last_2 double"
+
+
+def site_deltas(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """Difference one site's rows of a batch against its last state.
+
+    Rows are taken in time order. A row later than the state is differenced
+    against it and becomes the state; a row not later (late, repeated or
+    equal in time) gets NULL deltas and leaves the state as it is.
+    """
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.sort_values(["_us", "total_energy_1", "total_energy_2"], kind="stable",
+                          na_position="first").reset_index(drop=True)
+    us = pdf["_us"]
+    newer = us.ne(us.shift())
+    prev = None
+    if state.exists:
+        prev = state.get
+        newer &= us > prev[0]
+    kept = pdf[newer]
+    prev_us = kept["_us"].shift()
+    prev_1 = kept["total_energy_1"].shift()
+    prev_2 = kept["total_energy_2"].shift()
+    if prev is not None and len(kept):
+        first = kept.index[0]
+        prev_us.loc[first], prev_1.loc[first], prev_2.loc[first] = prev
+    out = pd.DataFrame({"site_id": pdf["site_id"], "time": pdf["time"],
+                        "delta_time": float("nan"), "delta_total_energy_1": float("nan"),
+                        "delta_total_energy_2": float("nan")})
+    out.loc[kept.index, "delta_time"] = (kept["_us"] - prev_us) / 1e6
+    out.loc[kept.index, "delta_total_energy_1"] = kept["total_energy_1"] - prev_1
+    out.loc[kept.index, "delta_total_energy_2"] = kept["total_energy_2"] - prev_2
+    if len(kept):
+        last = kept.iloc[-1]
+        state.update((int(last["_us"]),
+                      None if pd.isna(last["total_energy_1"]) else float(last["total_energy_1"]),
+                      None if pd.isna(last["total_energy_2"]) else float(last["total_energy_2"])))
+    yield out
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["site_deltas"]))
