@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE, to_local, wall_seconds
-from wattgrid.operators.sequence import with_previous
+from wattgrid.operators.sequence import CHUNK_SECONDS, with_previous
 
 
 def with_local_calendar(df: DataFrame, tz: str = LOCAL_ZONE, time_col: str = "time") -> DataFrame:
@@ -98,13 +98,14 @@ def range_consumption(df: DataFrame, counters: Sequence[str], keys: Sequence[str
 
 
 def row_deltas(df: DataFrame, counters: Sequence[str], keys: Sequence[str] = ("site_id",),
-               time_col: str = "time") -> DataFrame:
+               time_col: str = "time", chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Add ``elapsed`` seconds and ``delta_<c>`` against each key's previous row.
 
     The order is time, then the counters, so exact repeats difference to 0.
     A key's first row gets NULLs.
     """
-    prev = with_previous(df, counters, keys=keys, time_col=time_col, order=counters)
+    prev = with_previous(df, counters, keys=keys, time_col=time_col, order=counters,
+                         chunk_seconds=chunk_seconds)
     elapsed = (F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("prev_" + time_col))) / 1e6
     return prev.select(
         *[F.col(c) for c in df.columns],

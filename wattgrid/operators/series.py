@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE, to_local
-from wattgrid.operators.sequence import rolling_frames, with_positions
+from wattgrid.operators.sequence import BLOCK_ROWS, CHUNK_SECONDS, rolling_frames, with_positions
 
 # Tie-break when rows share the latest time: larger counters win, NULL lowest.
 LATEST_ORDER = ["time", "total_energy_1", "total_energy_2"]
@@ -66,7 +66,9 @@ def mask_outliers(c: Column, limit: float = 0.1) -> Column:
 
 def temperature_drift(df: DataFrame, col: str = "hot_water_temp",
                       keys: Sequence[str] = ("site_id",), time_col: str = "time",
-                      per_seconds: float = 60.0, limit: float = 0.1) -> DataFrame:
+                      per_seconds: float = 60.0, limit: float = 0.1,
+                      chunk_seconds: int = CHUNK_SECONDS, block_rows: int = BLOCK_ROWS
+                      ) -> DataFrame:
     """Smoothed value, slope per minute, masked slope and smoothed masked slope.
 
     Frames count rows, not time: ``smoothed`` is the centred five-row mean
@@ -78,7 +80,7 @@ def temperature_drift(df: DataFrame, col: str = "hot_water_temp",
     """
     keys = list(keys)
     base = with_positions(df.select(*keys, time_col, F.col(col).alias("value")), keys=keys,
-                          time_col=time_col, order=["value"])
+                          time_col=time_col, order=["value"], chunk_seconds=chunk_seconds)
 
     def slope_stage(w):
         dt = (F.unix_micros(F.col(time_col)) - F.unix_micros(F.lag(time_col).over(w))) / 1e6
@@ -97,7 +99,7 @@ def temperature_drift(df: DataFrame, col: str = "hot_water_temp",
                                  F.avg("masked_slope").over(sixty))
         return [smoothed.alias("smoothed"), smoothed_masked.alias("smoothed_masked")]
 
-    out = rolling_frames(base, frames, before=31, after=29, keys=keys,
+    out = rolling_frames(base, frames, before=31, after=29, keys=keys, block_rows=block_rows,
                          stages=[slope_stage, mask_stage])
     return out.select(*keys, time_col, "value", "smoothed", "slope", "masked_slope",
                       "smoothed_masked")
