@@ -8,20 +8,53 @@ Millions of such small files should be compacted into a table once scanned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DUMP_FILE = "w1_slave"
+
+
+def _empty_dump_files(root: str):
+    """Executor-side listing of one site folder's empty dump files."""
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, _ = pafs.FileSystem.from_uri(root)
+        for pdf in batches:
+            found = []
+            for folder in pdf["folder"]:
+                infos = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
+                found += [i.path for i in infos
+                          if i.type == pafs.FileType.File and i.size == 0
+                          and i.base_name == DUMP_FILE]
+            yield pd.DataFrame({"_path": found, "raw": [""] * len(found)})
+    return walk
+
 
 def scan_probe_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Every ``w1_slave`` file under ``root``: site, poll time and device id from
-    the path, the whole file as ``raw`` ('' for an empty file)."""
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "w1_slave")
-             .option("wholetext", "true")
-             .text(root)
-             .select(F.col("value").alias("raw"), F.col("_metadata.file_path").alias("_path")))
+    the path, the whole file as ``raw`` ('' for an empty file).
+
+    Files are read whole as binary. Spark's file sources skip zero-length
+    files, so empty dumps are found by listing each site folder on the
+    executors, one task per group of sites.
+    """
+    files = (spark.read.format("binaryFile")
+             .option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", DUMP_FILE)
+             .load(root)
+             .select(F.col("path").alias("_path"), F.decode("content", "UTF-8").alias("raw")))
+    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+    sites = [i.path for i in filesystem.get_file_info(pafs.FileSelector(base))
+             if i.type == pafs.FileType.Directory]
+    uri = root if "://" in root else f"file://{root}"
+    empty = (spark.createDataFrame([(s,) for s in sites], "folder string")
+             .repartition(max(1, min(len(sites), spark.sparkContext.defaultParallelism)))
+             .mapInPandas(_empty_dump_files(uri), "_path string, raw string"))
     parts = F.split(F.col("_path"), "/")
-    return files.select(
+    return files.unionByName(empty).select(
         F.element_at(parts, -4).cast("long").alias("site_id"),
         F.to_timestamp(F.element_at(parts, -3), "yyyyMMddHHmmss").alias("time"),
         F.element_at(parts, -2).alias("device_id"),

@@ -1,7 +1,7 @@
 """Per-site state of the streaming row deltas, run on the executors.
 
-This module depends on pandas only and is shipped to the Python workers by
-value, so the stateful step needs no package installation on executors.
+The function depends on pandas only; like every function the package hands
+to Python workers, it is shipped by value (see the package docstring).
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 DELTA_OUTPUT = ("site_id long, time timestamp, delta_time double, "
@@ -54,5 +53,3 @@ def site_deltas(key: tuple, batches: Iterator[pd.DataFrame],
                       None if pd.isna(last["total_energy_2"]) else float(last["total_energy_2"])))
     yield out
 
-
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["site_deltas"]))
