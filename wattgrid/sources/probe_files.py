@@ -29,7 +29,8 @@ def _empty_dump_files(root: str):
                 found += [i.path for i in infos
                           if i.type == pafs.FileType.File and i.size == 0
                           and i.base_name == DUMP_FILE]
-            yield pd.DataFrame({"_path": found, "raw": [""] * len(found)})
+            if found:
+                yield pd.DataFrame({"_path": found, "raw": [""] * len(found)})
     return walk
 
 
