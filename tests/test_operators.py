@@ -202,6 +202,11 @@ def test_deltas_against_stored_and_new_rows(spark):
             got[(1, 1)].delta_total_energy_2) == (3600.0, 9.0, 2.0)
     assert got[(1, 3)].delta_total_energy_1 == 10.0
     assert got[(3, 0)].delta_time is None
+    # With a one-minute look-back, site 1's previous stored row lies outside
+    # the window and is found in the rest of the history.
+    short = deltas_against(new.filter("site_id = 1"), stored, lookback=dt.timedelta(minutes=1))
+    again = {(r.site_id, r.time.hour): r for r in short.collect()}
+    assert again[(1, 1)].delta_total_energy_1 == 9.0 and again[(1, 1)].delta_time == 3600.0
 
 
 def test_no_python_in_batch_plans(spark, sf001):

@@ -9,6 +9,7 @@ latest strictly earlier row among the stored readings and the other new rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -105,23 +106,44 @@ def assemble_measurements(measurements: DataFrame) -> DataFrame:
     return complete_wide(to_wide(measurements))
 
 
+def _last_before(stored: DataFrame, first_new: DataFrame, keys: list[str],
+                 counters: Sequence[str]) -> DataFrame:
+    """Per key, the latest stored time strictly before its first new row, with
+    each counter's largest value at that time."""
+    return (stored.join(first_new, keys).filter(F.col("time") < F.col("_first_new"))
+            .groupBy(*keys).agg(F.max("time").alias("time"),
+                                *[F.max_by(c, F.struct("time", c)).alias(c) for c in counters]))
+
+
 def deltas_against(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("site_id",),
-                   counters: Sequence[str] = COUNTERS) -> DataFrame:
+                   counters: Sequence[str] = COUNTERS,
+                   lookback: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
     """Add ``delta_time`` and ``delta_<counter>`` against the latest strictly
     earlier row among ``stored`` and the other rows of ``new``.
 
     Where several rows share that time, each counter uses its largest value
-    there. Only the part of ``stored`` that can precede a new row is read: per
-    site, the last stored poll before the site's first new row, and stored
-    rows from that time on.
+    there. Only the part of ``stored`` that can precede a new row is read:
+    rows from ``lookback`` before the earliest new row on, a range filter that
+    reaches the scan. Sites whose previous stored row is older than that are
+    looked up again in the rest of the history, for those sites only.
     """
     keys = list(keys)
     first_new = new.groupBy(*keys).agg(F.min("time").alias("_first_new"))
-    candidates = stored.select(*keys, "time", *counters).join(first_new, keys)
-    older = (candidates.filter(F.col("time") < F.col("_first_new"))
-             .groupBy(*keys).agg(F.max("time").alias("time"),
-                                 *[F.max_by(c, F.struct("time", c)).alias(c) for c in counters]))
-    recent = candidates.filter(F.col("time") >= F.col("_first_new")).select(*keys, "time", *counters)
+    earliest = first_new.agg(F.min("_first_new")).first()[0]
+    history = stored.select(*keys, "time", *counters)
+    if earliest is None:
+        window = history.limit(0)
+        older = _last_before(window, first_new, keys, counters)
+    else:
+        bound = F.lit(earliest - lookback).cast("timestamp")
+        window = history.filter(F.col("time") >= bound)
+        older = _last_before(window, first_new, keys, counters)
+        missing = first_new.join(older.select(*keys), keys, "left_anti")
+        if missing.take(1):
+            far = history.filter(F.col("time") < bound)
+            older = older.unionByName(_last_before(far, missing, keys, counters))
+    recent = (window.join(first_new, keys).filter(F.col("time") >= F.col("_first_new"))
+              .select(*keys, "time", *counters))
     timeline = (older.unionByName(recent).unionByName(new.select(*keys, "time", *counters))
                 .groupBy(*keys, "time").agg(*[F.max(c).alias(c) for c in counters]))
     prev = with_previous(timeline, counters, keys=keys).select(

@@ -43,11 +43,21 @@ def landed_poll_check(spark: SparkSession, tables: str) -> DataFrame:
     return poll_check(fold_polls(_landed(spark, tables)))
 
 
-def new_poll_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Complete landed polls as readings rows, differenced against the store."""
-    ensure_utc(spark)
-    polls = complete_polls(fold_polls(_landed(spark, tables)))
-    return conform(deltas_against(polls, scan_readings(spark, tables)))
+def _append_with_deltas(spark: SparkSession, tables: str, polls: DataFrame, job: str,
+                        target: str | None) -> DataFrame:
+    """Stage new polls, difference them against the store and append them.
+
+    The new polls are written once to a staging table in the job's work
+    folder: the differencing reads them three times, and a written table
+    also survives the loss of executors.
+    """
+    work = new_work_dir(spark, job)
+    target = target or f"{work}/readings"
+    staged = f"{work}/staged-polls"
+    polls.write.parquet(staged)
+    rows = conform(deltas_against(spark.read.parquet(staged), scan_readings(spark, tables)))
+    append_readings(rows, target)
+    return read_appended_readings(spark, target)
 
 
 def ingest_polls(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -58,9 +68,9 @@ def ingest_polls(spark: SparkSession, tables: str, target: str | None = None) ->
     ``target`` is the readings store to append to; by default a fresh folder
     under the shared checkpoint folder.
     """
-    target = target or new_work_dir(spark, "ingest-polls")
-    append_readings(new_poll_rows(spark, tables), target)
-    return read_appended_readings(spark, target)
+    ensure_utc(spark)
+    polls = complete_polls(fold_polls(_landed(spark, tables)))
+    return _append_with_deltas(spark, tables, polls, "ingest-polls", target)
 
 
 def ingest_measurements(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -68,10 +78,7 @@ def ingest_measurements(spark: SparkSession, tables: str, target: str | None = N
     complete ones, add deltas against stored and other new rows, append."""
     ensure_utc(spark)
     polls = assemble_measurements(read_table(spark, tables, "measurements"))
-    rows = conform(deltas_against(polls, scan_readings(spark, tables)))
-    target = target or new_work_dir(spark, "ingest-measurements")
-    append_readings(rows, target)
-    return read_appended_readings(spark, target)
+    return _append_with_deltas(spark, tables, polls, "ingest-measurements", target)
 
 
 def null_short_intervals(readings: DataFrame, min_seconds: float = 30) -> DataFrame:

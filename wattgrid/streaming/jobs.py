@@ -235,7 +235,7 @@ def _ingest_batch(stored: DataFrame, target: str):
     spark = stored.sparkSession
 
     def write(folded: DataFrame, batch_id) -> None:
-        polls = complete_polls(folded)
+        polls = complete_polls(folded).persist()
         history = stored.select(*READINGS_COLUMNS)
         try:
             written = spark.read.parquet(target).filter(
@@ -246,6 +246,7 @@ def _ingest_batch(stored: DataFrame, target: str):
                 raise
         rows = conform(deltas_against(polls, history))
         rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        polls.unpersist()
     return write
 
 
