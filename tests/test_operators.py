@@ -231,3 +231,41 @@ def test_trend_filter_reaches_the_scan(spark, sf001):
     plan = overview.outdoor_trend_recent(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
+
+
+def test_rolling_mean_and_derivative_match_pandas(spark):
+    from wattgrid.operators.series import derivative, rolling_mean
+
+    rows = [(s, t, y, e, f) for s, t, y, e, f in _random_series(seed=5)]
+    seen, unique = set(), []
+    for r in rows:
+        if (r[0], r[1]) not in seen:
+            seen.add((r[0], r[1]))
+            unique.append(r)
+    df = spark.createDataFrame(unique, "site_id long, time timestamp, y double, "
+                                       "e1 double, e2 double").select("site_id", "time", "y")
+    got = rolling_mean(df, "y", 3, 3, 6, chunk_seconds=1800, block_rows=32).toPandas()
+    got = got.sort_values(["site_id", "time"]).reset_index(drop=True)
+    pdf = pd.DataFrame([(r[0], r[1], r[2]) for r in unique], columns=["site_id", "time", "y"])
+    pdf = pdf.sort_values(["site_id", "time"]).reset_index(drop=True)
+    want = pdf.groupby("site_id")["y"].transform(
+        lambda s: s.rolling(7, center=True, min_periods=6).mean())
+    a, b = got["y_mean"].to_numpy(dtype=float), want.to_numpy(dtype=float)
+    assert ((abs(a - b) < 1e-9) | (pd.isna(a) & pd.isna(b))).all()
+    slopes = derivative(df, "y", chunk_seconds=1800).toPandas().sort_values(["site_id", "time"])
+    dx = pdf.groupby("site_id")["time"].diff().dt.total_seconds() / 60
+    ref = (pdf.groupby("site_id")["y"].diff() / dx).where(dx != 0).to_numpy(dtype=float)
+    s = slopes["slope"].to_numpy(dtype=float)
+    assert ((abs(s - ref) < 1e-9) | (pd.isna(s) & pd.isna(ref))).all()
+
+
+def test_select_series_and_stacking(spark):
+    from wattgrid.operators.counters import stack_labelled
+    from wattgrid.operators.series import select_series
+
+    df = spark.createDataFrame([(1, _utc(2024, 1, 1, 0), 3.5, 1.0)],
+                               "site_id long, time timestamp, outdoor_temp double, x double")
+    shown = select_series(df, {"outdoor_temp": "Außentemperatur °C"})
+    assert shown.columns == ["site_id", "time", "Außentemperatur °C"]
+    stacked = stack_labelled({"outdoor": df.select("site_id"), "boiler_room": df.select("site_id")})
+    assert sorted(r.location for r in stacked.collect()) == ["boiler_room", "outdoor"]

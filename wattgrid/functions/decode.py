@@ -4,6 +4,8 @@ Everything is a column expression, so decoding runs inside whole-stage
 codegen on the executors: no Python per row.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,3 +100,8 @@ def probe_serial_topic(device_id: Column | str) -> Column:
     pairs = F.regexp_extract_all(serial, F.lit(r"(.{1,2})"), 1)
     return F.when(F.instr(dev, "-") > 0,
                   F.upper(F.array_join(F.reverse(pairs), "")))
+
+
+def token(s: Column, sep: str, index: int) -> Column:
+    """The ``index``-th (0-based) field of ``s`` split on the literal ``sep``; NULL if absent."""
+    return F.get(F.split(s, re.escape(sep)), index)

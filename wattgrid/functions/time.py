@@ -39,3 +39,21 @@ def hour_label(hour: Column) -> Column:
 def log_stamp(local_ts: Column) -> Column:
     """Local time as the probe log writes it: yyyy-MM-dd--HH-mm-ss."""
     return F.date_format(local_ts, "yyyy-MM-dd--HH-mm-ss")
+
+
+def row_stamp(ts: Column) -> Column:
+    """A poll's row time: the instant truncated to whole seconds."""
+    return F.date_trunc("second", ts)
+
+
+def format_time(ts: Column, style: str = "row") -> Column:
+    """Text stamps: 'row' yyyy-MM-dd HH:mm:ss, 'log' yyyy-MM-dd--HH-mm-ss,
+    'day' yyyy-MM-dd (of the time as given; pass local time for local stamps)."""
+    patterns = {"row": "yyyy-MM-dd HH:mm:ss", "log": "yyyy-MM-dd--HH-mm-ss", "day": "yyyy-MM-dd"}
+    return F.date_format(ts, patterns[style])
+
+
+def mean_time_of_day(local_ts: Column) -> Column:
+    """Aggregate: the mean local time of day of a group, as its hour."""
+    secs = F.hour(local_ts) * 3600 + F.minute(local_ts) * 60 + F.second(local_ts)
+    return F.floor(F.avg(secs) / 3600).cast("int")

@@ -132,3 +132,35 @@ def consumption_definitions(df: DataFrame, counter: str = "total_energy_1",
         (F.lead("_open").over(w) - F.col("_open")).alias("open_to_open_kwh"),
         "row_delta_kwh",
     )
+
+
+def active_days(daily: DataFrame, use: str = "consumption", temp: str = "temperature",
+                min_use: float = 1.0) -> DataFrame:
+    """Days with consumption strictly above ``min_use`` and a known temperature."""
+    return daily.filter((F.col(use) > min_use) & F.col(temp).isNotNull())
+
+
+def hour_of_day_profile(buckets: DataFrame, values: Sequence[str],
+                        keys: Sequence[str] = ("site_id",), hour: str = "hour") -> DataFrame:
+    """Mean of each bucket value per hour of day, across days; NULLs skipped."""
+    return buckets.groupBy(*keys, hour).agg(*[F.avg(v).alias(v) for v in values])
+
+
+def daily_summary(df: DataFrame, gauges: Sequence[str], counters: Sequence[str],
+                  keys: Sequence[str] = ("site_id",), tz: str = LOCAL_ZONE) -> DataFrame:
+    """Per local date: row count, unweighted mean of each gauge, and the minimum
+    and maximum of each counter."""
+    local = with_local_calendar(df.select(*keys, "time", *gauges, *counters), tz)
+    return local.groupBy(*keys, "date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.avg(g).alias(g) for g in gauges],
+        *[agg(c).alias(f"{name}_{c}") for c in counters
+          for name, agg in (("min", F.min), ("max", F.max))])
+
+
+def stack_labelled(frames: dict[str, DataFrame], label_col: str = "location") -> DataFrame:
+    """UNION ALL of several frames, each tagged with its constant label."""
+    tagged = [df.withColumn(label_col, F.lit(label)) for label, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out

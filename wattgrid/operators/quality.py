@@ -71,3 +71,19 @@ def poll_quality_report(readings: DataFrame, keys: Sequence[str] = ("site_id",),
         "null_outdoor", "incomplete_meter_rows",
         F.coalesce("counter_drops", F.lit(0)).alias("counter_drops"),
     )
+
+
+def counter_resets(readings: DataFrame, keys: Sequence[str] = ("site_id",),
+                   counters: Sequence[str] = COUNTERS) -> DataFrame:
+    """Polls where an energy counter falls below its value at the previous
+    distinct poll time (a replaced or reset meter), one row per counter."""
+    keys = list(keys)
+    pairs = consecutive_polls(readings.select(*keys, "time", *counters), keys, counters)
+    drops = [pairs.filter(F.col(c) < F.col("prev_" + c)).select(
+        *keys, "time", F.col("prev_time").alias("previous_time"), F.lit(c).alias("counter"),
+        F.col("prev_" + c).alias("previous"), F.col(c).alias("value"),
+        (F.col("prev_" + c) - F.col(c)).alias("drop")) for c in counters]
+    out = drops[0]
+    for d in drops[1:]:
+        out = out.unionByName(d)
+    return out

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE, to_local
-from wattgrid.operators.sequence import BLOCK_ROWS, CHUNK_SECONDS, rolling_frames, with_positions
+from wattgrid.operators.sequence import (
+    BLOCK_ROWS,
+    CHUNK_SECONDS,
+    rolling_frames,
+    with_positions,
+    with_previous,
+)
 
 # Tie-break when rows share the latest time: larger counters win, NULL lowest.
 LATEST_ORDER = ["time", "total_energy_1", "total_energy_2"]
@@ -103,3 +109,45 @@ def temperature_drift(df: DataFrame, col: str = "hot_water_temp",
                          stages=[slope_stage, mask_stage])
     return out.select(*keys, time_col, "value", "smoothed", "slope", "masked_slope",
                       "smoothed_masked")
+
+
+def select_series(df: DataFrame, aliases: dict[str, str], time_col: str = "time",
+                  keys: Sequence[str] = ("site_id",)) -> DataFrame:
+    """Project keys, time and signals under display names (any Unicode text,
+    spaces included); every other column is dropped."""
+    return df.select(*keys, time_col, *[F.col(c).alias(a) for c, a in aliases.items()])
+
+
+def rolling_mean(df: DataFrame, col: str, before: int, after: int, min_count: int,
+                 keys: Sequence[str] = ("site_id",), time_col: str = "time",
+                 out: str | None = None, chunk_seconds: int = CHUNK_SECONDS,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Mean of ``col`` over rows i-``before`` to i+``after`` in time order, where
+    at least ``min_count`` of them are non-NULL, else NULL.
+
+    A centred five-row mean that needs all five is ``(2, 2, 5)``; a centred
+    60-row mean with 55 values is ``(30, 29, 55)``. Frames count rows, not time.
+    """
+    keys = list(keys)
+    out = out or f"{col}_mean"
+    base = with_positions(df, keys=keys, time_col=time_col, order=[col],
+                          chunk_seconds=chunk_seconds)
+
+    def frames(w):
+        f = w.rowsBetween(-before, after)
+        return [F.when(F.count(col).over(f) >= min_count, F.avg(col).over(f)).alias(out)]
+
+    return rolling_frames(base, frames, before=before, after=after, keys=keys,
+                          block_rows=block_rows).drop("_pos")
+
+
+def derivative(df: DataFrame, y: str, per_seconds: float = 60.0,
+               keys: Sequence[str] = ("site_id",), time_col: str = "time",
+               out: str = "slope", chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Backward difference of ``y`` per ``per_seconds`` of true elapsed time;
+    NULL on a key's first row, with a NULL operand or zero elapsed time."""
+    prev = with_previous(df, [y], keys=keys, time_col=time_col, order=[y],
+                         chunk_seconds=chunk_seconds)
+    dt_s = (F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("prev_" + time_col))) / 1e6
+    slope = F.when(dt_s != 0, (F.col(y) - F.col("prev_" + y)) / (dt_s / per_seconds))
+    return prev.withColumn(out, slope).drop("prev_" + time_col, "prev_" + y)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE
-from wattgrid.operators.counters import with_local_calendar
+from wattgrid.operators.counters import active_days, daily_summary, with_local_calendar
 from wattgrid.operators.series import temperature_drift as drift
 from wattgrid.operators.stats import linear_fit, with_fitted
 from wattgrid.session import ensure_utc
@@ -29,15 +29,7 @@ def daily_gauge_summary(spark: SparkSession, tables: str, tz: str = LOCAL_ZONE)
     ensure_utc(spark)
     readings = scan_readings(spark, tables,
                              ["site_id", "time", *GAUGES, "total_energy_1", "total_energy_2"])
-    daily = with_local_calendar(readings, tz).groupBy("site_id", "date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.avg(g).alias(g) for g in GAUGES],
-        F.min("total_energy_1").alias("min_total_energy_1"),
-        F.max("total_energy_1").alias("max_total_energy_1"),
-        F.min("total_energy_2").alias("min_total_energy_2"),
-        F.max("total_energy_2").alias("max_total_energy_2"),
-    )
-    return daily
+    return daily_summary(readings, GAUGES, ["total_energy_1", "total_energy_2"], tz=tz)
 
 
 DAILY_GAUGE_SUMMARY_SQL = """
@@ -67,8 +59,8 @@ def daily_temperature_consumption(spark: SparkSession, tables: str, tz: str = LO
     )
     stacked = daily.unpivot(["site_id", "date", "consumption"], list(LOCATIONS),
                             "location", "temperature")
-    return (stacked.filter((F.col("consumption") > min_use) & F.col("temperature").isNotNull())
-            .select("site_id", "date", "location", "temperature", "consumption"))
+    return active_days(stacked, min_use=min_use).select(
+        "site_id", "date", "location", "temperature", "consumption")
 
 
 DAILY_TEMPERATURE_CONSUMPTION_SQL = """

@@ -15,6 +15,7 @@ from wattgrid.operators.counters import (
     bucket_open,
     close_to_close,
     consumption_definitions,
+    hour_of_day_profile,
     open_to_open,
     range_consumption,
     regular_intervals,
@@ -80,9 +81,7 @@ FROM b WINDOW w AS (PARTITION BY site_id ORDER BY date)
 def hourly_consumption_profile(spark: SparkSession, tables: str,
                                tz: str = LOCAL_ZONE) -> DataFrame:
     """Mean heat-pump and household kWh per hour of day, over all days."""
-    hourly = hourly_consumption(spark, tables, tz)
-    return hourly.groupBy("site_id", "hour").agg(F.avg("heat_pump").alias("heat_pump"),
-                                                 F.avg("household").alias("household"))
+    return hour_of_day_profile(hourly_consumption(spark, tables, tz), ["heat_pump", "household"])
 
 
 HOURLY_CONSUMPTION_PROFILE_SQL = f"""

@@ -147,3 +147,15 @@ SELECT site_id, signal, value,
   CASE WHEN value >= 80 THEN 'red' WHEN value < 80 THEN 'green' END AS band
 FROM l
 """
+
+
+def overview(spark: SparkSession, tables: str, now: dt.datetime | None = None
+             ) -> dict[str, DataFrame]:
+    """The dashboard's five result sets, each sorted for display."""
+    return {
+        "outdoor_trend": outdoor_trend_recent(spark, tables, now),
+        "temperatures": temperatures_with_heat_pump_power(spark, tables),
+        "daily_extremes": daily_extremes(spark, tables).orderBy("site_id", "day"),
+        "current_values": current_values(spark, tables).orderBy("site_id"),
+        "daytime": daytime_flagged_temperatures(spark, tables),
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.schema import METER_COLUMNS
 from wattgrid.operators.counters import row_deltas as deltas
+from wattgrid.operators.quality import counter_resets as resets
 from wattgrid.operators.quality import poll_gaps as gaps
 from wattgrid.operators.quality import poll_quality_report as report
 from wattgrid.session import ensure_utc
@@ -79,3 +80,24 @@ SELECT site_id, rows, rows - n_distinct AS repeated_rows, first_time, last_time,
        incomplete_meter_rows, coalesce(counter_drops, 0) AS counter_drops
 FROM base JOIN d USING (site_id) LEFT JOIN s USING (site_id)
 """
+
+
+def counter_resets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each site's total energy counters fall between consecutive polls:
+    the meter was replaced or reset, and consumption reports should be split
+    there rather than show a negative hour or day."""
+    ensure_utc(spark)
+    return resets(scan_readings(spark, tables, ["site_id", "time", *TOTALS]))
+
+
+COUNTER_RESETS_SQL = """
+WITH t AS (SELECT site_id, time, max(total_energy_1) AS e1, max(total_energy_2) AS e2
+           FROM readings GROUP BY 1, 2),
+p AS (SELECT site_id, time, lag(time) OVER w AS previous_time, e1, lag(e1) OVER w AS p1,
+             e2, lag(e2) OVER w AS p2
+      FROM t WINDOW w AS (PARTITION BY site_id ORDER BY time))
+SELECT site_id, time, previous_time, 'total_energy_1' AS counter, p1 AS previous, e1 AS value,
+       p1 - e1 AS "drop" FROM p WHERE e1 < p1
+UNION ALL
+SELECT site_id, time, previous_time, 'total_energy_2', p2, e2, p2 - e2 FROM p WHERE e2 < p2
+"""
