@@ -90,7 +90,7 @@ def to_wide(long: DataFrame, signals: Sequence[str] = WIDE_SIGNALS,
     """
     named = long.filter(F.col("measurement").isin(list(signals)))
     return named.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("measurement") == s, F.col("value"))).alias(s) for s in signals])
+        *[F.expr(f"max(CASE WHEN measurement = '{s}' THEN value END) AS {s}") for s in signals])
 
 
 def to_long(wide: DataFrame, ids: Sequence[str], values: dict[str, str],

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,31 +53,29 @@ def fold_polls(rows: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) -> DataFr
     """Per poll and signal: count, minimum and maximum of the non-NULL values.
 
     Only polls with at least one frame row are kept. Two distinct values show
-    as ``min != max``, which also works as a streaming aggregate.
+    as ``min != max``, which also works as a streaming aggregate. The 36-signal
+    expressions are written as SQL expression text, one call per aggregate.
     """
-    aggs: list[Column] = [F.max("from_frame").alias("_polled")]
+    aggs = ["max(from_frame) AS _polled"]
     for s in signals:
-        v = F.when(F.col("signal") == s, F.col("value"))
-        aggs += [F.count(v).alias(f"_n_{s}"), F.min(v).alias(f"_lo_{s}"),
-                 F.max(v).alias(f"_hi_{s}")]
-    return rows.groupBy("site_id", "time").agg(*aggs)
+        v = f"CASE WHEN signal = '{s}' THEN value END"
+        aggs += [f"count({v}) AS _n_{s}", f"min({v}) AS _lo_{s}", f"max({v}) AS _hi_{s}"]
+    return rows.groupBy("site_id", "time").agg(*[F.expr(a) for a in aggs])
 
 
-def _counts(signals: Sequence[str]) -> tuple[Column, Column]:
-    present = sum((F.col(f"_n_{s}") > 0).cast("int") for s in signals)
-    conflict = sum(F.coalesce((F.col(f"_lo_{s}") != F.col(f"_hi_{s}")).cast("int"), F.lit(0))
-                   for s in signals)
-    return present.cast("int"), conflict.cast("int")
+def _count_sql(signals: Sequence[str], test: str) -> str:
+    return " + ".join(f"CAST(coalesce({test.format(s=s)}, false) AS INT)" for s in signals)
 
 
 def poll_check(folded: DataFrame) -> DataFrame:
     """Signal counts, conflicts and completeness of each folded poll."""
-    meters, meter_conflicts = _counts(METER_COLUMNS)
-    temps, temp_conflicts = _counts(TEMPERATURES)
-    out = folded.filter(F.col("_polled")).select(
-        "site_id", "time", meters.alias("meter_signals"),
-        meter_conflicts.alias("conflicting_signals"), temps.alias("temperatures"),
-        temp_conflicts.alias("conflicting_temperatures"))
+    present, conflict = "_n_{s} > 0", "_lo_{s} != _hi_{s}"
+    out = folded.filter("_polled").selectExpr(
+        "site_id", "time",
+        f"CAST({_count_sql(METER_COLUMNS, present)} AS INT) AS meter_signals",
+        f"CAST({_count_sql(METER_COLUMNS, conflict)} AS INT) AS conflicting_signals",
+        f"CAST({_count_sql(TEMPERATURES, present)} AS INT) AS temperatures",
+        f"CAST({_count_sql(TEMPERATURES, conflict)} AS INT) AS conflicting_temperatures")
     complete = ((F.col("meter_signals") == len(METER_COLUMNS))
                 & (F.col("temperatures") == len(TEMPERATURES))
                 & (F.col("conflicting_signals") == 0) & (F.col("conflicting_temperatures") == 0))
@@ -87,18 +85,16 @@ def poll_check(folded: DataFrame) -> DataFrame:
 def complete_polls(folded: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) -> DataFrame:
     """Wide rows of polls whose every signal has exactly one distinct value,
     rounded half-to-even to 12 decimals."""
-    single = [(F.col(f"_n_{s}") > 0) & (F.col(f"_lo_{s}") == F.col(f"_hi_{s}")) for s in signals]
-    ok = F.col("_polled")
-    for cond in single:
-        ok = ok & cond
-    return folded.filter(ok).select(
-        "site_id", "time", *[quantize(F.col(f"_lo_{s}")).alias(s) for s in signals])
+    single = " AND ".join(f"_n_{s} > 0 AND _lo_{s} = _hi_{s}" for s in signals)
+    return folded.filter(f"_polled AND {single}").selectExpr(
+        "site_id", "time", *[f"bround(_lo_{s}, 12) AS {s}" for s in signals])
 
 
 def complete_wide(wide: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) -> DataFrame:
     """Keep polls with every signal non-NULL, rounded to 12 decimals."""
-    return wide.dropna(how="any", subset=list(signals)).select(
-        "site_id", "time", *[quantize(F.col(s)).alias(s) for s in signals])
+    known = " AND ".join(f"{s} IS NOT NULL" for s in signals)
+    return wide.filter(known).selectExpr(
+        "site_id", "time", *[f"bround({s}, 12) AS {s}" for s in signals])
 
 
 def assemble_measurements(measurements: DataFrame) -> DataFrame:
@@ -163,5 +159,6 @@ def conform(df: DataFrame, columns: Sequence[str] = READINGS_COLUMNS,
     for c in columns:
         t = types.get(c, T.LongType() if c == "site_id" else
                       T.TimestampType() if c == "time" else T.DoubleType())
-        out.append((F.col(c) if c in have else F.lit(None)).cast(t).alias(c))
-    return df.select(*out)
+        source = f"`{c}`" if c in have else "NULL"
+        out.append(f"CAST({source} AS {t.simpleString()}) AS `{c}`")
+    return df.selectExpr(*out)
