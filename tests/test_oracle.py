@@ -21,6 +21,8 @@ CASES = {
         consumption.HOURLY_PHASE_PROFILE_BY_DAY_OF_MONTH_SQL),
     "hourly_consumption_definitions": (consumption.hourly_consumption_definitions,
                                        consumption.HOURLY_CONSUMPTION_DEFINITIONS_SQL),
+    "daily_consumption_definitions": (consumption.daily_consumption_definitions,
+                                      consumption.DAILY_CONSUMPTION_DEFINITIONS_SQL),
     "daily_gauge_summary": (analysis.daily_gauge_summary, analysis.DAILY_GAUGE_SUMMARY_SQL),
     "daily_temperature_consumption": (analysis.daily_temperature_consumption,
                                       analysis.DAILY_TEMPERATURE_CONSUMPTION_SQL),

@@ -115,18 +115,21 @@ def row_deltas(df: DataFrame, counters: Sequence[str], keys: Sequence[str] = ("s
 
 
 def consumption_definitions(df: DataFrame, counter: str = "total_energy_1",
-                            keys: Sequence[str] = ("site_id",), tz: str = LOCAL_ZONE) -> DataFrame:
-    """All four consumption definitions per local (date, hour) bucket of one counter."""
+                            keys: Sequence[str] = ("site_id",), tz: str = LOCAL_ZONE,
+                            grain: str = "hour") -> DataFrame:
+    """All four consumption definitions of one counter per local (date, hour)
+    bucket, or per local date with ``grain="day"``."""
+    by = ["date", "hour"] if grain == "hour" else ["date"]
     base = row_deltas(df.select(*keys, "time", counter), [counter], keys=keys)
     local = with_local_calendar(base, tz)
-    buckets = local.groupBy(*keys, "date", "hour").agg(
+    buckets = local.groupBy(*keys, *by).agg(
         F.max(counter).alias("_close"),
         F.min(counter).alias("_open"),
         F.sum("delta_" + counter).alias("row_delta_kwh"),
     )
-    w = Window.partitionBy(*keys).orderBy("date", "hour")
+    w = Window.partitionBy(*keys).orderBy(*by)
     return buckets.select(
-        *keys, "date", "hour",
+        *keys, *by,
         (F.col("_close") - F.col("_open")).alias("range_kwh"),
         (F.col("_close") - F.lag("_close").over(w)).alias("close_to_close_kwh"),
         (F.lead("_open").over(w) - F.col("_open")).alias("open_to_open_kwh"),

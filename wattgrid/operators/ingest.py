@@ -50,16 +50,17 @@ def landed_signal_rows(frames: DataFrame, dumps: DataFrame, registers: DataFrame
 
 
 def fold_polls(rows: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) -> DataFrame:
-    """Per poll and signal: count, minimum and maximum of the non-NULL values.
+    """Per poll and signal: minimum and maximum of the non-NULL values.
 
-    Only polls with at least one frame row are kept. Two distinct values show
-    as ``min != max``, which also works as a streaming aggregate. The 36-signal
-    expressions are written as SQL expression text, one call per aggregate.
+    A signal is present when its minimum is not NULL, and has two distinct
+    values when ``min != max``; both work as a streaming aggregate. The
+    36-signal expressions are written as SQL expression text, one call per
+    aggregate.
     """
     aggs = ["max(from_frame) AS _polled"]
     for s in signals:
         v = f"CASE WHEN signal = '{s}' THEN value END"
-        aggs += [f"count({v}) AS _n_{s}", f"min({v}) AS _lo_{s}", f"max({v}) AS _hi_{s}"]
+        aggs += [f"min({v}) AS _lo_{s}", f"max({v}) AS _hi_{s}"]
     return rows.groupBy("site_id", "time").agg(*[F.expr(a) for a in aggs])
 
 
@@ -69,7 +70,7 @@ def _count_sql(signals: Sequence[str], test: str) -> str:
 
 def poll_check(folded: DataFrame) -> DataFrame:
     """Signal counts, conflicts and completeness of each folded poll."""
-    present, conflict = "_n_{s} > 0", "_lo_{s} != _hi_{s}"
+    present, conflict = "_lo_{s} IS NOT NULL", "_lo_{s} != _hi_{s}"
     out = folded.filter("_polled").selectExpr(
         "site_id", "time",
         f"CAST({_count_sql(METER_COLUMNS, present)} AS INT) AS meter_signals",
@@ -85,7 +86,7 @@ def poll_check(folded: DataFrame) -> DataFrame:
 def complete_polls(folded: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) -> DataFrame:
     """Wide rows of polls whose every signal has exactly one distinct value,
     rounded half-to-even to 12 decimals."""
-    single = " AND ".join(f"_n_{s} > 0 AND _lo_{s} = _hi_{s}" for s in signals)
+    single = " AND ".join(f"_lo_{s} = _hi_{s}" for s in signals)
     return folded.filter(f"_polled AND {single}").selectExpr(
         "site_id", "time", *[f"bround(_lo_{s}, 12) AS {s}" for s in signals])
 

@@ -34,18 +34,28 @@ def latest_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("si
 
 def bucket_extremes(df: DataFrame, col: str, width: str = "1 day",
                     keys: Sequence[str] = ("site_id",), time_col: str = "time",
-                    bucket_col: str = "day") -> DataFrame:
-    """Minimum and maximum of ``col`` per epoch-aligned bucket; empty buckets are not filled."""
+                    bucket_col: str = "day", names: tuple[str, str] | None = None) -> DataFrame:
+    """Minimum and maximum of ``col`` per epoch-aligned bucket of ``width``;
+    empty buckets are not filled. ``names`` defaults to ``min_<col>``,
+    ``max_<col>`` without a ``_temp`` suffix (``min_outdoor``)."""
+    stem = col.removesuffix("_temp")
+    lo, hi = names or (f"min_{stem}", f"max_{stem}")
     return (df.groupBy(*keys, F.window(time_col, width).alias("_w"))
-            .agg(F.min(col).alias(f"min_{col.removesuffix('_temp')}"),
-                 F.max(col).alias(f"max_{col.removesuffix('_temp')}"))
-            .select(*keys, F.col("_w.start").alias(bucket_col),
-                    f"min_{col.removesuffix('_temp')}", f"max_{col.removesuffix('_temp')}"))
+            .agg(F.min(col).alias(lo), F.max(col).alias(hi))
+            .select(*keys, F.col("_w.start").alias(bucket_col), lo, hi))
 
 
-def time_range(df: DataFrame, start: Column, end: Column, time_col: str = "time") -> DataFrame:
-    """Rows with ``start <= time <= end``; literal bounds reach the Parquet scan."""
-    return df.filter(F.col(time_col).between(start, end))
+def time_range(df: DataFrame, start: Column, end: Column, time_col: str = "time",
+               day_col: str = "day") -> DataFrame:
+    """Rows with ``start <= time <= end``; literal bounds reach the Parquet scan.
+
+    On a store partitioned by UTC ``day`` the matching day predicate is added,
+    so only the partitions in range are listed and read.
+    """
+    out = df.filter(F.col(time_col).between(start, end))
+    if day_col in df.columns:
+        out = out.filter(F.col(day_col).between(F.to_date(start), F.to_date(end)))
+    return out
 
 
 def flag_time_of_day(df: DataFrame, start: str = "04:00:00", end: str = "20:00:00",

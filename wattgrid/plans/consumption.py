@@ -214,3 +214,32 @@ SELECT site_id, date, hour, hi - lo AS range_kwh,
        row_delta_kwh
 FROM b WINDOW w AS (PARTITION BY site_id ORDER BY date, hour)
 """
+
+
+def daily_consumption_definitions(spark: SparkSession, tables: str,
+                                  tz: str = LOCAL_ZONE) -> DataFrame:
+    """The four consumption definitions per local day of the heat-pump
+    counter, to size what each misses: the range loses the rise between days,
+    close-to-close moves an outage into one day, open-to-open has no value
+    for the last day, and summed row deltas count every row's increase."""
+    ensure_utc(spark)
+    readings = scan_readings(spark, tables, ["site_id", "time", "total_energy_1"])
+    return consumption_definitions(readings, "total_energy_1", tz=tz, grain="day")
+
+
+DAILY_CONSUMPTION_DEFINITIONS_SQL = """
+WITH r AS (
+  SELECT site_id, time, total_energy_1 AS e,
+         total_energy_1 - lag(total_energy_1) OVER (
+           PARTITION BY site_id ORDER BY time, total_energy_1 NULLS FIRST) AS d
+  FROM readings),
+b AS (
+  SELECT site_id, CAST(timezone('Europe/Berlin', time) AS DATE) AS date,
+         max(e) AS hi, min(e) AS lo, sum(d) AS row_delta_kwh
+  FROM r GROUP BY 1, 2)
+SELECT site_id, date, hi - lo AS range_kwh,
+       hi - lag(hi) OVER w AS close_to_close_kwh,
+       lead(lo) OVER w - lo AS open_to_open_kwh,
+       row_delta_kwh
+FROM b WINDOW w AS (PARTITION BY site_id ORDER BY date)
+"""

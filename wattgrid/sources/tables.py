@@ -45,15 +45,16 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(tables, name)
-    if _is_folder(path):
+    if is_folder(path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
     return df.select(*columns) if columns else df
 
 
-def _is_folder(path: str) -> bool:
+def is_folder(path: str) -> bool:
     """Whether a table path is a folder of files, on any file system pyarrow knows."""
     uri = path if "://" in path else f"file://{os.path.abspath(path.removeprefix('file:'))}"
     filesystem, inner = pafs.FileSystem.from_uri(uri)
     return filesystem.get_file_info(inner).type == pafs.FileType.Directory
+

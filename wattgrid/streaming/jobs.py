@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -20,10 +21,10 @@ from wattgrid.operators.ingest import (
 )
 from wattgrid.operators.series import LATEST_ORDER
 from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL
-from wattgrid.schema import CURRENT_SIGNALS, READINGS_COLUMNS, WIDE_SIGNALS
+from wattgrid.schema import CURRENT_SIGNALS, READINGS_COLUMNS, READINGS_SCHEMA, WIDE_SIGNALS
 from wattgrid.session import ensure_utc
 from wattgrid.sources.sinks import read_daily_log
-from wattgrid.sources.tables import read_table, stream_table
+from wattgrid.sources.tables import is_folder, read_table, stream_table
 from wattgrid.streaming.site_state import DELTA_OUTPUT, DELTA_STATE, site_deltas
 from wattgrid.streaming.runner import (
     batch_writer,
@@ -225,6 +226,9 @@ def landed_stream(spark: SparkSession, tables: str, max_files: int | None = None
     return fold_polls(rows.withWatermark("time", lateness))
 
 
+_TARGET_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
+
+
 def _ingest_batch(stored: DataFrame, target: str):
     """Write one batch of judged polls as readings rows with deltas.
 
@@ -236,14 +240,14 @@ def _ingest_batch(stored: DataFrame, target: str):
 
     def write(folded: DataFrame, batch_id) -> None:
         polls = complete_polls(folded).persist()
+        if polls.isEmpty():
+            polls.unpersist()
+            return
         history = stored.select(*READINGS_COLUMNS)
-        try:
-            written = spark.read.parquet(target).filter(
+        if is_folder(target):
+            written = spark.read.schema(_TARGET_SCHEMA).parquet(target).filter(
                 F.col("batch_id").cast("string") != str(batch_id)).select(*READINGS_COLUMNS)
             history = history.unionByName(written)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         rows = conform(deltas_against(polls, history))
         rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         polls.unpersist()
