@@ -269,3 +269,16 @@ def test_select_series_and_stacking(spark):
     assert shown.columns == ["site_id", "time", "Außentemperatur °C"]
     stacked = stack_labelled({"outdoor": df.select("site_id"), "boiler_room": df.select("site_id")})
     assert sorted(r.location for r in stacked.collect()) == ["boiler_room", "outdoor"]
+
+
+def test_to_wide_keeps_polls_with_unknown_names_only(spark):
+    from wattgrid.operators.decoding import to_wide
+
+    t = _utc(2024, 1, 1, 0)
+    rows = [(1, t, "outdoor_temp", 1.0), (1, t, "outdoor_temp", 3.0), (1, t, "outdoor_temp", None),
+            (2, t, "not_a_signal", 5.0)]
+    df = spark.createDataFrame(rows, "site_id long, time timestamp, measurement string, "
+                                     "value double")
+    got = {r.site_id: r for r in to_wide(df).collect()}
+    assert got[1].outdoor_temp == 3.0 and got[1].flow_temp is None
+    assert got[2].outdoor_temp is None

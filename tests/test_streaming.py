@@ -109,3 +109,15 @@ def test_probe_log_across_files(spark, sf001, landing, tmp_path):
     got = jobs.stream_probe_log(spark, landing, work=str(tmp_path / "w"), max_files=1)
     want = decoding.probe_log_lines(spark, sf001, root=str(tmp_path / "batch-log"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_ingest_polls_stream_equals_batch(spark, sf001, landing, tmp_path):
+    from wattgrid.plans import ingest
+
+    for t in ("registers", "sensors", "readings"):
+        _split(sf001, landing, t, 1)
+    _split(sf001, landing, "register_frames", 2)
+    _split(sf001, landing, "probe_dumps", 2)
+    got = jobs.stream_ingest_polls(spark, landing, work=str(tmp_path / "w"))
+    want = ingest.ingest_polls(spark, sf001, target=str(tmp_path / "batch"))
+    assert spark_rows(got) == spark_rows(want)

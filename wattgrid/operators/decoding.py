@@ -86,10 +86,10 @@ def to_wide(long: DataFrame, signals: Sequence[str] = WIDE_SIGNALS,
     """One row per poll: each signal's largest non-NULL value, NULL if none.
 
     Written as one conditional ``max`` per signal rather than ``pivot`` so the
-    same plan runs on streams; other measurement names are ignored.
+    same plan runs on streams. Other measurement names add nothing, but a poll
+    holding only such names still yields its (all-NULL) row.
     """
-    named = long.filter(F.col("measurement").isin(list(signals)))
-    return named.groupBy(*keys).agg(
+    return long.groupBy(*keys).agg(
         *[F.expr(f"max(CASE WHEN measurement = '{s}' THEN value END) AS {s}") for s in signals])
 
 
