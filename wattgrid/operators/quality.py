@@ -44,26 +44,39 @@ def poll_quality_report(readings: DataFrame, keys: Sequence[str] = ("site_id",),
                         columns: Sequence[str] = READINGS_COLUMNS,
                         short_seconds: float = 30, gap_seconds: float = 3600) -> DataFrame:
     """Per key: rows, repeated rows, time span, short intervals, outages,
-    missing values and counter drops."""
+    missing values and counter drops.
+
+    The table is reduced once to its distinct rows with their copy counts
+    (the shuffle that repeated rows need anyway); every count is then a
+    weighted sum over distinct rows, and the poll sequence is taken from the
+    same reduction.
+    """
     keys = list(keys)
+    copies = F.col("_copies")
+    distinct = readings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     any_meter_null = F.greatest(*[F.col(c).isNull() for c in METER_COLUMNS])
-    rows = readings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
+
+    rows = distinct.groupBy(*keys).agg(
+        F.sum(copies).cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("_distinct"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        F.count_if(F.col("delta_time") < short_seconds).alias("short_intervals"),
-        F.count_if(F.col("outdoor_temp").isNull()).alias("null_outdoor"),
-        F.count_if(any_meter_null).alias("incomplete_meter_rows"),
+        weighted(F.col("delta_time") < short_seconds).alias("short_intervals"),
+        weighted(F.col("outdoor_temp").isNull()).alias("null_outdoor"),
+        weighted(any_meter_null).alias("incomplete_meter_rows"),
     )
-    distinct_rows = (readings.select(*columns).distinct()
-                     .groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct")))
-    pairs = consecutive_polls(readings, keys)
+    times = distinct.groupBy(*keys, "time").agg(*[F.max(c).alias(c) for c in COUNTERS])
+    prev = with_previous(times, COUNTERS, keys=keys).filter(F.col("prev_time").isNotNull())
+    pairs = prev.withColumn("seconds", elapsed_seconds(F.col("prev_time"), F.col("time")))
     drops = [(F.col(c) < F.col("prev_" + c)) for c in COUNTERS]
     sequence = pairs.groupBy(*keys).agg(
         F.count_if(F.col("seconds") > gap_seconds).alias("gaps_over_hour"),
         F.count_if(drops[0] | drops[1]).alias("counter_drops"),
     )
-    report = rows.join(distinct_rows, keys, "left").join(sequence, keys, "left")
+    report = rows.join(sequence, keys, "left")
     return report.select(
         *keys, "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
         "first_time", "last_time", "short_intervals",
