@@ -153,7 +153,9 @@ def deltas_against(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("si
 
 def conform(df: DataFrame, columns: Sequence[str] = READINGS_COLUMNS,
             types: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Fit rows to the readings column list by name; absent columns are NULL."""
+    """Fit rows to the readings column list by name; absent columns are NULL,
+    and a missing poll time defaults to the current time, as an insert
+    without a time column would stamp it."""
     types = types or {}
     have = set(df.columns)
     out = []
@@ -161,5 +163,7 @@ def conform(df: DataFrame, columns: Sequence[str] = READINGS_COLUMNS,
         t = types.get(c, T.LongType() if c == "site_id" else
                       T.TimestampType() if c == "time" else T.DoubleType())
         source = f"`{c}`" if c in have else "NULL"
+        if c == "time":
+            source = f"coalesce({source}, current_timestamp())"
         out.append(f"CAST({source} AS {t.simpleString()}) AS `{c}`")
     return df.selectExpr(*out)
