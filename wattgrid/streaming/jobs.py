@@ -90,11 +90,16 @@ def stream_route_messages(spark: SparkSession, tables: str, work: str | None = N
 
 # ---------------------------------------------------------------- row deltas
 
+# Input bytes one trigger of the stateful row deltas takes in at most.
+ROW_DELTA_TRIGGER_BYTES = 512 * 1024 * 1024
+
+
 def row_deltas_stream(readings: DataFrame) -> DataFrame:
     """Per-site stateful deltas: state is the last time and both total counters.
 
     A site's rows of one micro-batch form one group, so a group is bounded by
-    the trigger size (``maxFilesPerTrigger``), not by the site's history.
+    the trigger size (``maxBytesPerTrigger``, ``maxFilesPerTrigger``), not by
+    the site's history.
     """
     rows = readings.select("site_id", "time", "total_energy_1", "total_energy_2",
                            F.unix_micros("time").alias("_us"))
@@ -105,7 +110,8 @@ def row_deltas_stream(readings: DataFrame) -> DataFrame:
 def start_row_deltas(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     ensure_utc(spark)
-    stream = row_deltas_stream(stream_table(spark, tables, "readings", max_files))
+    stream = row_deltas_stream(stream_table(spark, tables, "readings", max_files,
+                                            max_bytes=ROW_DELTA_TRIGGER_BYTES))
     return start(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
                  checkpoint, trigger)
 
