@@ -39,13 +39,13 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files: int | N
     The stream watches the tables folder for files of this table, so new
     Parquet files landing beside it (``<table>.parquet`` or inside a
     ``<table>.parquet/`` folder) are picked up batch by batch. ``max_files``
-    and ``max_bytes`` bound what one trigger takes in.
+    or else ``max_bytes`` bounds what one trigger takes in.
     """
     schema = spark.read.parquet(table_path(tables, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if max_bytes:
+    elif max_bytes:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     path = table_path(tables, name)
     if is_folder(path):
