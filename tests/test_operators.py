@@ -282,3 +282,19 @@ def test_to_wide_keeps_polls_with_unknown_names_only(spark):
     got = {r.site_id: r for r in to_wide(df).collect()}
     assert got[1].outdoor_temp == 3.0 and got[1].flow_temp is None
     assert got[2].outdoor_temp is None
+
+
+def test_local_buckets_do_not_depend_on_the_session_zone(spark):
+    df = _hourly(spark, _utc(2024, 10, 26, 22), 6)
+    pairs = open_to_open(bucket_open(df, ["l1_energy_2"]), ["l1_energy_2"])
+    before = spark_rows_sorted(pairs)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = spark_rows_sorted(pairs)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+
+
+def spark_rows_sorted(df):
+    return sorted(tuple(r) for r in df.collect())

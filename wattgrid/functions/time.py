@@ -2,7 +2,8 @@
 
 Stored ``time`` columns are UTC instants (``TIMESTAMP``). Local wall-clock
 time is a ``TIMESTAMP_NTZ`` derived with a named zone; it is never stored.
-The session zone must be UTC (see :func:`wattgrid.session.ensure_utc`).
+The conversion goes through the instant's epoch offset, so it does not depend
+on the session time zone.
 """
 
 from pyspark.sql import Column
@@ -11,10 +12,18 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "Europe/Berlin"
 
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
 def to_local(ts: Column | str, tz: str = LOCAL_ZONE) -> Column:
     """Wall-clock time in ``tz`` of a UTC instant, as TIMESTAMP_NTZ."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
 
 
 def elapsed_seconds(earlier: Column, later: Column) -> Column:
@@ -28,7 +37,7 @@ def wall_seconds(earlier: Column, later: Column) -> Column:
     Across a clock change this differs from the elapsed time: in spring
     01:30 to 03:30 counts as two hours.
     """
-    return elapsed_seconds(earlier.cast("timestamp"), later.cast("timestamp"))
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
 
 
 def hour_label(hour: Column) -> Column:
