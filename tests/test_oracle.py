@@ -53,6 +53,7 @@ CASES = {
     "row_deltas": (quality.row_deltas, quality.ROW_DELTAS_SQL),
     "poll_gaps": (quality.poll_gaps, quality.POLL_GAPS_SQL),
     "counter_resets": (quality.counter_resets, quality.COUNTER_RESETS_SQL),
+    "poll_schedule_check": (quality.poll_schedule_check, quality.POLL_SCHEDULE_CHECK_SQL),
     "poll_quality_report": (quality.poll_quality_report, quality.POLL_QUALITY_REPORT_SQL),
     "repair_short_intervals": (ingest.repair_short_intervals, ingest.REPAIR_SHORT_INTERVALS_SQL),
     "write_measurement_series": (ingest.write_measurement_series,

@@ -100,3 +100,36 @@ def counter_resets(readings: DataFrame, keys: Sequence[str] = ("site_id",),
     for d in drops[1:]:
         out = out.unionByName(d)
     return out
+
+
+def poll_schedule(readings: DataFrame, sites: DataFrame, keys: Sequence[str] = ("site_id",),
+                  tolerance: float = 0.1) -> DataFrame:
+    """Each catalogued site's polling against its nominal period.
+
+    Per site: distinct poll times, first and last poll, the mean interval
+    ``(last - first) / (polls - 1)``, and how many consecutive intervals are
+    within ``tolerance`` of the nominal ``poll_seconds``, shorter than half of
+    it, or longer than one and a half times it. Sites that never reported
+    keep a row with zero polls; an unknown period leaves the counts NULL.
+    """
+    keys = list(keys)
+    pairs = consecutive_polls(readings.select(*keys, "time"), keys, counters=[])
+    period = F.col("poll_seconds")
+    gaps = pairs.join(sites.select(*keys, "poll_seconds"), keys).groupBy(*keys).agg(
+        F.count_if(F.abs(F.col("seconds") - period) <= period * tolerance).alias("on_schedule"),
+        F.count_if(F.col("seconds") < period * 0.5).alias("short_intervals"),
+        F.count_if(F.col("seconds") > period * 1.5).alias("long_intervals"))
+    span = poll_times(readings.select(*keys, "time"), keys, counters=[]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("polls"), F.min("time").alias("first_poll"),
+        F.max("time").alias("last_poll"))
+    out = (sites.select(*keys, "name", "feed", "poll_seconds", "commissioned_at")
+           .join(span, keys, "left").join(gaps, keys, "left"))
+    polls = F.coalesce(F.col("polls"), F.lit(0))
+    mean = F.when(polls >= 2, elapsed_seconds(F.col("first_poll"), F.col("last_poll"))
+                  / (polls - 1))
+    known = period.isNotNull()
+    return out.select(
+        *keys, "name", "feed", "poll_seconds", "commissioned_at", polls.alias("polls"),
+        "first_poll", "last_poll", mean.alias("mean_interval"),
+        *[F.when(known, F.coalesce(F.col(c), F.lit(0))).alias(c)
+          for c in ("on_schedule", "short_intervals", "long_intervals")])

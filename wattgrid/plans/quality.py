@@ -9,9 +9,10 @@ from wattgrid.schema import METER_COLUMNS
 from wattgrid.operators.counters import row_deltas as deltas
 from wattgrid.operators.quality import counter_resets as resets
 from wattgrid.operators.quality import poll_gaps as gaps
+from wattgrid.operators.quality import poll_schedule
 from wattgrid.operators.quality import poll_quality_report as report
 from wattgrid.session import ensure_utc
-from wattgrid.sources.tables import scan_readings
+from wattgrid.sources.tables import read_table, scan_readings
 
 TOTALS = ["total_energy_1", "total_energy_2"]
 
@@ -101,3 +102,36 @@ SELECT site_id, time, previous_time, 'total_energy_1' AS counter, p1 AS previous
 UNION ALL
 SELECT site_id, time, previous_time, 'total_energy_2', p2, e2, p2 - e2 FROM p WHERE e2 < p2
 """
+
+
+def poll_schedule_check(spark: SparkSession, tables: str, tolerance: float = 0.1) -> DataFrame:
+    """Every catalogued site's polling against its nominal period: polls, mean
+    interval, and intervals on schedule, too short (double polls) or too long
+    (outages); sites that never reported show zero polls."""
+    ensure_utc(spark)
+    return poll_schedule(scan_readings(spark, tables, ["site_id", "time"]),
+                         read_table(spark, tables, "sites"), tolerance=tolerance)
+
+
+POLL_SCHEDULE_CHECK_SQL = """
+WITH t AS (SELECT DISTINCT site_id, time FROM readings),
+p AS (SELECT site_id, epoch(time) - epoch(lag(time) OVER (PARTITION BY site_id ORDER BY time))
+             AS sec FROM t),
+g AS (SELECT p.site_id,
+             count(*) FILTER (WHERE abs(sec - s.poll_seconds) <= s.poll_seconds * 0.1) AS on_schedule,
+             count(*) FILTER (WHERE sec < s.poll_seconds * 0.5) AS short_intervals,
+             count(*) FILTER (WHERE sec > s.poll_seconds * 1.5) AS long_intervals
+      FROM p JOIN sites s USING (site_id) WHERE sec IS NOT NULL GROUP BY 1),
+a AS (SELECT site_id, count(*) AS polls, min(time) AS first_poll, max(time) AS last_poll
+      FROM t GROUP BY 1)
+SELECT s.site_id, s.name, s.feed, s.poll_seconds, s.commissioned_at,
+       coalesce(a.polls, 0) AS polls, a.first_poll, a.last_poll,
+       CASE WHEN a.polls >= 2 THEN (epoch(a.last_poll) - epoch(a.first_poll)) / (a.polls - 1)
+       END AS mean_interval,
+       CASE WHEN s.poll_seconds IS NOT NULL THEN coalesce(g.on_schedule, 0) END AS on_schedule,
+       CASE WHEN s.poll_seconds IS NOT NULL THEN coalesce(g.short_intervals, 0) END
+         AS short_intervals,
+       CASE WHEN s.poll_seconds IS NOT NULL THEN coalesce(g.long_intervals, 0) END
+         AS long_intervals
+FROM sites s LEFT JOIN a USING (site_id) LEFT JOIN g USING (site_id)
+"""
