@@ -80,3 +80,14 @@ def test_series_folders_and_snapshot(spark, tmp_path):
     snapshot(series, copy)
     snapshot(series.filter(F.col("site_id") == 1), copy)
     assert spark.read.parquet(copy).count() == 2
+
+
+def test_dump_archive_scan_tolerates_stray_files(spark, tmp_path):
+    root = tmp_path / "archive"
+    good = root / "7" / "20241027013000" / "28-aa" / "w1_slave"
+    stray = root / "misc" / "w1_slave"
+    for path, text in ((good, "a\nb t=1\n"), (stray, "x")):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    got = {(r.site_id, r.device_id) for r in scan_probe_dumps(spark, str(root)).collect()}
+    assert (7, "28-aa") in got and len(got) == 2

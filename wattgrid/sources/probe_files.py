@@ -38,6 +38,7 @@ def scan_probe_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Every ``w1_slave`` file under ``root``: site, poll time and device id from
     the path, the whole file as ``raw`` ('' for an empty file).
 
+    Path parts that do not parse give NULL ids rather than failing the scan.
     Files are read whole as binary. Spark's file sources skip zero-length
     files, so empty dumps are found by listing each site folder on the
     executors, one task per group of sites.
@@ -56,8 +57,8 @@ def scan_probe_dumps(spark: SparkSession, root: str) -> DataFrame:
              .mapInPandas(_empty_dump_files(uri), "_path string, raw string"))
     parts = F.split(F.col("_path"), "/")
     return files.unionByName(empty).select(
-        F.element_at(parts, -4).cast("long").alias("site_id"),
-        F.to_timestamp(F.element_at(parts, -3), "yyyyMMddHHmmss").alias("time"),
+        F.element_at(parts, -4).try_cast("long").alias("site_id"),
+        F.try_to_timestamp(F.element_at(parts, -3), F.lit("yyyyMMddHHmmss")).alias("time"),
         F.element_at(parts, -2).alias("device_id"),
         F.coalesce(F.col("raw"), F.lit("")).alias("raw"),
     )
