@@ -48,6 +48,7 @@ def test_bytes_examples(spark):
     assert got == [50.0, 230.5, None, None, 50.0, None]
 
 
+# A made-up two-line probe dump for the tests; some cases corrupt it on purpose.
 DUMP = "72 01 4b 46 7f ff 0e 10 57 : crc=57 YES\n72 01 4b 46 7f ff 0e 10 57 t={}\n"
 
 

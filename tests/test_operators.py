@@ -265,8 +265,8 @@ def test_select_series_and_stacking(spark):
 
     df = spark.createDataFrame([(1, _utc(2024, 1, 1, 0), 3.5, 1.0)],
                                "site_id long, time timestamp, outdoor_temp double, x double")
-    shown = select_series(df, {"outdoor_temp": "Außentemperatur °C"})
-    assert shown.columns == ["site_id", "time", "Außentemperatur °C"]
+    shown = select_series(df, {"outdoor_temp": "Outdoor °C"})
+    assert shown.columns == ["site_id", "time", "Outdoor °C"]
     stacked = stack_labelled({"outdoor": df.select("site_id"), "boiler_room": df.select("site_id")})
     assert sorted(r.location for r in stacked.collect()) == ["boiler_room", "outdoor"]
 

@@ -22,6 +22,7 @@ UTC = dt.timezone.utc
 
 def test_dump_archive_scan(spark, tmp_path):
     root = tmp_path / "archive"
+    # Made-up dump files, including an empty and a one-line dump.
     files = {
         "7/20241027013000/28-0a1b2c3d4e5f/w1_slave": "aa : crc=aa YES\naa t=21500\n",
         "7/20241027013000/10-ffeeddccbbaa/w1_slave": "",
