@@ -2,9 +2,9 @@
 
 A row-level window partitioned only by ``site_id`` sends a site's entire
 history to one task; one large site can hold a third of a fleet's rows.
-These helpers partition by site *and* a time chunk (an hour by default), so a
-task holds at most one chunk's polls, a number bounded by the poll rate
-rather than by the table size. What crosses chunk edges is resolved with a
+These helpers partition by site *and* a time chunk (a UTC day by default), so
+a window group holds at most one site-day of polls, a number bounded by the
+poll rate rather than by the table size (86,400 rows at one poll a second). What crosses chunk edges is resolved with a
 small per-chunk summary table:
 
 * :func:`with_previous` attaches the preceding row's columns (``lag`` by one).
@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_SECONDS = 3600
+CHUNK_SECONDS = 86400
 BLOCK_ROWS = 4096
 
 
