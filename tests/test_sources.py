@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import spark_rows
@@ -79,8 +80,10 @@ def test_series_folders_and_snapshot(spark, tmp_path):
     assert spark_rows(read_measurements(spark, root)) == spark_rows(series)
     copy = str(tmp_path / "copy")
     snapshot(series, copy)
-    snapshot(series.filter(F.col("site_id") == 1), copy)
-    assert spark.read.parquet(copy).count() == 2
+    assert spark_rows(spark.read.parquet(copy)) == spark_rows(series)
+    with pytest.raises(Exception):
+        snapshot(series.filter(F.col("site_id") == 1), copy)
+    assert spark.read.parquet(copy).count() == 3
 
 
 def test_dump_archive_scan_tolerates_stray_files(spark, tmp_path):

@@ -53,5 +53,9 @@ def read_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot(src: DataFrame, dst: str) -> None:
-    """Write a full copy of a table, replacing an older copy at ``dst``."""
-    src.write.mode("overwrite").parquet(dst)
+    """Write a full copy of a table to a new location ``dst``.
+
+    The copy never replaces anything: writing over an existing ``dst`` fails,
+    so an older backup stays until its owner removes it.
+    """
+    src.write.mode("errorifexists").parquet(dst)

@@ -3,6 +3,8 @@ poll assembly, ingest and the probe log, as streams."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ from wattgrid.sources.sinks import read_daily_log
 from wattgrid.sources.tables import is_folder, read_table, stream_table
 from wattgrid.streaming.site_state import DELTA_OUTPUT, DELTA_STATE, site_deltas
 from wattgrid.streaming.runner import (
+    batch_committed,
     batch_writer,
     final_watermark,
     finish,
@@ -214,8 +217,8 @@ def stream_assemble_polls(spark: SparkSession, tables: str, work: str | None = N
         rest = read_table(spark, tables, "measurements")
         if mark is not None:
             rest = rest.filter(F.col("time") > F.lit(mark).cast("timestamp"))
-        tail_path = f"{sink}-drained"
-        to_wide(rest).write.mode("overwrite").parquet(tail_path)
+        tail_path = f"{sink}-drained-{uuid.uuid4().hex[:12]}"
+        to_wide(rest).write.parquet(tail_path)
         out = out.unionByName(spark.read.parquet(tail_path))
     return out.select("site_id", "time", *WIDE_SIGNALS)
 
@@ -239,12 +242,15 @@ def _ingest_batch(stored: DataFrame, target: str):
     """Write one batch of judged polls as readings rows with deltas.
 
     The previous row is looked up among the stored readings and the rows
-    already written by earlier batches; a replayed batch ignores its own
-    earlier output and overwrites it.
+    already written by earlier batches. A replayed batch whose folder is
+    already committed writes nothing again.
     """
     spark = stored.sparkSession
 
     def write(folded: DataFrame, batch_id) -> None:
+        path = f"{target}/batch_id={batch_id}"
+        if batch_committed(path):
+            return
         polls = complete_polls(folded).persist()
         if polls.isEmpty():
             polls.unpersist()
@@ -255,7 +261,7 @@ def _ingest_batch(stored: DataFrame, target: str):
                 F.col("batch_id").cast("string") != str(batch_id)).select(*READINGS_COLUMNS)
             history = history.unionByName(written)
         rows = conform(deltas_against(polls, history))
-        rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        rows.write.mode("append").parquet(path)
         polls.unpersist()
     return write
 
@@ -285,7 +291,7 @@ def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = Non
             frames, dumps = frames.filter(after), dumps.filter(after)
         rest = fold_polls(landed_signal_rows(frames, dumps, read_table(spark, tables, "registers"),
                                              read_table(spark, tables, "sensors")))
-        _ingest_batch(stored, target)(rest, "drained")
+        _ingest_batch(stored, target)(rest, f"drained-{uuid.uuid4().hex[:12]}")
     return spark.read.parquet(target).select(*READINGS_COLUMNS)
 
 # ---------------------------------------------------------------- probe log

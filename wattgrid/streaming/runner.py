@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -39,15 +41,25 @@ def work_paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, st
     return f"{work}/sink", f"{work}/checkpoint"
 
 
+def batch_committed(path: str) -> bool:
+    """Whether a batch folder holds a committed write (its ``_SUCCESS`` marker)."""
+    uri = path if "://" in path else f"file://{os.path.abspath(path.removeprefix('file:'))}"
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    return filesystem.get_file_info(f"{inner}/_SUCCESS").type == pafs.FileType.File
+
+
 def batch_writer(sink: str, transform=None):
-    """A ``foreachBatch`` function writing each batch to ``sink/batch_id=<id>``.
+    """A ``foreachBatch`` function writing each batch once to ``sink/batch_id=<id>``.
 
-    Overwriting the batch's own folder makes a replay after a failure
-    replace, not duplicate, that batch's rows.
+    A batch replayed after a failure finds its committed folder and writes
+    nothing again, so no batch is lost or repeated and nothing is deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{sink}/batch_id={batch_id}"
+        if batch_committed(path):
+            return
         out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        out.write.mode("append").parquet(path)
     return write
 
 
