@@ -121,3 +121,36 @@ def test_ingest_polls_stream_equals_batch(spark, sf001, landing, tmp_path):
     got = jobs.stream_ingest_polls(spark, landing, work=str(tmp_path / "w"))
     want = ingest.ingest_polls(spark, sf001, target=str(tmp_path / "batch"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_ingest_polls_resumes_without_repeats(spark, sf001, landing, tmp_path):
+    from wattgrid.plans import ingest
+
+    for t in ("registers", "sensors", "readings"):
+        _split(sf001, landing, t, 1)
+    _split(sf001, landing, "register_frames", 3, upto=1)
+    _split(sf001, landing, "probe_dumps", 3, upto=1)
+    work = str(tmp_path / "w")
+    jobs.stream_ingest_polls(spark, landing, work=work, drain=False)
+    _split(sf001, landing, "register_frames", 3)
+    _split(sf001, landing, "probe_dumps", 3)
+    got = jobs.stream_ingest_polls(spark, landing, work=work)
+    want = ingest.ingest_polls(spark, sf001, target=str(tmp_path / "batch"))
+    got_keys = [(r.site_id, r.time) for r in got.collect()]
+    assert len(got_keys) == len(set(got_keys))
+    assert set(got_keys) <= {(r.site_id, r.time) for r in want.collect()}
+
+
+def test_daily_extremes_and_probe_log_resume(spark, sf001, landing, tmp_path):
+    _split(sf001, landing, "readings", 3, upto=1)
+    _split(sf001, landing, "probe_dumps", 3, upto=1)
+    ext, log = str(tmp_path / "ext"), str(tmp_path / "log")
+    jobs.live_daily_extremes(spark, landing, work=ext)
+    jobs.stream_probe_log(spark, landing, work=log)
+    _split(sf001, landing, "readings", 3)
+    _split(sf001, landing, "probe_dumps", 3)
+    got_ext = jobs.live_daily_extremes(spark, landing, work=ext)
+    got_log = jobs.stream_probe_log(spark, landing, work=log)
+    assert spark_rows(got_ext) == spark_rows(overview.daily_extremes(spark, sf001))
+    want_log = decoding.probe_log_lines(spark, sf001, root=str(tmp_path / "batch-log"))
+    assert spark_rows(got_log) == spark_rows(want_log)
