@@ -16,6 +16,7 @@ from wattgrid.operators.counters import (
     close_to_close,
     consumption_definitions,
     hour_of_day_profile,
+    with_local_calendar,
     open_to_open,
     range_consumption,
     regular_intervals,
@@ -91,11 +92,23 @@ FROM ({HOURLY_CONSUMPTION_SQL}) GROUP BY 1, 2
 
 
 def consumption_long_format(spark: SparkSession, tables: str, tz: str = LOCAL_ZONE) -> DataFrame:
-    """Hourly and daily consumption stacked as ``(grain, date, hour, loc, kwh)`` rows."""
-    hourly = hourly_consumption(spark, tables, tz).withColumn("grain", F.lit("hour"))
-    daily = (daily_consumption(spark, tables, tz).withColumn("grain", F.lit("day"))
-             .withColumn("hour", F.lit(None).cast("int")))
-    both = hourly.unionByName(daily)
+    """Hourly and daily consumption stacked as ``(grain, date, hour, loc, kwh)`` rows.
+
+    Both grains come from one scan and one aggregate: grouping sets of
+    (site, date, hour) and (site, date) give each bucket's close, and one
+    window per site and grain takes the rise over the previous bucket.
+    """
+    ensure_utc(spark)
+    readings = scan_readings(spark, tables, ["site_id", "time", *TOTALS])
+    local = with_local_calendar(readings, tz)
+    closes = local.groupingSets([["site_id", "date", "hour"], ["site_id", "date"]],
+                                "site_id", "date", "hour").agg(
+        *[F.max(c).alias(c) for c in TOTALS], F.grouping_id().alias("_gid"))
+    graded = closes.withColumn("grain", F.when(F.col("_gid") == 0, "hour").otherwise("day"))
+    rises = close_to_close(graded, TOTALS, ["date", "hour"], keys=["site_id", "grain"])
+    both = rises.select("site_id", "grain", "date", "hour",
+                        F.col("total_energy_1").alias("heat_pump"),
+                        F.col("total_energy_2").alias("household"))
     stacked = to_long(both, ["site_id", "grain", "date", "hour"],
                       {"heat_pump": "heat_pump", "household": "household"})
     return stacked.select("site_id", "grain", "date", "hour", "loc", "kwh")
