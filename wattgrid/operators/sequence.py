@@ -52,18 +52,23 @@ def with_previous(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("si
     lagged = staged.select(
         "*",
         F.row_number().over(w).alias("_rn"),
+        F.lead(F.lit(True)).over(w).isNull().alias("_last_in_chunk"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
     )
-    # Last row of every chunk, then the last row of the chunk before.
-    last = (staged.groupBy(*keys, "_chunk")
-            .agg(F.max_by(F.struct(*carry), F.struct(*sort)).alias("_last")))
+    # The last row of every chunk comes from the same sorted partitions, so
+    # both uses of ``lagged`` share one scan and one shuffle; then each chunk
+    # gets the last row of the chunk before.
+    last = lagged.filter("_last_in_chunk").select(*keys, "_chunk",
+                                                  F.struct(*carry).alias("_last"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    bridge = last.select(*keys, "_chunk", F.lag("_last").over(wc).alias("_bridge"))
+    bridge = last.select(*[F.col(k).alias(k) for k in keys], F.col("_chunk").alias("_chunk"),
+                         F.lag("_last").over(wc).alias("_bridge"))
 
-    joined = lagged.join(bridge, [*keys, "_chunk"], "left")
+    on = [lagged[k].eqNullSafe(bridge[k]) for k in [*keys, "_chunk"]]
+    joined = lagged.join(bridge, on, "left")
     first = F.col("_rn") == 1
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[lagged[c] for c in df.columns],
         *[F.when(first, F.col(f"_bridge.{c}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
           for c in carry],
     )
@@ -80,7 +85,8 @@ def with_positions(df: DataFrame, keys: Sequence[str] = ("site_id",), time_col:
     staged = df.withColumn("_chunk", _chunk(time_col, chunk_seconds))
     w = Window.partitionBy(*keys, "_chunk").orderBy(time_col, *order)
     numbered = staged.withColumn("_rn", F.row_number().over(w))
-    counts = staged.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    # Chunk sizes from the numbered rows themselves, so both uses share a shuffle.
+    counts = numbered.groupBy(*keys, "_chunk").agg(F.max("_rn").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_chunk",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
