@@ -7,7 +7,8 @@ a window group holds at most one site-day of polls, a number bounded by the
 poll rate rather than by the table size (86,400 rows at one poll a second). What crosses chunk edges is resolved with a
 small per-chunk summary table:
 
-* :func:`with_previous` attaches the preceding row's columns (``lag`` by one).
+* :func:`with_previous` attaches the preceding row's columns (``lag`` by one),
+  handing each chunk its predecessor as a bridge row.
 * :func:`with_positions` numbers a site's rows 0, 1, 2, ... in order.
 * :func:`rolling_frames` evaluates row frames such as ``rowsBetween(-30, 29)``
   over blocks of positions with a halo copied from the neighbouring blocks.
@@ -42,36 +43,32 @@ def with_previous(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("si
     A key's first row gets NULLs. Rows tied on the whole order are
     interchangeable for the carried columns, because those columns complete
     the sort order.
+
+    Each chunk's last row is found by a partial aggregate and handed to the
+    next chunk of its key as a bridge row. Bridge rows join the data in the
+    same shuffle and sort first in their chunk, so one ``lag`` over
+    ``(key, chunk)`` partitions sees the previous row everywhere, with no join.
     """
     keys = list(keys)
     carry = list(dict.fromkeys([time_col, *cols]))
     sort = _total_order(time_col, order, carry)
     staged = df.withColumn("_chunk", _chunk(time_col, chunk_seconds))
 
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*sort)
-    lagged = staged.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.lead(F.lit(True)).over(w).isNull().alias("_last_in_chunk"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
-    )
-    # The last row of every chunk comes from the same sorted partitions, so
-    # both uses of ``lagged`` share one scan and one shuffle; then each chunk
-    # gets the last row of the chunk before.
-    last = lagged.filter("_last_in_chunk").select(*keys, "_chunk",
-                                                  F.struct(*carry).alias("_last"))
+    last = (staged.groupBy(*keys, "_chunk")
+            .agg(F.max_by(F.struct(*carry), F.struct(*sort)).alias("_last")))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    bridge = last.select(*[F.col(k).alias(k) for k in keys], F.col("_chunk").alias("_chunk"),
-                         F.lag("_last").over(wc).alias("_bridge"))
-
-    on = [lagged[k].eqNullSafe(bridge[k]) for k in [*keys, "_chunk"]]
-    joined = lagged.join(bridge, on, "left")
-    first = F.col("_rn") == 1
-    return joined.select(
-        *[lagged[c] for c in df.columns],
-        *[F.when(first, F.col(f"_bridge.{c}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
-          for c in carry],
-    )
+    handed = (last.select(*keys, "_chunk", F.lag("_last").over(wc).alias("_prev"))
+              .filter(F.col("_prev").isNotNull()))
+    bridges = handed.select(
+        *[F.col(c) if c in keys else
+          F.col(f"_prev.{c}").alias(c) if c in carry else
+          F.lit(None).cast(df.schema[c].dataType).alias(c) for c in df.columns],
+        "_chunk", F.lit(True).alias("_bridge"))
+    rows = staged.withColumn("_bridge", F.lit(False)).unionByName(bridges)
+
+    w = Window.partitionBy(*keys, "_chunk").orderBy(F.col("_bridge").desc(), *sort)
+    lagged = rows.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
+    return lagged.filter(~F.col("_bridge")).drop("_chunk", "_bridge")
 
 
 def with_positions(df: DataFrame, keys: Sequence[str] = ("site_id",), time_col: str = "time",
