@@ -76,20 +76,29 @@ def with_positions(df: DataFrame, keys: Sequence[str] = ("site_id",), time_col:
                    pos_col: str = "_pos") -> DataFrame:
     """Number each key's rows from 0 in ``(time_col, *order)`` order.
 
-    Ties beyond ``order`` are numbered in an arbitrary but single order.
+    Ties beyond ``order`` are numbered in an arbitrary but single order. Row
+    counts per chunk come from a partial aggregate; each chunk's starting
+    offset then travels as a marker row in the same shuffle as the data and
+    sorts first in its chunk, so no join is needed.
     """
     keys = list(keys)
     staged = df.withColumn("_chunk", _chunk(time_col, chunk_seconds))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(time_col, *order)
-    numbered = staged.withColumn("_rn", F.row_number().over(w))
-    # Chunk sizes from the numbered rows themselves, so both uses share a shuffle.
-    counts = numbered.groupBy(*keys, "_chunk").agg(F.max("_rn").alias("_n"))
+    counts = staged.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_chunk",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, [*keys, "_chunk"])
-            .withColumn(pos_col, F.col("_offset") + F.col("_rn") - 1)
-            .drop("_chunk", "_rn", "_offset"))
+    marks = counts.select(
+        *[F.col(c) if c in keys else F.lit(None).cast(df.schema[c].dataType).alias(c)
+          for c in df.columns],
+        "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lit(True).alias("_mark"))
+    rows = (staged.withColumn("_offset", F.lit(None).cast("long"))
+            .withColumn("_mark", F.lit(False)).unionByName(marks))
+    w = Window.partitionBy(*keys, "_chunk").orderBy(F.col("_mark").desc(), time_col, *order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = rows.select("*", F.row_number().over(w).alias("_rn"),
+                           F.first("_offset").over(upto).alias("_base"))
+    return (numbered.filter(~F.col("_mark"))
+            .withColumn(pos_col, F.col("_base") + F.col("_rn") - 2)
+            .drop("_chunk", "_offset", "_mark", "_rn", "_base"))
 
 
 def rolling_frames(df: DataFrame, build: Callable[[Window], list[Column]],
