@@ -73,3 +73,28 @@ def test_probe_topic(spark):
                                "device_id string")
     got = [r[0] for r in df.select(probe_serial_topic("device_id")).collect()]
     assert got == ["AB8967452301", "AB8967452301", None]
+
+
+def test_time_helpers(spark):
+    import datetime as dt
+
+    from wattgrid.functions.time import format_time, mean_time_of_day, row_stamp, to_local
+
+    t = dt.datetime(2024, 10, 27, 0, 30, 15, 250000, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(t,)], "t timestamp")
+    got = df.select(format_time(to_local("t"), "row"), format_time(to_local("t"), "log"),
+                    format_time(to_local("t"), "day"), row_stamp(F.col("t"))).first()
+    assert got[0] == "2024-10-27 02:30:15" and got[1] == "2024-10-27--02-30-15"
+    assert got[2] == "2024-10-27"
+    assert got[3] == dt.datetime(2024, 10, 27, 0, 30, 15)
+    hours = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 5, 9, m, tzinfo=dt.timezone.utc),) for m in (0, 20, 59)],
+        "t timestamp")
+    assert hours.agg(mean_time_of_day(to_local("t"))).first()[0] == 10
+
+
+def test_token(spark):
+    from wattgrid.functions.decode import token
+
+    df = spark.createDataFrame([("a.b.c",), ("a",)], "s string")
+    assert [r[0] for r in df.select(token(F.col("s"), ".", 2)).collect()] == ["c", None]

@@ -60,10 +60,9 @@ def probe_temperature(raw: Column | str) -> Column:
     The checksum line is not consulted.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    line2 = F.get(F.split(raw, "\n"), 1)
-    token = F.get(F.split(line2, " "), 9)
-    ok = token.rlike(r"^t=-?[0-9]+$")
-    milli = F.regexp_extract(token, r"^t=(-?[0-9]+)$", 1)
+    field = token(token(raw, "\n", 1), " ", 9)
+    ok = field.rlike(r"^t=-?[0-9]+$")
+    milli = F.regexp_extract(field, r"^t=(-?[0-9]+)$", 1)
     return F.when(ok, milli.try_cast("double") / F.lit(1000.0))
 
 

@@ -47,7 +47,7 @@ def hour_label(hour: Column) -> Column:
 
 def log_stamp(local_ts: Column) -> Column:
     """Local time as the probe log writes it: yyyy-MM-dd--HH-mm-ss."""
-    return F.date_format(local_ts, "yyyy-MM-dd--HH-mm-ss")
+    return format_time(local_ts, "log")
 
 
 def row_stamp(ts: Column) -> Column:

@@ -43,11 +43,3 @@ READINGS_SCHEMA = T.StructType(
      T.StructField("time", T.TimestampType(), False)]
     + [T.StructField(c, T.DoubleType(), True) for c in WIDE_SIGNALS + DELTAS]
 )
-
-WIDE_POLL_SCHEMA = T.StructType(
-    [T.StructField("site_id", T.LongType(), False),
-     T.StructField("time", T.TimestampType(), False)]
-    + [T.StructField(c, T.DoubleType(), True) for c in WIDE_SIGNALS]
-)
-
-DEFAULT_KEYS = ["site_id"]

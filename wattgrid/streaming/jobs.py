@@ -50,6 +50,7 @@ def register_decode_stream(buffers: DataFrame, fields: DataFrame) -> DataFrame:
 def start_register_decode(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                           trigger: dict | None = None, max_files: int | None = None
                           ) -> StreamingQuery:
+    """Start decoding landed byte frames into the series sink at ``sink``."""
     ensure_utc(spark)
     stream = register_decode_stream(stream_table(spark, tables, "buffer_frames", max_files),
                                     read_table(spark, tables, "frame_fields"))
@@ -76,6 +77,7 @@ def route_stream(messages: DataFrame, rules: DataFrame) -> DataFrame:
 def start_route_messages(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                          trigger: dict | None = None, max_files: int | None = None
                          ) -> StreamingQuery:
+    """Start routing probe messages into one ``sink`` folder per measurement."""
     ensure_utc(spark)
     stream = route_stream(stream_table(spark, tables, "sensor_messages", max_files),
                           read_table(spark, tables, "topic_rules"))
@@ -112,6 +114,7 @@ def row_deltas_stream(readings: DataFrame) -> DataFrame:
 
 def start_row_deltas(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Start the per-site stateful row deltas, appended to ``sink``."""
     ensure_utc(spark)
     stream = row_deltas_stream(stream_table(spark, tables, "readings", max_files,
                                             max_bytes=ROW_DELTA_TRIGGER_BYTES))
@@ -143,6 +146,7 @@ def current_values_stream(readings: DataFrame) -> DataFrame:
 def start_live_current_values(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                               trigger: dict | None = None, max_files: int | None = None
                               ) -> StreamingQuery:
+    """Start keeping current values per site as a changelog under ``sink``."""
     ensure_utc(spark)
     stream = current_values_stream(stream_table(spark, tables, "readings", max_files))
     writer = stream.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
@@ -173,6 +177,7 @@ def daily_extremes_stream(readings: DataFrame, lateness: str = "2 hours",
 def start_live_daily_extremes(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                               trigger: dict | None = None, max_files: int | None = None,
                               lateness: str = "2 hours") -> StreamingQuery:
+    """Start keeping daily outdoor extremes per site as a changelog under ``sink``."""
     ensure_utc(spark)
     stream = daily_extremes_stream(stream_table(spark, tables, "readings", max_files), lateness)
     writer = stream.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
@@ -300,6 +305,7 @@ def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = Non
 def start_probe_log(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                     trigger: dict | None = None, max_files: int | None = None,
                     tz: str = LOCAL_ZONE) -> StreamingQuery:
+    """Start appending probe log lines per site and local day under ``sink``."""
     ensure_utc(spark)
     lines = probe_log_rows(stream_table(spark, tables, "probe_dumps", max_files), tz)
     writer = (lines.select("site_id", "log_day", "line").writeStream.format("text")
