@@ -298,3 +298,18 @@ def test_local_buckets_do_not_depend_on_the_session_zone(spark):
 
 def spark_rows_sorted(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_every_window_is_partitioned_by_site(spark, sf001):
+    import re
+
+    from wattgrid.plans import analysis, consumption, quality
+
+    jobs = [consumption.hourly_consumption, consumption.hourly_phase_profile,
+            consumption.consumption_long_format, consumption.hourly_consumption_definitions,
+            analysis.temperature_drift, analysis.temperature_consumption_fitted,
+            quality.row_deltas, quality.poll_gaps, quality.poll_quality_report]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        specs = re.findall(r"windowspecdefinition\(([a-z_]+)#", plan)
+        assert specs and all(s == "site_id" for s in specs), job.__name__
