@@ -154,3 +154,16 @@ def test_daily_extremes_and_probe_log_resume(spark, sf001, landing, tmp_path):
     assert spark_rows(got_ext) == spark_rows(overview.daily_extremes(spark, sf001))
     want_log = decoding.probe_log_lines(spark, sf001, root=str(tmp_path / "batch-log"))
     assert spark_rows(got_log) == spark_rows(want_log)
+
+
+def test_current_values_ignore_late_rows(spark, sf001, tmp_path):
+    data = pq.read_table(os.path.join(sf001, "readings.parquet")).sort_by(
+        [("time", "descending")])
+    folder = tmp_path / "tables" / "readings.parquet"
+    folder.mkdir(parents=True)
+    step = -(-data.num_rows // 4)
+    for i in range(4):
+        pq.write_table(data.slice(i * step, step), str(folder / f"part-{i:03d}.parquet"))
+    got = jobs.live_current_values(spark, str(tmp_path / "tables"), work=str(tmp_path / "w"),
+                                   max_files=1)
+    assert spark_rows(got) == spark_rows(overview.current_values(spark, sf001))
