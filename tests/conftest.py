@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    builder = (SparkSession.builder.master("local[4]")
+    builder = (SparkSession.builder.master("local[*]")
                .appName("wattgrid-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
