@@ -243,12 +243,15 @@ def landed_stream(spark: SparkSession, tables: str, max_files: int | None = None
 _TARGET_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
 
 
-def _ingest_batch(stored: DataFrame, target: str):
+def _ingest_batch(stored: DataFrame, target: str, staging: str):
     """Write one batch of judged polls as readings rows with deltas.
 
-    The previous row is looked up among the stored readings and the rows
-    already written by earlier batches. A replayed batch whose folder is
-    already committed writes nothing again.
+    The judged polls are staged once as Parquet under ``staging``, and the
+    differencing then runs as an ordinary batch job of the session that owns
+    ``stored``: a micro-batch's own plan runs without adaptive execution, so
+    its many small shuffles would not be coalesced. The previous row is looked
+    up among the stored readings and the rows written by earlier batches. A
+    replayed batch whose folder is already committed writes nothing again.
     """
     spark = stored.sparkSession
 
@@ -256,9 +259,10 @@ def _ingest_batch(stored: DataFrame, target: str):
         path = f"{target}/batch_id={batch_id}"
         if batch_committed(path):
             return
-        polls = complete_polls(folded).persist()
+        staged = f"{staging}/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+        complete_polls(folded).write.parquet(staged)
+        polls = spark.read.parquet(staged)
         if polls.isEmpty():
-            polls.unpersist()
             return
         history = stored.select(*READINGS_COLUMNS)
         if is_folder(target):
@@ -267,7 +271,6 @@ def _ingest_batch(stored: DataFrame, target: str):
             history = history.unionByName(written)
         rows = conform(deltas_against(polls, history))
         rows.write.mode("append").parquet(path)
-        polls.unpersist()
     return write
 
 
@@ -283,9 +286,10 @@ def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = Non
     """
     ensure_utc(spark)
     target, checkpoint = work_paths(spark, "stream-ingest-polls", work)
+    staging = f"{target}-staging"
     stored = read_table(spark, tables, "readings")
     writer = (landed_stream(spark, tables, max_files, lateness).writeStream
-              .outputMode("append").foreachBatch(_ingest_batch(stored, target)))
+              .outputMode("append").foreachBatch(_ingest_batch(stored, target, staging)))
     query = finish(start(writer, checkpoint))
     if drain:
         mark = final_watermark(query)
@@ -296,7 +300,7 @@ def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = Non
             frames, dumps = frames.filter(after), dumps.filter(after)
         rest = fold_polls(landed_signal_rows(frames, dumps, read_table(spark, tables, "registers"),
                                              read_table(spark, tables, "sensors")))
-        _ingest_batch(stored, target)(rest, f"drained-{uuid.uuid4().hex[:12]}")
+        _ingest_batch(stored, target, staging)(rest, f"drained-{uuid.uuid4().hex[:12]}")
     return spark.read.parquet(target).select(*READINGS_COLUMNS)
 
 # ---------------------------------------------------------------- probe log
