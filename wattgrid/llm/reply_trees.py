@@ -24,7 +24,7 @@ TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings that chat vocabularies read as control tokens.
 CONTROL_STRINGS = (TURN, TEXT, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]",
                    "<<SYS>>", "<</SYS>>")
-_REST = "|".join(re.escape(s[1:]).replace("/", "/") for s in CONTROL_STRINGS)
+_REST = "|".join(re.escape(s[1:]) for s in CONTROL_STRINGS)
 _PLAIN = rf"([<\[])(\\*)(?={_REST})"
 _ESCAPED = rf"([<\[])(\\*)\\(?={_REST})"
 
