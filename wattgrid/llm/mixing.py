@@ -192,6 +192,28 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return take_share(sized, plan).drop("_order")
 
 
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source", **options) -> DataFrame:
+    """The documents of the mix, each as often as it is taken.
+
+    Takes the options of ``mix_documents`` and returns the columns of ``docs``. A document
+    that is taken in part has its first words, joined by one space; ``n_chars``, if
+    there is such a column, is that text's length. Documents that give no words are
+    left out.
+    """
+    share = mix_documents(docs, id_col, text_col, source_col, **options).where("taken > 0")
+    copies = share.withColumn("_copy", F.explode(F.sequence(
+        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    words = F.least("size", F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
+    part = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, words), " ")
+    cut = words < F.col("size")
+    texts = copies.withColumn(text_col, F.when(cut, part).otherwise(F.col(text_col)))
+    if "n_chars" in docs.columns:
+        texts = texts.withColumn("n_chars", F.when(cut, F.length(text_col).cast(
+            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return texts.select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Words that every document gives to a mix of 150% of the corpus, weighted by source."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")

@@ -55,15 +55,19 @@ class Powers:
         return self._tables[0][:n], self._tables[1][:n]
 
 
-def window_hashes(values: np.ndarray, length: int, powers: Powers) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive values, in order."""
-    n = len(values) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                powers: Powers) -> np.ndarray:
+    """Hash of the values from each start up to its end; equal spans hash alike anywhere."""
     up, down = powers.upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:-1], out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * down[:n])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def window_hashes(values: np.ndarray, length: int, powers: Powers) -> np.ndarray:
+    """Hash of every run of ``length`` consecutive values, in order."""
+    starts = np.arange(max(0, len(values) - length + 1))
+    return span_hashes(values, starts, starts + length, powers)
 
 
 def hash_words(texts: pa.Array, powers: Powers, fold_case: bool = False) -> Iterator[Words]:
@@ -95,9 +99,6 @@ def hash_words(texts: pa.Array, powers: Powers, fold_case: bool = False) -> Iter
         closing = cuts[cuts > 0] - 1
         closes[closing] = inside[closing]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-        up, down = powers.upto(len(part) + 1)
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(table[part] * up[:-1], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
+        hashes = span_hashes(table[part], starts, ends, powers)
         yield Words(hashes, np.searchsorted(starts, bounds), starts, ends, part)
         first = last
