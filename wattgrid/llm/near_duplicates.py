@@ -26,7 +26,7 @@ from wattgrid.llm.staging import staged
 from wattgrid.llm.words import Powers, Words, hash_words, mix, span_hashes
 
 #: Slots of the table that tells common shingles from rare ones.
-SLOTS = 1 << 20
+SLOTS = 1 << 17
 #: Most ids that are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 #: Segments beyond the H + 1 that the pigeonhole needs: so many, and one per so many of H.
