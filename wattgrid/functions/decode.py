@@ -61,8 +61,8 @@ def probe_temperature(raw: Column | str) -> Column:
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
     field = token(token(raw, "\n", 1), " ", 9)
-    ok = field.rlike(r"^t=-?[0-9]+$")
-    milli = F.regexp_extract(field, r"^t=(-?[0-9]+)$", 1)
+    ok = field.rlike(r"^t=-?[0-9]+\z")
+    milli = F.regexp_extract(field, r"^t=(-?[0-9]+)\z", 1)
     return F.when(ok, milli.try_cast("double") / F.lit(1000.0))
 
 
@@ -78,7 +78,7 @@ def log_temperature_text(raw: Column | str) -> Column:
     body = F.regexp_replace(raw, r"\n\z", "")
     last = F.element_at(F.split(body, "\n"), -1)
     text = F.regexp_extract(last, r"^[^=]*=([^=]*)", 1)
-    ok = text.rlike(r"^-?[0-9]+$")
+    ok = text.rlike(r"^-?[0-9]+\z")
     milli = F.when(ok, text).try_cast("decimal(38,0)")
     hundredths = F.floor(F.abs(milli) / 10)
     whole = F.floor(hundredths / 100)

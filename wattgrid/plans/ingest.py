@@ -18,7 +18,7 @@ from wattgrid.operators.ingest import (
 )
 from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL, DECODED_FRAMES_SQL, LONG_TO_WIDE_SQL
 from wattgrid.schema import DELTAS, METER_COLUMNS, READINGS_COLUMNS, TEMPERATURES, WIDE_SIGNALS
-from wattgrid.session import ensure_utc, new_work_dir
+from wattgrid.session import ensure_utc, has_files, new_work_dir
 from wattgrid.sources.sinks import (
     append_readings,
     read_appended_readings,
@@ -26,7 +26,7 @@ from wattgrid.sources.sinks import (
     snapshot,
     write_measurements,
 )
-from wattgrid.sources.tables import read_table, scan_readings
+from wattgrid.sources.tables import read_table, scan_readings, table_path
 
 
 def _landed(spark, tables):
@@ -55,9 +55,16 @@ def _append_with_deltas(spark: SparkSession, tables: str, polls: DataFrame, job:
     target = target or f"{work}/readings"
     staged = f"{work}/staged-polls"
     polls.write.parquet(staged)
-    rows = conform(deltas_against(spark.read.parquet(staged), scan_readings(spark, tables)))
+    history = scan_readings(spark, tables)
+    if has_files(target) and target.rstrip("/") != table_path(tables, "readings"):
+        history = history.unionByName(read_appended_readings(spark, target),
+                                      allowMissingColumns=True)
+    new = f"{work}/new-readings"
+    conform(deltas_against(spark.read.schema(polls.schema).parquet(staged), history)
+            ).write.parquet(new)
+    rows = read_appended_readings(spark, new)
     append_readings(rows, target)
-    return read_appended_readings(spark, target)
+    return rows
 
 
 def ingest_polls(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

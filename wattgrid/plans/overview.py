@@ -26,22 +26,28 @@ TEMPS_5 = ["outdoor_temp", "flow_temp", "return_temp", "hot_water_temp", "circ_r
 TEMPS_6 = TEMPS_5 + ["boiler_room_temp"]
 
 
-def latest_time(readings: DataFrame) -> dt.datetime:
-    """The greatest stored time: one scalar, read from Parquet statistics where possible."""
-    return readings.agg(F.max("time")).first()[0]
+def latest_micros(readings: DataFrame) -> int | None:
+    """The greatest stored time in microseconds since 1970 UTC; None without rows."""
+    return readings.agg(F.unix_micros(F.max("time"))).first()[0]
 
 
 def outdoor_trend_recent(spark: SparkSession, tables: str, now: dt.datetime | None = None,
                          hours: float = 6) -> DataFrame:
     """Outdoor temperature of the trailing ``hours`` up to ``now`` (both ends
     inclusive), in site and time order. ``now`` defaults to the latest stored
-    time; the bounds are literals, so they reach the Parquet scan."""
+    time; the bounds are literals, so they reach the Parquet scan. A naive ``now``
+    is UTC. Without stored rows there is no trend."""
     ensure_utc(spark)
     readings = scan_readings(spark, tables, ["site_id", "time", "outdoor_temp"])
     if now is None:
-        now = latest_time(readings)
-    start = now - dt.timedelta(hours=hours)
-    return (time_range(readings, F.lit(start).cast("timestamp"), F.lit(now).cast("timestamp"))
+        end = latest_micros(readings)
+    else:
+        aware = now if now.tzinfo else now.replace(tzinfo=dt.UTC)
+        end = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)) // dt.timedelta(microseconds=1)
+    if end is None:
+        return readings
+    start = end - round(hours * 3_600_000_000)
+    return (time_range(readings, F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
             .orderBy("site_id", "time"))
 
 

@@ -8,7 +8,6 @@ under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,6 +43,31 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared root."""
     path = f"{shared_root(spark)}/wattgrid/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    files, folder = _located(path)
+    files.mkdirs(folder)
     return path
+
+
+def _located(path: str):
+    """The Hadoop file system that Spark uses for ``path``, and the path in it."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(path: str) -> bool:
+    files, place = _located(path)
+    return files.exists(place)
+
+
+def is_folder(path: str) -> bool:
+    files, place = _located(path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
+def has_files(path: str) -> bool:
+    """Whether a dataset folder holds anything but markers and hidden files."""
+    if not is_folder(path):
+        return False
+    files, place = _located(path)
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in files.listStatus(place))

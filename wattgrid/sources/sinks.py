@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.schema import READINGS_COLUMNS
+from wattgrid.schema import READINGS_COLUMNS, READINGS_SCHEMA
+from wattgrid.session import has_files
 
 
 def append_readings(df: DataFrame, target: str) -> None:
-    """Append wide rows to a readings dataset partitioned by UTC day.
+    """Append wide rows to a readings dataset, by default partitioned by UTC day.
 
-    No duplicate check, as the collector does none; one write per batch.
+    A dataset that already has files keeps its layout: day folders beside other
+    files would hide those. No duplicate check, as the collector does none.
     """
-    (df.select(*READINGS_COLUMNS)
-     .withColumn("day", F.to_date("time"))
-     .write.mode("append").partitionBy("day").parquet(target))
+    rows = df.select(*READINGS_COLUMNS)
+    if has_files(target) and "day" not in df.sparkSession.read.parquet(target).columns:
+        rows.write.mode("append").parquet(target)
+    else:
+        (rows.withColumn("day", F.to_date("time"))
+         .write.mode("append").partitionBy("day").parquet(target))
 
 
 def read_appended_readings(spark: SparkSession, target: str) -> DataFrame:
     """Read a dataset written by :func:`append_readings` back in readings columns."""
-    return spark.read.parquet(target).select(*READINGS_COLUMNS)
+    return spark.read.schema(READINGS_SCHEMA).parquet(target).select(*READINGS_COLUMNS)
 
 
 def write_daily_log(lines: DataFrame, root: str) -> None:
@@ -37,6 +42,8 @@ def write_daily_log(lines: DataFrame, root: str) -> None:
 
 def read_daily_log(spark: SparkSession, root: str) -> DataFrame:
     """Read a log written by :func:`write_daily_log` as ``(site_id, log_day, line)``."""
+    if not has_files(root):
+        return spark.createDataFrame([], "site_id long, log_day date, line string")
     df = (spark.read.option("basePath", root).text(root))
     return df.select(F.col("site_id").cast("long"), F.col("log_day").cast("date"),
                      F.col("value").alias("line"))
@@ -49,7 +56,8 @@ def write_measurements(series: DataFrame, root: str) -> None:
 
 
 def read_measurements(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root).select("site_id", "time", "measurement", "value")
+    schema = "site_id long, time timestamp, value double, measurement string"
+    return spark.read.schema(schema).parquet(root).select("site_id", "time", "measurement", "value")
 
 
 def snapshot(src: DataFrame, dst: str) -> None:

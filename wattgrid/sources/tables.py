@@ -8,12 +8,12 @@ scan as pushed predicates.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
+from wattgrid.session import is_folder
+
 
 def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
@@ -53,11 +53,3 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files: int | N
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
     return df.select(*columns) if columns else df
-
-
-def is_folder(path: str) -> bool:
-    """Whether a table path is a folder of files, on any file system pyarrow knows."""
-    uri = path if "://" in path else f"file://{os.path.abspath(path.removeprefix('file:'))}"
-    filesystem, inner = pafs.FileSystem.from_uri(uri)
-    return filesystem.get_file_info(inner).type == pafs.FileType.Directory
-

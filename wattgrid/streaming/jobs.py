@@ -25,7 +25,7 @@ from wattgrid.operators.series import LATEST_ORDER
 from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL
 from wattgrid.schema import CURRENT_SIGNALS, READINGS_COLUMNS, READINGS_SCHEMA, WIDE_SIGNALS
 from wattgrid.session import ensure_utc
-from wattgrid.sources.sinks import read_daily_log
+from wattgrid.sources.sinks import read_appended_readings, read_daily_log, read_measurements
 from wattgrid.sources.tables import is_folder, read_table, stream_table
 from wattgrid.streaming.site_state import DELTA_OUTPUT, DELTA_STATE, site_deltas
 from wattgrid.streaming.runner import (
@@ -91,20 +91,15 @@ def stream_route_messages(spark: SparkSession, tables: str, work: str | None = N
     """Route probe messages to their series, one sink folder per measurement."""
     sink, checkpoint = work_paths(spark, "stream-route-messages", work)
     finish(start_route_messages(spark, tables, sink, checkpoint, max_files=max_files))
-    return spark.read.parquet(sink).select("site_id", "time", "measurement", "value")
+    return read_measurements(spark, sink)
 
 # ---------------------------------------------------------------- row deltas
 
-# Input bytes one trigger of the stateful row deltas takes in at most.
-ROW_DELTA_TRIGGER_BYTES = 512 * 1024 * 1024
-
-
 def row_deltas_stream(readings: DataFrame) -> DataFrame:
     """Per-site stateful deltas: state is the last time and both total counters.
 
-    A site's rows of one micro-batch form one group, so a group is bounded by
-    the trigger size (``maxBytesPerTrigger``, ``maxFilesPerTrigger``), not by
-    the site's history.
+    A site's rows of one micro-batch form one group. Rows older than the state get
+    NULL deltas, so a table that arrives whole must be one batch.
     """
     rows = readings.select("site_id", "time", "total_energy_1", "total_energy_2",
                            F.unix_micros("time").alias("_us"))
@@ -116,8 +111,7 @@ def start_row_deltas(spark: SparkSession, tables: str, sink: str, checkpoint: st
                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start the per-site stateful row deltas, appended to ``sink``."""
     ensure_utc(spark)
-    stream = row_deltas_stream(stream_table(spark, tables, "readings", max_files,
-                                            max_bytes=ROW_DELTA_TRIGGER_BYTES))
+    stream = row_deltas_stream(stream_table(spark, tables, "readings", max_files))
     return start(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
                  checkpoint, trigger)
 
@@ -301,7 +295,9 @@ def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = Non
         rest = fold_polls(landed_signal_rows(frames, dumps, read_table(spark, tables, "registers"),
                                              read_table(spark, tables, "sensors")))
         _ingest_batch(stored, target, staging)(rest, f"drained-{uuid.uuid4().hex[:12]}")
-    return spark.read.parquet(target).select(*READINGS_COLUMNS)
+    if not is_folder(target):
+        return spark.createDataFrame([], READINGS_SCHEMA)
+    return read_appended_readings(spark, target)
 
 # ---------------------------------------------------------------- probe log
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattgrid.session import new_work_dir
+from wattgrid.session import new_work_dir, path_exists
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -43,9 +41,7 @@ def work_paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, st
 
 def batch_committed(path: str) -> bool:
     """Whether a batch folder holds a committed write (its ``_SUCCESS`` marker)."""
-    uri = path if "://" in path else f"file://{os.path.abspath(path.removeprefix('file:'))}"
-    filesystem, inner = pafs.FileSystem.from_uri(uri)
-    return filesystem.get_file_info(f"{inner}/_SUCCESS").type == pafs.FileType.File
+    return path_exists(f"{path}/_SUCCESS")
 
 
 def batch_writer(sink: str, transform=None):
