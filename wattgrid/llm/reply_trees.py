@@ -55,10 +55,10 @@ def _paths_to_root(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         levels.append(level)
         above = level.select(F.col("node").alias("up"), F.col("up").alias("_up"),
                              F.col("score").alias("_score"), F.col("depth").alias("_depth"))
-        level = staged(level.join(above, "up", "left").select(
-            "node", F.col("_up").alias("up"),
-            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "reply-levels")
+        further = level.where("up IS NOT NULL").join(above, "up").select(
+            "node", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"),
+            (F.col("depth") + F.col("_depth")).alias("depth"))
+        level = staged(level.where("up IS NULL").unionByName(further), "reply-levels")
     return level.where("up IS NULL").drop("up"), levels
 
 
@@ -72,13 +72,14 @@ def _along_paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
                               F.col("depth").alias("length"))
     for k in reversed(range(len(levels))):
         step = F.lit(1 << k).cast("long")
-        lower = F.struct("node", "depth", F.least("length", step).alias("length"))
+        lower = F.struct("node", "depth", step.alias("length"))
         upper = F.struct(F.col("up").alias("node"), (F.col("depth") - step).alias("depth"),
                          (F.col("length") - step).alias("length"))
-        stretches = (stretches.join(levels[k].select("node", "up"), "node")
-                     .select("leaf", F.explode(F.when(F.col("length") > step, F.array(lower, upper))
-                                               .otherwise(F.array(lower))).alias("s"))
-                     .select("leaf", "s.*"))
+        above = levels[k].where("up IS NOT NULL").select("node", "up")
+        halves = (stretches.where(F.col("length") > step).join(above, "node")
+                  .select("leaf", F.explode(F.array(lower, upper)).alias("s")).select("leaf", "s.*"))
+        stretches = staged(stretches.where(F.col("length") <= step).unionByName(halves),
+                           "reply-stretches")
     return stretches.drop("length")
 
 
