@@ -6,6 +6,12 @@ from tests.frames import assert_same, duck
 from wattgrid.plans import analysis, consumption, decoding, ingest, overview, quality
 
 CASES = {
+    "hourly_phase_profile_total": (consumption.hourly_phase_profile_total,
+                                   consumption.HOURLY_PHASE_PROFILE_TOTAL_SQL),
+    "consumption_between_resets": (consumption.consumption_between_resets,
+                                   consumption.CONSUMPTION_BETWEEN_RESETS_SQL),
+    "hot_water_cycles": (analysis.hot_water_cycles, analysis.HOT_WATER_CYCLES_SQL),
+    "compare_probe_paths": (quality.compare_probe_paths, quality.COMPARE_PROBE_PATHS_SQL),
     "hourly_consumption": (consumption.hourly_consumption, consumption.HOURLY_CONSUMPTION_SQL),
     "daily_consumption": (consumption.daily_consumption, consumption.DAILY_CONSUMPTION_SQL),
     "hourly_consumption_profile": (consumption.hourly_consumption_profile,

@@ -43,6 +43,36 @@ def bucket_close(df: DataFrame, counters: Sequence[str], grain: str = "hour",
     return local.groupBy(*keys, *by).agg(*[F.max(c).alias(c) for c in counters])
 
 
+def continued_close(df: DataFrame, replacements: DataFrame, counters: dict[int, str],
+                    tz: str = LOCAL_ZONE) -> DataFrame:
+    """Hourly :func:`bucket_close` of counters that continue over meter replacements.
+
+    ``counters`` names each meter's counter. The distinct ``replaced_at`` times of a site
+    and meter cut its readings into segments, and each segment starts from the sum of the
+    highest values of those before it. Rows are reduced to one per hour and segment before
+    segments are compared; a site's replacement times, a handful, travel as one array.
+    """
+    cuts = replacements.groupBy("site_id").agg(*[
+        F.collect_set(F.when(F.col("meter_id") == m, F.col("replaced_at"))).alias(f"_cuts_{m}")
+        for m in counters])
+    local = with_local_calendar(df.join(cuts, "site_id", "left"), tz)
+    segments = {f"_seg_{m}": F.expr(f"coalesce(size(filter(_cuts_{m}, c -> c <= time)), 0)")
+                for m in counters}
+    hours = (local.withColumns(segments).groupBy("site_id", "date", "hour", *segments)
+             .agg(*[F.max(c).alias(c) for c in counters.values()]))
+    long = hours.select("site_id", "date", "hour", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("meter"), F.col(f"_seg_{m}").alias("seg"), F.col(c).alias("value"))
+        for m, c in counters.items()])))
+    before = (Window.partitionBy("site_id", "meter").orderBy("seg")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (long.groupBy("site_id", "meter", "seg").agg(F.max("value").alias("_top"))
+              .select("site_id", "meter", "seg",
+                      F.coalesce(F.sum("_top").over(before), F.lit(0.0)).alias("_start")))
+    return (long.join(starts, ["site_id", "meter", "seg"]).groupBy("site_id", "date", "hour")
+            .agg(*[F.max(F.when(F.col("meter") == m, F.col("value") + F.col("_start"))).alias(c)
+                   for m, c in counters.items()]))
+
+
 def close_to_close(buckets: DataFrame, counters: Sequence[str], order: Sequence[str],
                    keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Replace each counter by its rise over the previous existing bucket."""

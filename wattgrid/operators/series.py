@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE, to_local
@@ -161,3 +161,62 @@ def derivative(df: DataFrame, y: str, per_seconds: float = 60.0,
     dt_s = (F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("prev_" + time_col))) / 1e6
     slope = F.when(dt_s != 0, (F.col(y) - F.col("prev_" + y)) / (dt_s / per_seconds))
     return prev.withColumn(out, slope).drop("prev_" + time_col, "prev_" + y)
+
+
+def rising_runs(df: DataFrame, value: str, carried: str, per_minute: float = 0.1,
+                min_rise: float = 2.0, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Longest unbroken runs of rises above ``per_minute`` that reach ``min_rise`` together.
+
+    ``df`` has one row per site and time. Each run gives its first and last time, value and
+    ``carried`` value. Values are compared in whole thousandths. A run is named by the
+    last row before it that did not rise, which is its first reading; where that lies in
+    an earlier time chunk, it comes from the chunks' own last such rows.
+    """
+    rows = with_previous(df.withColumn("_milli", F.round(F.col(value) * 1000)),
+                         [value, carried, "_milli"], chunk_seconds=chunk_seconds)
+    micros = F.unix_micros("time") - F.unix_micros("prev_time")
+    rises = ((F.col("_milli") - F.col("prev__milli")) * 60_000_000
+             > F.lit(round(per_minute * 1000)) * micros)
+    rows = rows.select(
+        "*", F.floor(F.unix_seconds("time") / chunk_seconds).alias("_chunk"),
+        F.when(~F.coalesce(rises, F.lit(False)), F.col("time")).alias("_still"))
+    earlier = (Window.partitionBy("site_id").orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    handed = (rows.groupBy("site_id", "_chunk").agg(F.max("_still").alias("_last"))
+              .select("site_id", "_chunk", F.max("_last").over(earlier).alias("_handed")))
+    so_far = (Window.partitionBy("site_id", "_chunk").orderBy("time")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = (rows.join(handed, ["site_id", "_chunk"])
+            .withColumn("started_at", F.coalesce(F.max("_still").over(so_far), "_handed"))
+            .filter(F.col("_still").isNull())
+            .groupBy("site_id", "started_at")
+            .agg(F.min(F.struct("time", f"prev_{value}", f"prev_{carried}", "prev__milli"))
+                 .alias("_first"),
+                 F.max(F.struct("time", value, carried, "_milli")).alias("_end")))
+    return (runs.filter(F.col("_end._milli") - F.col("_first.prev__milli") >= round(min_rise * 1000))
+            .select("site_id", "started_at", F.col("_end.time").alias("ended_at"),
+                    F.col(f"_first.prev_{value}").alias("start_value"),
+                    F.col(f"_end.{value}").alias("end_value"),
+                    F.col(f"_first.prev_{carried}").alias("start_carried"),
+                    F.col(f"_end.{carried}").alias("end_carried")))
+
+
+def nearest_values(events: DataFrame, stored: DataFrame, keys: Sequence[str],
+                   within: int = 60) -> DataFrame:
+    """Add ``nearest``, the ``stored`` value closest in time to each distinct event.
+
+    ``stored`` has one ``value`` per ``keys`` and ``time``. At most ``within`` seconds may
+    lie between the two; of equally near times the earlier wins; NULL without one. Both
+    sides are joined by time slots of ``within`` seconds, an event with its own slot and
+    the two beside it, so no task holds more than a few slots of one key.
+    """
+    slot = F.floor(F.unix_seconds("time") / within)
+    near = F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot")
+    kept = stored.select(*keys, slot.alias("_slot"), F.col("time").alias("_at"),
+                         F.col("value").alias("_stored"))
+    apart = F.abs(F.unix_micros("time") - F.unix_micros("_at"))
+    close = apart <= within * 1_000_000
+    return (events.select("*", near).join(kept, [*keys, "_slot"], "left")
+            .groupBy(*events.columns)
+            .agg(F.min(F.when(close, F.struct(apart.alias("apart"), "_at", "_stored"))).alias("_n"))
+            .select(*events.columns, F.col("_n._stored").alias("nearest")))

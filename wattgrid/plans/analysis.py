@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE
 from wattgrid.operators.counters import active_days, daily_summary, with_local_calendar
+from wattgrid.operators.series import rising_runs
 from wattgrid.operators.series import temperature_drift as drift
 from wattgrid.operators.stats import linear_fit, with_fitted
 from wattgrid.session import ensure_utc
@@ -157,3 +158,43 @@ SELECT site_id, time, value, smoothed, slope, masked_slope,
 FROM m
 WINDOW w60 AS (PARTITION BY site_id ORDER BY rn ROWS BETWEEN 30 PRECEDING AND 29 FOLLOWING)
 """
+
+
+def hot_water_cycles(spark: SparkSession, tables: str, per_minute: float = 0.1,
+                     min_rise: float = 2.0) -> DataFrame:
+    """When each site heated its hot water, by how much, and what the heat pump used.
+
+    A cycle is an unbroken run of rises above ``per_minute`` kelvins a minute that reach
+    ``min_rise`` kelvins together. Missing values and the probes' error values 85.0 and
+    -127.0 are passed over; of several values at one time the largest counts.
+    """
+    ensure_utc(spark)
+    readings = scan_readings(spark, tables, ["site_id", "time", "hot_water_temp", "total_energy_1"])
+    water = F.when(~F.col("hot_water_temp").isin(85.0, -127.0), F.col("hot_water_temp"))
+    times = (readings.groupBy("site_id", "time")
+             .agg(F.max(water).alias("temp"), F.max("total_energy_1").alias("energy"))
+             .filter(F.col("temp").isNotNull()))
+    return rising_runs(times, "temp", "energy", per_minute, min_rise).select(
+        "site_id", "started_at", "ended_at", F.col("start_value").alias("start_temp"),
+        F.col("end_value").alias("end_temp"),
+        (F.col("end_carried") - F.col("start_carried")).alias("heat_pump_kwh"))
+
+
+HOT_WATER_CYCLES_SQL = """
+WITH t AS (
+  SELECT site_id, time, max(total_energy_1) AS e,
+         max(hot_water_temp) FILTER (WHERE hot_water_temp NOT IN (85.0, -127.0)) AS v
+  FROM readings GROUP BY 1, 2),
+p AS (
+  SELECT *, CAST(round(v * 1000) AS BIGINT) AS m,
+         CAST(round(lag(v) OVER w * 1000) AS BIGINT) AS pm, lag(time) OVER w AS pt
+  FROM t WHERE v IS NOT NULL WINDOW w AS (PARTITION BY site_id ORDER BY time)),
+r AS (
+  SELECT *, sum(CASE WHEN (m - pm) * 60000000 > 100 * (epoch_us(time) - epoch_us(pt)) THEN 0
+                     ELSE 1 END) OVER (PARTITION BY site_id ORDER BY time) AS run
+  FROM p)
+SELECT site_id, min(time) AS started_at, max(time) AS ended_at, arg_min(v, time) AS start_temp,
+       arg_max(v, time) AS end_temp,
+       arg_max_null(e, time) - arg_min_null(e, time) AS heat_pump_kwh
+FROM r GROUP BY site_id, run HAVING arg_max(m, time) - arg_min(m, time) >= 2000
+"""

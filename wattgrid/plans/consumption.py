@@ -15,6 +15,7 @@ from wattgrid.operators.counters import (
     bucket_open,
     close_to_close,
     consumption_definitions,
+    continued_close,
     hour_of_day_profile,
     with_local_calendar,
     open_to_open,
@@ -24,7 +25,7 @@ from wattgrid.operators.counters import (
 from wattgrid.operators.decoding import to_long
 from wattgrid.schema import ENERGY_COUNTERS
 from wattgrid.session import ensure_utc
-from wattgrid.sources.tables import scan_readings
+from wattgrid.sources.tables import read_table, scan_readings
 
 TOTALS = ["total_energy_1", "total_energy_2"]
 PHASES_2 = ["l1_energy_2", "l2_energy_2", "l3_energy_2"]
@@ -63,6 +64,45 @@ FROM b WINDOW w AS (PARTITION BY site_id ORDER BY date, hour)
 """
 
 
+def consumption_between_resets(spark: SparkSession, tables: str,
+                               tz: str = LOCAL_ZONE) -> DataFrame:
+    """:func:`hourly_consumption` on counters that run on over meter replacements.
+
+    A replaced meter's successor starts at 0, so its values continue from the highest
+    value of the meters before it. Drops without a recorded replacement stay negative.
+    """
+    ensure_utc(spark)
+    closes = continued_close(scan_readings(spark, tables, ["site_id", "time", *TOTALS]),
+                             read_table(spark, tables, "meter_replacements"),
+                             {1: "total_energy_1", 2: "total_energy_2"}, tz=tz)
+    rises = close_to_close(closes, TOTALS, ["date", "hour"])
+    return rises.withColumnsRenamed({"total_energy_1": "heat_pump", "total_energy_2": "household"})
+
+
+CONSUMPTION_BETWEEN_RESETS_SQL = """
+WITH c AS (SELECT DISTINCT site_id, meter_id, replaced_at FROM meter_replacements),
+v AS (
+  SELECT site_id, time, 1 AS meter_id, total_energy_1 AS e FROM readings
+  UNION ALL SELECT site_id, time, 2, total_energy_2 FROM readings),
+s AS (
+  SELECT v.*, (SELECT count(*) FROM c WHERE c.site_id = v.site_id AND c.meter_id = v.meter_id
+               AND c.replaced_at <= v.time) AS seg
+  FROM v),
+m AS (SELECT site_id, meter_id, seg, coalesce(max(e), 0) AS top FROM s GROUP BY 1, 2, 3),
+o AS (SELECT site_id, meter_id, seg, coalesce(sum(top) OVER (
+        PARTITION BY site_id, meter_id ORDER BY seg
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base FROM m),
+b AS (
+  SELECT site_id, CAST(timezone('Europe/Berlin', time) AS DATE) AS date,
+         CAST(hour(timezone('Europe/Berlin', time)) AS INTEGER) AS hour,
+         max(CASE WHEN meter_id = 1 THEN e + base END) AS c1,
+         max(CASE WHEN meter_id = 2 THEN e + base END) AS c2
+  FROM s JOIN o USING (site_id, meter_id, seg) GROUP BY 1, 2, 3)
+SELECT site_id, date, hour, c1 - lag(c1) OVER w AS heat_pump, c2 - lag(c2) OVER w AS household
+FROM b WINDOW w AS (PARTITION BY site_id ORDER BY date, hour)
+"""
+
+
 def daily_consumption(spark: SparkSession, tables: str, tz: str = LOCAL_ZONE) -> DataFrame:
     """Heat-pump and household kWh per local day: the rise of each day's
     highest counter value over the previous day with data."""
@@ -150,14 +190,15 @@ FROM readings GROUP BY 1, 2
 """
 
 
-def _phase_profile(spark, tables, tz, day_key):
+def _phase_profile(spark, tables, tz, day_key, counters=PHASES_2):
     ensure_utc(spark)
-    readings = scan_readings(spark, tables, ["site_id", "time", *PHASES_2])
-    pairs = regular_intervals(open_to_open(bucket_open(readings, PHASES_2, tz=tz,
-                                                       day_key=day_key), PHASES_2))
+    readings = scan_readings(spark, tables, ["site_id", "time", *counters])
+    pairs = regular_intervals(open_to_open(bucket_open(readings, counters, tz=tz,
+                                                       day_key=day_key), counters))
+    names = [c.split("_")[0] for c in counters]
     profile = pairs.groupBy("site_id", "hour").agg(
-        *[F.avg(c).alias(c.split("_")[0]) for c in PHASES_2])
-    return profile.select("site_id", hour_label(F.col("hour")).alias("hour"), "l1", "l2", "l3")
+        *[F.avg(c).alias(n) for c, n in zip(counters, names)])
+    return profile.select("site_id", hour_label(F.col("hour")).alias("hour"), *names)
 
 
 def hourly_phase_profile(spark: SparkSession, tables: str, tz: str = LOCAL_ZONE) -> DataFrame:
@@ -179,6 +220,25 @@ def hourly_phase_profile_by_day_of_month(spark: SparkSession, tables: str,
     return _phase_profile(spark, tables, tz, "dom")
 
 
+def hourly_phase_profile_total(spark: SparkSession, tables: str,
+                               tz: str = LOCAL_ZONE) -> DataFrame:
+    """Mean hourly household kWh by hour of day from the total counter, over the
+    same bucket pairs as :func:`hourly_phase_profile`."""
+    return _phase_profile(spark, tables, tz, "date", ["total_energy_2"])
+
+
+HOURLY_PHASE_PROFILE_TOTAL_SQL = """
+WITH l AS (SELECT site_id, timezone('Europe/Berlin', time) AS lt, total_energy_2 FROM readings),
+b AS (SELECT site_id, hour(lt) AS hour, min(lt) AS t_min, min(total_energy_2) AS e
+      FROM l GROUP BY site_id, CAST(lt AS DATE), hour(lt)),
+p AS (SELECT site_id, lag(hour) OVER w AS hour, epoch(t_min) - epoch(lag(t_min) OVER w) AS gap,
+             e - lag(e) OVER w AS d
+      FROM b WINDOW w AS (PARTITION BY site_id ORDER BY t_min))
+SELECT site_id, CAST(hour AS VARCHAR) AS hour, avg(d) AS total
+FROM p WHERE gap > 3595 AND gap < 3605 GROUP BY site_id, hour
+"""
+
+
 _PHASE_PROFILE_SQL = """
 WITH l AS (
   SELECT site_id, timezone('Europe/Berlin', time) AS lt, l1_energy_2, l2_energy_2, l3_energy_2

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.schema import METER_COLUMNS
+from wattgrid.schema import METER_COLUMNS, TEMPERATURES
+from wattgrid.operators.catalog import route
 from wattgrid.operators.counters import row_deltas as deltas
 from wattgrid.operators.quality import counter_resets as resets
 from wattgrid.operators.quality import poll_gaps as gaps
 from wattgrid.operators.quality import poll_schedule
 from wattgrid.operators.quality import poll_quality_report as report
+from wattgrid.operators.series import nearest_values
 from wattgrid.session import ensure_utc
 from wattgrid.sources.tables import read_table, scan_readings
 
@@ -135,3 +137,47 @@ SELECT s.site_id, s.name, s.feed, s.poll_seconds, s.commissioned_at,
          AS long_intervals
 FROM sites s LEFT JOIN a USING (site_id) LEFT JOIN g USING (site_id)
 """
+
+
+def compare_probe_paths(spark: SparkSession, tables: str, within: int = 60) -> DataFrame:
+    """Whether probe messages and stored readings agree on the same temperatures.
+
+    Each distinct message is compared with the stored value nearest in time, at most
+    ``within`` seconds away. Per site and measurement: messages, those with such a value,
+    and the mean and largest absolute difference.
+    """
+    ensure_utc(spark)
+    messages = (route(read_table(spark, tables, "sensor_messages"),
+                      read_table(spark, tables, "topic_rules"))
+                .filter(F.col("measurement").isin(TEMPERATURES) & F.col("value").isNotNull())
+                .select("site_id", "time", "measurement", "value").distinct())
+    readings = scan_readings(spark, tables, ["site_id", "time", *TEMPERATURES])
+    stored = (readings.groupBy("site_id", "time").agg(*[F.max(c).alias(c) for c in TEMPERATURES])
+              .unpivot(["site_id", "time"], TEMPERATURES, "measurement", "value")
+              .filter(F.col("value").isNotNull()))
+    apart = F.abs(F.col("value") - F.col("nearest"))
+    return (nearest_values(messages, stored, ["site_id", "measurement"], within)
+            .groupBy("site_id", "measurement")
+            .agg(F.count("*").alias("messages"), F.count("nearest").alias("matched"),
+                 F.avg(apart).alias("mean_difference"), F.max(apart).alias("max_difference")))
+
+
+COMPARE_PROBE_PATHS_SQL = """
+WITH m AS (
+  SELECT DISTINCT s.site_id, s.time, r.measurement, s.payload
+  FROM sensor_messages s JOIN topic_rules r USING (topic)
+  WHERE s.payload IS NOT NULL AND r.measurement IN (""" + ", ".join(
+      f"'{c}'" for c in TEMPERATURES) + """)),
+v AS (""" + " UNION ALL ".join(
+    f"SELECT site_id, time, '{c}' AS measurement, max({c}) AS value FROM readings "
+    f"WHERE {c} IS NOT NULL GROUP BY 1, 2" for c in TEMPERATURES) + """),
+n AS (
+  SELECT m.*, v.value,
+         row_number() OVER (PARTITION BY m.site_id, m.time, m.measurement, m.payload
+                            ORDER BY abs(epoch_us(v.time) - epoch_us(m.time)), v.time) AS k
+  FROM m LEFT JOIN v ON v.site_id = m.site_id AND v.measurement = m.measurement
+    AND v.time BETWEEN m.time - INTERVAL 60 SECOND AND m.time + INTERVAL 60 SECOND)
+SELECT site_id, measurement, count(*) AS messages, count(value) AS matched,
+       avg(abs(payload - value)) AS mean_difference, max(abs(payload - value)) AS max_difference
+FROM n WHERE k = 1 GROUP BY 1, 2
+"""
