@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.frames import spark_rows
 from wattgrid.functions.decode import log_temperature_text, probe_temperature
 from wattgrid.plans import decoding, ingest, overview
 from wattgrid.schema import READINGS_SCHEMA
@@ -49,3 +50,16 @@ def test_second_ingest_returns_its_own_rows(spark, sf001, tmp_path):
     again = ingest.ingest_polls(spark, sf001, target)
     assert first == again.count() > 0
     assert spark.read.parquet(target).count() == 2 * first
+
+
+def test_landing_again_adds_nothing_and_analyses_read_the_store(spark, sf001, tmp_path):
+    first = ingest.update_readings_store(spark, sf001, work=str(tmp_path / "a"))
+    rows = spark_rows(first)
+    assert len(rows) > spark.read.parquet(f"{sf001}/readings.parquet").count()
+    again = ingest.update_readings_store(spark, sf001, work=str(tmp_path / "a"))
+    assert spark_rows(again) == rows
+    other_cut = ingest.update_readings_store(spark, sf001, "2024-11-25 06:00:00",
+                                             work=str(tmp_path / "b"))
+    assert spark_rows(other_cut) == rows
+    latest = overview.latest_row_per_site(spark, f"{tmp_path}/a/store")
+    assert {r.time for r in latest.collect()} <= {r.time for r in first.collect()}

@@ -6,6 +6,7 @@ from tests.frames import assert_same, duck
 from wattgrid.plans import analysis, consumption, decoding, ingest, overview, quality
 
 CASES = {
+    "update_readings_store": (ingest.update_readings_store, ingest.UPDATE_READINGS_STORE_SQL),
     "hourly_phase_profile_total": (consumption.hourly_phase_profile_total,
                                    consumption.HOURLY_PHASE_PROFILE_TOTAL_SQL),
     "consumption_between_resets": (consumption.consumption_between_resets,

@@ -112,6 +112,23 @@ def _last_before(stored: DataFrame, first_new: DataFrame, keys: list[str],
                                 *[F.max_by(c, F.struct("time", c)).alias(c) for c in counters]))
 
 
+def not_stored(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("site_id", "time")
+               ) -> DataFrame:
+    """Rows of ``new`` whose site and time ``stored`` does not hold yet; only the part of
+    ``stored`` from the earliest new row on is read."""
+    earliest = new.agg(F.min("time")).first()[0]
+    if earliest is None:
+        return new
+    return new.join(since(stored, earliest).select(*keys), list(keys), "left_anti")
+
+
+def since(stored: DataFrame, start: dt.datetime) -> DataFrame:
+    """Stored rows from ``start`` on; a store partitioned by UTC ``day`` lists only those days."""
+    bound = F.lit(start).cast("timestamp")
+    rows = stored.filter(F.col("time") >= bound)
+    return rows.filter(F.col("day") >= F.to_date(bound)) if "day" in stored.columns else rows
+
+
 def deltas_against(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("site_id",),
                    counters: Sequence[str] = COUNTERS,
                    lookback: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
@@ -127,13 +144,13 @@ def deltas_against(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("si
     keys = list(keys)
     first_new = new.groupBy(*keys).agg(F.min("time").alias("_first_new"))
     earliest = first_new.agg(F.min("_first_new")).first()[0]
-    history = stored.select(*keys, "time", *counters)
+    history = stored.select(*keys, "time", *counters, *[c for c in stored.columns if c == "day"])
     if earliest is None:
         window = history.limit(0)
         older = _last_before(window, first_new, keys, counters)
     else:
         bound = F.lit(earliest - lookback).cast("timestamp")
-        window = history.filter(F.col("time") >= bound)
+        window = since(history, earliest - lookback)
         older = _last_before(window, first_new, keys, counters)
         missing = first_new.join(older.select(*keys), keys, "left_anti")
         if missing.take(1):

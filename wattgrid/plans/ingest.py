@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators.catalog import route
@@ -14,6 +14,7 @@ from wattgrid.operators.ingest import (
     deltas_against,
     fold_polls,
     landed_signal_rows,
+    not_stored,
     poll_check,
 )
 from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL, DECODED_FRAMES_SQL, LONG_TO_WIDE_SQL
@@ -24,6 +25,7 @@ from wattgrid.sources.sinks import (
     read_appended_readings,
     read_measurements,
     snapshot,
+    stored_readings,
     write_measurements,
 )
 from wattgrid.sources.tables import read_table, scan_readings, table_path
@@ -88,6 +90,53 @@ def ingest_measurements(spark: SparkSession, tables: str, target: str | None = N
     return _append_with_deltas(spark, tables, polls, "ingest-measurements", target)
 
 
+def land_polls(spark: SparkSession, polls: DataFrame, store: str, work: str) -> None:
+    """Add complete polls to the readings dataset ``store``, one row per new site and time.
+
+    Their deltas refer to the latest earlier row in the store or among themselves. Polls
+    that the store holds are left out, so a landing that is repeated, or that stopped
+    halfway, adds only what is missing. ``work`` takes two intermediate tables.
+    """
+    polls.write.parquet(f"{work}/polls")
+    stored = stored_readings(spark, store)
+    new = not_stored(spark.read.schema(polls.schema).parquet(f"{work}/polls"), stored)
+    new.write.parquet(f"{work}/new")
+    new = spark.read.schema(polls.schema).parquet(f"{work}/new")
+    if not new.isEmpty():
+        conform(deltas_against(new, stored)).write.parquet(f"{work}/readings")
+        append_readings(read_appended_readings(spark, f"{work}/readings"), store)
+
+
+def landed_polls(spark: SparkSession, tables: str, when: Column) -> DataFrame:
+    """Complete polls of both feeds; where both give a poll, the raw payloads' one."""
+    raw = complete_polls(fold_polls(_landed(spark, tables).filter(when)))
+    long = assemble_measurements(read_table(spark, tables, "measurements").filter(when))
+    both = raw.withColumn("_feed", F.lit(1)).unionByName(long.withColumn("_feed", F.lit(2)))
+    first = F.min_by(F.struct(*raw.columns), "_feed").alias("_row")
+    return both.groupBy("site_id", "time").agg(first).select("_row.*")
+
+
+def update_readings_store(spark: SparkSession, tables: str, cut: str = "2024-11-24 18:00:00",
+                          work: str | None = None) -> DataFrame:
+    """One readings table that every landing extends and all analyses read.
+
+    The stored readings are copied to ``work/store/readings.parquet``, partitioned by day,
+    unless a store is there. Then the landed polls before ``cut`` (UTC) are added, and after
+    them the rest. Every analysis takes ``work/store`` as its tables folder. Returns the
+    whole store.
+    """
+    ensure_utc(spark)
+    work = work or new_work_dir(spark, "readings-store")
+    store = table_path(f"{work}/store", "readings")
+    if not has_files(store):
+        append_readings(scan_readings(spark, tables), store)
+    before = F.col("time") < F.lit(cut).cast("timestamp")
+    for when in (before, ~before):
+        land_polls(spark, landed_polls(spark, tables, when), store,
+                   new_work_dir(spark, "landing"))
+    return stored_readings(spark, store).select(*READINGS_COLUMNS)
+
+
 def null_short_intervals(readings: DataFrame, min_seconds: float = 30) -> DataFrame:
     """Null the three delta columns where ``delta_time < min_seconds``.
 
@@ -209,7 +258,7 @@ FROM n JOIN p USING (site_id, time)
 """
 
 
-INGEST_POLLS_SQL = _deltas_sql(f"""
+_RAW_POLLS_SQL = f"""
 WITH {_LANDED_SQL},
 w AS (
   SELECT site_id, time, count(*) FILTER (WHERE nd = 1) AS good,
@@ -219,8 +268,18 @@ w AS (
   FROM polls JOIN sig USING (site_id, time) GROUP BY 1, 2)
 SELECT site_id, time, """ + ", ".join(WIDE_SIGNALS) + f"""
 FROM w WHERE good = {len(_SIGNALS)}
-""")
-
-INGEST_MEASUREMENTS_SQL = _deltas_sql(
+"""
+_LONG_POLLS_SQL = (
     "SELECT site_id, time, " + ", ".join(f"round_even({c}, 12) AS {c}" for c in WIDE_SIGNALS)
     + f" FROM ({LONG_TO_WIDE_SQL}) WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in WIDE_SIGNALS))
+
+INGEST_POLLS_SQL = _deltas_sql(_RAW_POLLS_SQL)
+INGEST_MEASUREMENTS_SQL = _deltas_sql(_LONG_POLLS_SQL)
+UPDATE_READINGS_STORE_SQL = f"""
+SELECT {", ".join(READINGS_COLUMNS)} FROM readings
+UNION ALL
+SELECT {", ".join(READINGS_COLUMNS)} FROM ({_deltas_sql(f"""
+  WITH f AS ({_RAW_POLLS_SQL}), l AS ({_LONG_POLLS_SQL})
+  SELECT * FROM (SELECT * FROM f UNION ALL SELECT * FROM l ANTI JOIN f USING (site_id, time))
+  ANTI JOIN readings USING (site_id, time)""")})
+"""

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from wattgrid.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from wattgrid.session import has_files
 
+FILES_PER_DAY = 8
+
 
 def append_readings(df: DataFrame, target: str) -> None:
     """Append wide rows to a readings dataset, by default partitioned by UTC day.
 
     A dataset that already has files keeps its layout: day folders beside other
-    files would hide those. No duplicate check, as the collector does none.
+    files would hide those. A day gets at most ``FILES_PER_DAY`` files from one append.
+    No duplicate check, as the collector does none.
     """
     rows = df.select(*READINGS_COLUMNS)
     if has_files(target) and "day" not in df.sparkSession.read.parquet(target).columns:
         rows.write.mode("append").parquet(target)
     else:
         (rows.withColumn("day", F.to_date("time"))
+         .repartition("day", F.expr(f"pmod(hash(site_id, time), {FILES_PER_DAY})"))
          .write.mode("append").partitionBy("day").parquet(target))
 
 
@@ -28,6 +32,13 @@ def read_appended_readings(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(READINGS_SCHEMA).parquet(target).select(*READINGS_COLUMNS)
 
 
+def stored_readings(spark: SparkSession, target: str) -> DataFrame:
+    """A readings dataset with its ``day`` partition column, if it has one; no rows if new."""
+    if not has_files(target):
+        return spark.createDataFrame([], READINGS_SCHEMA)
+    return spark.read.parquet(target)
+
+
 def write_daily_log(lines: DataFrame, root: str) -> None:
     """Append probe log lines as text, one log folder per site and local day.
 
