@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 
 from tests.frames import spark_rows
 from wattgrid.functions.decode import log_temperature_text, probe_temperature
-from wattgrid.plans import decoding, ingest, overview
+from wattgrid.plans import analysis, consumption, decoding, ingest, overview, quality
 from wattgrid.schema import READINGS_SCHEMA
 from wattgrid.sources.sinks import append_readings
+from wattgrid.streaming import jobs
 
 
 def empty_copy(spark, tables, folder, *emptied):
     """A tables folder in which the named tables have no rows."""
     for name in ("readings", "registers", "sensors", "register_frames", "probe_dumps",
-                 "measurements", "buffer_frames", "sensor_messages", "topic_rules", "frame_fields"):
+                 "measurements", "meter_replacements", "buffer_frames", "sensor_messages", "topic_rules", "frame_fields"):
         rows = spark.read.parquet(f"{tables}/{name}.parquet")
         (rows.limit(0) if name in emptied else rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
@@ -22,8 +23,12 @@ def empty_copy(spark, tables, folder, *emptied):
 
 def test_jobs_without_landed_or_stored_rows_return_nothing(spark, sf001, tmp_path):
     tables = empty_copy(spark, sf001, tmp_path, "readings", "register_frames", "probe_dumps",
-                        "measurements", "buffer_frames", "sensor_messages")
-    for job in (ingest.ingest_polls, ingest.ingest_measurements, ingest.write_measurement_series,
+                        "measurements", "meter_replacements", "buffer_frames", "sensor_messages")
+    for job in (jobs.stream_ingest_polls, jobs.stream_assemble_polls, jobs.stream_row_deltas,
+                jobs.stream_route_messages, jobs.stream_register_decode, jobs.stream_probe_log,
+                jobs.live_current_values, jobs.live_daily_extremes, ingest.update_readings_store,
+                analysis.hot_water_cycles, quality.compare_probe_paths,
+                consumption.consumption_between_resets, ingest.ingest_polls, ingest.ingest_measurements, ingest.write_measurement_series,
                 decoding.probe_log_lines, overview.outdoor_trend_recent):
         assert job(spark, tables).count() == 0, job.__name__
 

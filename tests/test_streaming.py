@@ -10,6 +10,7 @@ import pytest
 from tests.frames import spark_rows
 from wattgrid.plans import decoding, overview
 from wattgrid.streaming import jobs
+from wattgrid.streaming.runner import changelog_writer, latest_versions
 
 TABLES = ["readings", "buffer_frames", "frame_fields", "sensor_messages", "topic_rules",
           "measurements", "probe_dumps"]
@@ -131,14 +132,34 @@ def test_ingest_polls_resumes_without_repeats(spark, sf001, landing, tmp_path):
     _split(sf001, landing, "register_frames", 3, upto=1)
     _split(sf001, landing, "probe_dumps", 3, upto=1)
     work = str(tmp_path / "w")
-    jobs.stream_ingest_polls(spark, landing, work=work, drain=False)
+    jobs.stream_ingest_polls(spark, landing, work=work)
     _split(sf001, landing, "register_frames", 3)
     _split(sf001, landing, "probe_dumps", 3)
-    got = jobs.stream_ingest_polls(spark, landing, work=work)
+    got = spark_rows(jobs.stream_ingest_polls(spark, landing, work=work))
     want = ingest.ingest_polls(spark, sf001, target=str(tmp_path / "batch"))
-    got_keys = [(r.site_id, r.time) for r in got.collect()]
-    assert len(got_keys) == len(set(got_keys))
-    assert set(got_keys) <= {(r.site_id, r.time) for r in want.collect()}
+    assert got == spark_rows(want)
+    assert spark_rows(jobs.stream_ingest_polls(spark, landing, work=work)) == got
+
+
+def test_assembled_polls_resume_without_repeats(spark, sf001, landing, tmp_path):
+    work = str(tmp_path / "w")
+    _split(sf001, landing, "measurements", 3, upto=1)
+    jobs.stream_assemble_polls(spark, landing, work=work)
+    _split(sf001, landing, "measurements", 3)
+    for _ in range(2):
+        got = jobs.stream_assemble_polls(spark, landing, work=work)
+        assert spark_rows(got) == spark_rows(decoding.long_to_wide(spark, sf001))
+
+
+def test_changelog_eras_carry_every_key_on(spark, tmp_path):
+    sink = str(tmp_path / "log")
+    write = changelog_writer(sink, ["site"], per_era=2)
+    for batch, rows in enumerate([[(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(3, "d")]]):
+        df = spark.createDataFrame(rows, "site long, value string")
+        write(df, batch)
+        write(df, batch)
+    assert spark_rows(latest_versions(spark, sink, ["site"], per_era=2)) == [
+        (1, "b"), (2, "a"), (3, "d")]
 
 
 def test_daily_extremes_and_probe_log_resume(spark, sf001, landing, tmp_path):

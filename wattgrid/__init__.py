@@ -14,9 +14,8 @@ Layout:
 * ``plans``      the end-to-end jobs, each taking ``(spark, tables)``.
 * ``streaming``  Structured Streaming versions of the live jobs.
 
-The few functions that run in Python workers (the streaming state step and
-the archive listing) are pickled by value, so executors need pandas and
-pyarrow but not an installed copy of this package.
+The few functions that run in Python workers are pickled by value, so executors
+need pandas and pyarrow but not an installed copy of this package.
 """
 
 import sys

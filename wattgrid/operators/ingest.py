@@ -116,17 +116,20 @@ def not_stored(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("site_i
                ) -> DataFrame:
     """Rows of ``new`` whose site and time ``stored`` does not hold yet; only the part of
     ``stored`` from the earliest new row on is read."""
-    earliest = new.agg(F.min("time")).first()[0]
+    earliest = new.agg(F.min(F.unix_micros("time"))).first()[0]
     if earliest is None:
         return new
     return new.join(since(stored, earliest).select(*keys), list(keys), "left_anti")
 
 
-def since(stored: DataFrame, start: dt.datetime) -> DataFrame:
-    """Stored rows from ``start`` on; a store partitioned by UTC ``day`` lists only those days."""
-    bound = F.lit(start).cast("timestamp")
+def since(stored: DataFrame, start: int) -> DataFrame:
+    """Stored rows from ``start`` (epoch microseconds) on; a store partitioned by UTC
+    ``day`` lists only those days. Rows without a ``day`` come from other stores."""
+    bound = F.timestamp_micros(F.lit(start))
     rows = stored.filter(F.col("time") >= bound)
-    return rows.filter(F.col("day") >= F.to_date(bound)) if "day" in stored.columns else rows
+    if "day" not in stored.columns:
+        return rows
+    return rows.filter(F.col("day").isNull() | (F.col("day") >= F.to_date(bound)))
 
 
 def deltas_against(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("site_id",),
@@ -143,18 +146,18 @@ def deltas_against(new: DataFrame, stored: DataFrame, keys: Sequence[str] = ("si
     """
     keys = list(keys)
     first_new = new.groupBy(*keys).agg(F.min("time").alias("_first_new"))
-    earliest = first_new.agg(F.min("_first_new")).first()[0]
+    earliest = first_new.agg(F.min(F.unix_micros("_first_new"))).first()[0]
     history = stored.select(*keys, "time", *counters, *[c for c in stored.columns if c == "day"])
     if earliest is None:
         window = history.limit(0)
         older = _last_before(window, first_new, keys, counters)
     else:
-        bound = F.lit(earliest - lookback).cast("timestamp")
-        window = since(history, earliest - lookback)
+        start = earliest - lookback // dt.timedelta(microseconds=1)
+        window = since(history, start)
         older = _last_before(window, first_new, keys, counters)
         missing = first_new.join(older.select(*keys), keys, "left_anti")
         if missing.take(1):
-            far = history.filter(F.col("time") < bound)
+            far = history.filter(F.col("time") < F.timestamp_micros(F.lit(start)))
             older = older.unionByName(_last_before(far, missing, keys, counters))
     recent = (window.join(first_new, keys).filter(F.col("time") >= F.col("_first_new"))
               .select(*keys, "time", *counters))

@@ -113,10 +113,10 @@ def rolling_frames(df: DataFrame, build: Callable[[Window], list[Column]],
     rows ahead. Optional ``stages`` run first, in order, for columns that
     later frames read (their values are exact for rows whose own frames fit
     in the halo). Each block gets copies of the ``before`` rows preceding it
-    and the ``after`` rows following it; only the block's own rows are kept.
+    and the ``after`` rows following it; only the block's own rows are kept. Blocks have
+    ``block_rows`` rows, or as many as the frame reaches if that is more.
     """
-    if max(before, after) >= block_rows:
-        raise ValueError("frame reaches beyond one block")
+    block_rows = max(block_rows, before, after)
     keys = list(keys)
     pos = F.col(pos_col)
     block = F.floor(pos / F.lit(block_rows))

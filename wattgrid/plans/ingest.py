@@ -90,21 +90,29 @@ def ingest_measurements(spark: SparkSession, tables: str, target: str | None = N
     return _append_with_deltas(spark, tables, polls, "ingest-measurements", target)
 
 
-def land_polls(spark: SparkSession, polls: DataFrame, store: str, work: str) -> None:
+def land_polls(spark: SparkSession, polls: DataFrame, store: str,
+               history: DataFrame | None = None) -> None:
     """Add complete polls to the readings dataset ``store``, one row per new site and time.
 
-    Their deltas refer to the latest earlier row in the store or among themselves. Polls
-    that the store holds are left out, so a landing that is repeated, or that stopped
-    halfway, adds only what is missing. ``work`` takes two intermediate tables.
+    Their deltas refer to the latest earlier row in the store, in ``history`` if given, or
+    among themselves. Polls that the store holds are left out, so a landing that is
+    repeated, or that stopped halfway, adds only what is missing.
     """
-    polls.write.parquet(f"{work}/polls")
+    work = new_work_dir(spark, "landing")
     stored = stored_readings(spark, store)
-    new = not_stored(spark.read.schema(polls.schema).parquet(f"{work}/polls"), stored)
-    new.write.parquet(f"{work}/new")
-    new = spark.read.schema(polls.schema).parquet(f"{work}/new")
-    if not new.isEmpty():
-        conform(deltas_against(new, stored)).write.parquet(f"{work}/readings")
-        append_readings(read_appended_readings(spark, f"{work}/readings"), store)
+    polls = written(polls, f"{work}/polls")
+    new = written(not_stored(polls, stored), f"{work}/new")
+    if new.isEmpty():
+        return
+    if history is not None:
+        stored = stored.unionByName(history, allowMissingColumns=True)
+    append_readings(written(conform(deltas_against(new, stored)), f"{work}/readings"), store)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a table at ``path``, for results that later steps read several times."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def landed_polls(spark: SparkSession, tables: str, when: Column) -> DataFrame:
@@ -132,8 +140,7 @@ def update_readings_store(spark: SparkSession, tables: str, cut: str = "2024-11-
         append_readings(scan_readings(spark, tables), store)
     before = F.col("time") < F.lit(cut).cast("timestamp")
     for when in (before, ~before):
-        land_polls(spark, landed_polls(spark, tables, when), store,
-                   new_work_dir(spark, "landing"))
+        land_polls(spark, landed_polls(spark, tables, when), store)
     return stored_readings(spark, store).select(*READINGS_COLUMNS)
 
 

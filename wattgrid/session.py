@@ -71,3 +71,16 @@ def has_files(path: str) -> bool:
         return False
     files, place = _located(path)
     return any(not s.getPath().getName().startswith(("_", ".")) for s in files.listStatus(place))
+
+
+def child_names(path: str) -> list[str]:
+    files, place = _located(path)
+    return [s.getPath().getName() for s in files.listStatus(place)] if files.exists(place) else []
+
+
+def rename(source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet, creating its parent."""
+    files, place = _located(target)
+    files.mkdirs(place.getParent())
+    if not files.rename(_located(source)[1], place):
+        raise OSError(f"could not move {source} to {target}")

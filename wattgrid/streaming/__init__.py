@@ -5,6 +5,6 @@ DataFrame out), a ``start_*`` function that starts it against a sink and a
 checkpoint with any trigger, and a function of ``(spark, tables)`` that runs
 it over the input available now and returns what the sink holds. Every sink
 is exactly-once across restarts: file sinks commit through their metadata
-log, and ``foreachBatch`` sinks overwrite one folder per batch id, so a
-replayed batch replaces its own earlier output.
+log, ``foreachBatch`` sinks move each batch's rows into place in one step and
+skip a replayed batch, and the readings store takes each poll once.
 """

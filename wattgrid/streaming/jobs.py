@@ -3,41 +3,40 @@ poll assembly, ingest and the probe log, as streams."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from wattgrid.functions.time import LOCAL_ZONE
+from wattgrid.functions.time import LOCAL_ZONE, elapsed_seconds
 from wattgrid.operators.catalog import route
 from wattgrid.operators.decoding import decode_fields, probe_log_rows, to_wide
 from wattgrid.operators.ingest import (
+    COUNTERS,
     complete_polls,
-    conform,
-    deltas_against,
     fold_polls,
     landed_signal_rows,
 )
+from wattgrid.operators.sequence import with_previous
 from wattgrid.operators.series import LATEST_ORDER
 from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL
+from wattgrid.plans.ingest import land_polls
 from wattgrid.schema import CURRENT_SIGNALS, READINGS_COLUMNS, READINGS_SCHEMA, WIDE_SIGNALS
 from wattgrid.session import ensure_utc
-from wattgrid.sources.sinks import read_appended_readings, read_daily_log, read_measurements
-from wattgrid.sources.tables import is_folder, read_table, stream_table
-from wattgrid.streaming.site_state import DELTA_OUTPUT, DELTA_STATE, site_deltas
+from wattgrid.sources.sinks import read_daily_log, read_measurements
+from wattgrid.sources.tables import read_table, stream_table
 from wattgrid.streaming.runner import (
-    batch_committed,
-    batch_writer,
-    final_watermark,
+    changelog_writer,
     finish,
     latest_versions,
+    publish,
+    read_sink,
     start,
     work_paths,
 )
 
+WIDE_SCHEMA = T.StructType(READINGS_SCHEMA.fields[:2 + len(WIDE_SIGNALS)])
+
 # ---------------------------------------------------------------- decode
 
 
@@ -95,25 +94,53 @@ def stream_route_messages(spark: SparkSession, tables: str, work: str | None = N
 
 # ---------------------------------------------------------------- row deltas
 
-def row_deltas_stream(readings: DataFrame) -> DataFrame:
-    """Per-site stateful deltas: state is the last time and both total counters.
+STATE = "site_id long, time timestamp, total_energy_1 double, total_energy_2 double"
+DELTAS = "site_id long, time timestamp, delta_time double, " \
+         "delta_total_energy_1 double, delta_total_energy_2 double"
+
+
+def deltas_after(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One batch's rows with their deltas, and the state after it.
 
-    A site's rows of one micro-batch form one group. Rows older than the state get
-    NULL deltas, so a table that arrives whole must be one batch.
+    ``state`` holds each site's latest time and counters. The first row of every later time,
+    in counter order, is differenced against the one before it; all other rows (late,
+    repeated or equal in time) get NULL deltas and leave the state as it is.
     """
-    rows = readings.select("site_id", "time", "total_energy_1", "total_energy_2",
-                           F.unix_micros("time").alias("_us"))
-    return rows.groupBy("site_id").applyInPandasWithState(
-        site_deltas, DELTA_OUTPUT, DELTA_STATE, "append", GroupStateTimeout.NoTimeout)
+    same_time = Window.partitionBy("site_id", "time").orderBy(*COUNTERS)
+    known = state.select("site_id", F.col("time").alias("_known"))
+    ranked = (rows.select("site_id", "time", *COUNTERS)
+              .withColumn("_rank", F.row_number().over(same_time)).join(known, "site_id", "left")
+              .withColumn("_counts", (F.col("_rank") == 1)
+                          & F.coalesce(F.col("time") > F.col("_known"), F.lit(True))))
+    line = (ranked.filter("_counts").select("site_id", "time", *COUNTERS, F.lit(True).alias("_new"))
+            .unionByName(state.withColumn("_new", F.lit(False))))
+    counted = with_previous(line, COUNTERS).filter("_new").select(
+        "site_id", "time", elapsed_seconds(F.col("prev_time"), F.col("time")).alias("delta_time"),
+        *[(F.col(c) - F.col("prev_" + c)).alias("delta_" + c) for c in COUNTERS])
+    others = ranked.filter("NOT _counts").select("site_id", "time")
+    last = line.groupBy("site_id").agg(
+        F.max_by(F.struct("time", *COUNTERS), "time").alias("_last")).select("site_id", "_last.*")
+    return counted.unionByName(others, allowMissingColumns=True), last
 
 
 def start_row_deltas(spark: SparkSession, tables: str, sink: str, checkpoint: str,
                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Start the per-site stateful row deltas, appended to ``sink``."""
+    """Start the row deltas against each site's state, appended to ``sink``.
+
+    Every batch writes the state it leaves, one row per site, to ``<sink>-state``.
+    """
     ensure_utc(spark)
-    stream = row_deltas_stream(stream_table(spark, tables, "readings", max_files))
-    return start(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                 checkpoint, trigger)
+    states = f"{sink}-state"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = (spark.read.schema(STATE).parquet(f"{states}/batch_id={batch_id - 1}")
+                  if batch_id else spark.createDataFrame([], STATE))
+        deltas, after = deltas_after(batch, before)
+        publish(after, states, f"batch_id={batch_id}")
+        publish(deltas, sink, f"batch_id={batch_id}")
+
+    return start(stream_table(spark, tables, "readings", max_files).writeStream
+                 .foreachBatch(write), checkpoint, trigger)
 
 
 def stream_row_deltas(spark: SparkSession, tables: str, work: str | None = None,
@@ -122,7 +149,7 @@ def stream_row_deltas(spark: SparkSession, tables: str, work: str | None = None,
     against the site's state."""
     sink, checkpoint = work_paths(spark, "stream-row-deltas", work)
     finish(start_row_deltas(spark, tables, sink, checkpoint, max_files=max_files))
-    return spark.read.parquet(sink)
+    return read_sink(spark, sink, DELTAS)
 
 # ---------------------------------------------------------------- current values
 
@@ -143,8 +170,9 @@ def start_live_current_values(spark: SparkSession, tables: str, sink: str, check
     """Start keeping current values per site as a changelog under ``sink``."""
     ensure_utc(spark)
     stream = current_values_stream(stream_table(spark, tables, "readings", max_files))
-    writer = stream.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
-    return start(writer, checkpoint, trigger or {"availableNow": True})
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        changelog_writer(sink, ["site_id"]))
+    return start(writer, checkpoint, trigger)
 
 
 def live_current_values(spark: SparkSession, tables: str, work: str | None = None,
@@ -153,7 +181,7 @@ def live_current_values(spark: SparkSession, tables: str, work: str | None = Non
     sites that changed, and the newest version per site is the display."""
     sink, checkpoint = work_paths(spark, "live-current-values", work)
     finish(start_live_current_values(spark, tables, sink, checkpoint, max_files=max_files))
-    return latest_versions(spark, sink, ["site_id"], CURRENT_COLUMNS)
+    return latest_versions(spark, sink, ["site_id"])
 
 # ---------------------------------------------------------------- daily extremes
 
@@ -174,7 +202,8 @@ def start_live_daily_extremes(spark: SparkSession, tables: str, sink: str, check
     """Start keeping daily outdoor extremes per site as a changelog under ``sink``."""
     ensure_utc(spark)
     stream = daily_extremes_stream(stream_table(spark, tables, "readings", max_files), lateness)
-    writer = stream.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        changelog_writer(sink, ["site_id", "day"]))
     return start(writer, checkpoint, trigger)
 
 
@@ -184,7 +213,7 @@ def live_daily_extremes(spark: SparkSession, tables: str, work: str | None = Non
     sink, checkpoint = work_paths(spark, "live-daily-extremes", work)
     finish(start_live_daily_extremes(spark, tables, sink, checkpoint, max_files=max_files,
                                      lateness=lateness))
-    return latest_versions(spark, sink, ["site_id", "day"], ["min_outdoor", "max_outdoor"])
+    return latest_versions(spark, sink, ["site_id", "day"])
 
 # ---------------------------------------------------------------- poll assembly
 
@@ -194,32 +223,45 @@ def assemble_polls_stream(measurements: DataFrame, lateness: str = "10 minutes")
     return to_wide(measurements.withWatermark("time", lateness))
 
 
+def start_assemble_polls(spark: SparkSession, tables: str, sink: str, checkpoint: str,
+                         trigger: dict | None = None, max_files: int | None = None,
+                         lateness: str = "10 minutes") -> StreamingQuery:
+    """Start appending each poll to ``sink`` once, when the watermark passes it."""
+    ensure_utc(spark)
+    polls = assemble_polls_stream(stream_table(spark, tables, "measurements", max_files), lateness)
+    return start(polls.writeStream.format("parquet").option("path", sink).outputMode("append"),
+                 checkpoint, trigger)
+
+
+def assembled_polls(spark: SparkSession, tables: str, sink: str) -> DataFrame:
+    """The final polls in ``sink`` and those still open, as far as they have arrived.
+
+    A watermark passes polls in time order, so the open ones are newer than every final one.
+    """
+    final = read_sink(spark, sink, WIDE_SCHEMA)
+    rest = newer_than(read_table(spark, tables, "measurements"), final)
+    return final.unionByName(to_wide(rest)).select("site_id", "time", *WIDE_SIGNALS)
+
+
+def newer_than(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """Rows later than every row of ``judged``; all of them if that is empty."""
+    newest = judged.agg(F.max(F.unix_micros("time"))).first()[0]
+    return rows if newest is None else rows.filter(
+        F.col("time") > F.timestamp_micros(F.lit(newest)))
+
+
 def stream_assemble_polls(spark: SparkSession, tables: str, work: str | None = None,
-                          max_files: int | None = None, lateness: str = "10 minutes",
-                          drain: bool = True) -> DataFrame:
-    """Assemble long measurements into wide polls as they stream in.
-
-    Polls newer than the final watermark are still open when the input ends.
-    With ``drain`` (for a finite input whose stream is not resumed), they are
-    assembled from the input rows newer than that watermark, none of which
-    can have been dropped as late, and appended once.
+                          max_files: int | None = None, lateness: str = "10 minutes"
+                          ) -> DataFrame:
+    """Assemble long measurements into wide polls as they stream in, each poll once.
+
+    Polls still open when the input ends are returned as well, but stay out of the sink,
+    so a later run can complete them.
     """
-    ensure_utc(spark)
     sink, checkpoint = work_paths(spark, "stream-assemble-polls", work)
-    stream = assemble_polls_stream(stream_table(spark, tables, "measurements", max_files),
-                                   lateness)
-    query = finish(start(stream.writeStream.format("parquet").option("path", sink)
-                         .outputMode("append"), checkpoint))
-    out = spark.read.parquet(sink)
-    if drain:
-        mark = final_watermark(query)
-        rest = read_table(spark, tables, "measurements")
-        if mark is not None:
-            rest = rest.filter(F.col("time") > F.lit(mark).cast("timestamp"))
-        tail_path = f"{sink}-drained-{uuid.uuid4().hex[:12]}"
-        to_wide(rest).write.parquet(tail_path)
-        out = out.unionByName(spark.read.parquet(tail_path))
-    return out.select("site_id", "time", *WIDE_SIGNALS)
+    finish(start_assemble_polls(spark, tables, sink, checkpoint, max_files=max_files,
+                                lateness=lateness))
+    return assembled_polls(spark, tables, sink)
 
 # ---------------------------------------------------------------- ingest
 
@@ -234,38 +276,26 @@ def landed_stream(spark: SparkSession, tables: str, max_files: int | None = None
     return fold_polls(rows.withWatermark("time", lateness))
 
 
-_TARGET_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
+def start_ingest_polls(spark: SparkSession, tables: str, target: str, checkpoint: str,
+                       trigger: dict | None = None, max_files: int | None = None,
+                       lateness: str = "10 minutes") -> StreamingQuery:
+    """Start adding landed polls to the readings dataset ``target``.
 
+    A poll is judged when the watermark passes it: complete, unconflicted polls are
+    differenced against the stored readings and ``target``, and added once. Each batch's
+    judged polls go to ``<target>-judged`` first; the differencing then runs as an ordinary
+    batch job, since a micro-batch's own plan runs without adaptive execution.
+    """
+    ensure_utc(spark)
+    stored = read_table(spark, tables, "readings").select(*READINGS_COLUMNS)
 
-def _ingest_batch(stored: DataFrame, target: str, staging: str):
-    """Write one batch of judged polls as readings rows with deltas.
+    def write(folded: DataFrame, batch_id: int) -> None:
+        publish(folded, f"{target}-judged", f"batch_id={batch_id}")
+        judged = spark.read.schema(folded.schema).parquet(f"{target}-judged/batch_id={batch_id}")
+        land_polls(spark, complete_polls(judged), target, stored)
 
-    The judged polls are staged once as Parquet under ``staging``, and the
-    differencing then runs as an ordinary batch job of the session that owns
-    ``stored``: a micro-batch's own plan runs without adaptive execution, so
-    its many small shuffles would not be coalesced. The previous row is looked
-    up among the stored readings and the rows written by earlier batches. A
-    replayed batch whose folder is already committed writes nothing again.
-    """
-    spark = stored.sparkSession
-
-    def write(folded: DataFrame, batch_id) -> None:
-        path = f"{target}/batch_id={batch_id}"
-        if batch_committed(path):
-            return
-        staged = f"{staging}/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
-        complete_polls(folded).write.parquet(staged)
-        polls = spark.read.parquet(staged)
-        if polls.isEmpty():
-            return
-        history = stored.select(*READINGS_COLUMNS)
-        if is_folder(target):
-            written = spark.read.schema(_TARGET_SCHEMA).parquet(target).filter(
-                F.col("batch_id").cast("string") != str(batch_id)).select(*READINGS_COLUMNS)
-            history = history.unionByName(written)
-        rows = conform(deltas_against(polls, history))
-        rows.write.mode("append").parquet(path)
-    return write
+    return start(landed_stream(spark, tables, max_files, lateness).writeStream
+                 .outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = None,
@@ -273,31 +303,21 @@ def stream_ingest_polls(spark: SparkSession, tables: str, work: str | None = Non
                         drain: bool = True) -> DataFrame:
     """Ingest landed frames and dumps continuously into the readings store.
 
-    Polls are judged when the watermark passes them: complete, unconflicted
-    polls are differenced against stored and already written rows and
-    appended. With ``drain``, polls still open at the end of a finite input
-    are judged from the input rows newer than the final watermark.
+    With ``drain``, polls still open at the end of the input are judged too, and the
+    complete ones added. A later run completes the others and repeats none.
     """
-    ensure_utc(spark)
     target, checkpoint = work_paths(spark, "stream-ingest-polls", work)
-    staging = f"{target}-staging"
-    stored = read_table(spark, tables, "readings")
-    writer = (landed_stream(spark, tables, max_files, lateness).writeStream
-              .outputMode("append").foreachBatch(_ingest_batch(stored, target, staging)))
-    query = finish(start(writer, checkpoint))
+    finish(start_ingest_polls(spark, tables, target, checkpoint, max_files=max_files,
+                              lateness=lateness))
     if drain:
-        mark = final_watermark(query)
-        frames = read_table(spark, tables, "register_frames")
-        dumps = read_table(spark, tables, "probe_dumps")
-        if mark is not None:
-            after = F.col("time") > F.lit(mark).cast("timestamp")
-            frames, dumps = frames.filter(after), dumps.filter(after)
-        rest = fold_polls(landed_signal_rows(frames, dumps, read_table(spark, tables, "registers"),
-                                             read_table(spark, tables, "sensors")))
-        _ingest_batch(stored, target, staging)(rest, f"drained-{uuid.uuid4().hex[:12]}")
-    if not is_folder(target):
-        return spark.createDataFrame([], READINGS_SCHEMA)
-    return read_appended_readings(spark, target)
+        judged = read_sink(spark, f"{target}-judged", "time timestamp")
+        rows = landed_signal_rows(newer_than(read_table(spark, tables, "register_frames"), judged),
+                                  newer_than(read_table(spark, tables, "probe_dumps"), judged),
+                                  read_table(spark, tables, "registers"),
+                                  read_table(spark, tables, "sensors"))
+        land_polls(spark, complete_polls(fold_polls(rows)), target,
+                   read_table(spark, tables, "readings").select(*READINGS_COLUMNS))
+    return read_sink(spark, target, READINGS_SCHEMA)
 
 # ---------------------------------------------------------------- probe log
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattgrid.session import new_work_dir, path_exists
+from wattgrid.session import child_names, new_work_dir, path_exists, rename
+
+BATCHES_PER_ERA = 100
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -23,46 +26,63 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def final_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The highest event-time watermark the query reached, as a UTC instant."""
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    if not marks:
-        return None
-    latest = max(marks)
-    return dt.datetime.fromisoformat(latest.replace("Z", "+00:00"))
-
-
 def work_paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, str]:
     """Sink and checkpoint folders of one run."""
     work = work or new_work_dir(spark, job)
     return f"{work}/sink", f"{work}/checkpoint"
 
 
-def batch_committed(path: str) -> bool:
-    """Whether a batch folder holds a committed write (its ``_SUCCESS`` marker)."""
-    return path_exists(f"{path}/_SUCCESS")
+def publish(df: DataFrame, folder: str, name: str) -> None:
+    """Write ``df`` to ``folder/name`` once, whole or not at all.
+
+    The rows are written beside their place and moved there in one step, so a batch that
+    is replayed after a failure neither repeats nor loses rows. Like checkpoints, this
+    needs a file system that renames folders atomically.
+    """
+    if not path_exists(f"{folder}/{name}"):
+        attempt = f"{folder}/_attempts/{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        rename(attempt, f"{folder}/{name}")
+
 
+def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """What a stream has written so far, in the columns of ``schema``."""
+    if not path_exists(sink):
+        return spark.createDataFrame([], schema)
+    names = T.StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+    return spark.read.schema(schema).parquet(sink).select(*names)
 
-def batch_writer(sink: str, transform=None):
-    """A ``foreachBatch`` function writing each batch once to ``sink/batch_id=<id>``.
 
-    A batch replayed after a failure finds its committed folder and writes
-    nothing again, so no batch is lost or repeated and nothing is deleted.
+def _newest(df: DataFrame, keys: list[str], version: str) -> DataFrame:
+    columns = [c for c in df.columns if c not in (*keys, version)]
+    picked = F.max_by(F.struct(*columns), F.col(version)).alias("_row")
+    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row." + c).alias(c)
+                                                         for c in columns])
+
+
+def changelog_writer(sink: str, keys: list[str], per_era: int = BATCHES_PER_ERA):
+    """A ``foreachBatch`` function that logs each batch's changed keys under ``sink``.
+
+    Batches are kept in eras of ``per_era``. An era's first batch also takes over every
+    key's newest version from the era before, so readers need the last era only.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{sink}/batch_id={batch_id}"
-        if batch_committed(path):
-            return
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("append").parquet(path)
+        era, step = divmod(batch_id, per_era)
+        if era and not step:
+            before = _era(batch.sparkSession, sink, era - 1)
+            batch = _newest(batch.withColumn("batch_id", F.lit(batch_id)).unionByName(before),
+                            keys, "batch_id")
+        publish(batch, sink, f"era={era}/batch_id={batch_id}")
     return write
 
 
+def _era(spark: SparkSession, sink: str, era: int) -> DataFrame:
+    return spark.read.parquet(f"{sink}/era={era}")
+
+
 def latest_versions(spark: SparkSession, sink: str, keys: list[str],
-                    columns: list[str]) -> DataFrame:
-    """The newest version of every key in a changelog written by :func:`batch_writer`."""
-    log = spark.read.parquet(sink)
-    picked = F.max_by(F.struct(*columns), F.col("batch_id")).alias("_row")
-    return log.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row." + c).alias(c)
-                                                        for c in columns])
+                    per_era: int = BATCHES_PER_ERA) -> DataFrame:
+    """The newest version of every key in a log of :func:`changelog_writer`."""
+    eras = [int(name.removeprefix("era=")) for name in child_names(sink) if name.startswith("era=")]
+    whole = max(e for e in eras if path_exists(f"{sink}/era={e}/batch_id={e * per_era}"))
+    return _newest(_era(spark, sink, whole), keys, "batch_id")
