@@ -66,5 +66,9 @@ def test_landing_again_adds_nothing_and_analyses_read_the_store(spark, sf001, tm
     other_cut = ingest.update_readings_store(spark, sf001, "2024-11-25 06:00:00",
                                              work=str(tmp_path / "b"))
     assert spark_rows(other_cut) == rows
+    trend = overview.outdoor_trend_recent(spark, f"{tmp_path}/a/store")
+    assert trend.count() > 0
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
     latest = overview.latest_row_per_site(spark, f"{tmp_path}/a/store")
     assert {r.time for r in latest.collect()} <= {r.time for r in first.collect()}

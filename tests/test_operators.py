@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from wattgrid.operators.counters import (
@@ -233,7 +234,8 @@ def test_trend_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
 
 
-def test_rolling_mean_and_derivative_match_pandas(spark):
+@pytest.mark.parametrize("block_rows", [32, 2])
+def test_rolling_mean_and_derivative_match_pandas(spark, block_rows):
     from wattgrid.operators.series import derivative, rolling_mean
 
     rows = [(s, t, y, e, f) for s, t, y, e, f in _random_series(seed=5)]
@@ -244,7 +246,7 @@ def test_rolling_mean_and_derivative_match_pandas(spark):
             unique.append(r)
     df = spark.createDataFrame(unique, "site_id long, time timestamp, y double, "
                                        "e1 double, e2 double").select("site_id", "time", "y")
-    got = rolling_mean(df, "y", 3, 3, 6, chunk_seconds=1800, block_rows=32).toPandas()
+    got = rolling_mean(df, "y", 3, 3, 6, chunk_seconds=1800, block_rows=block_rows).toPandas()
     got = got.sort_values(["site_id", "time"]).reset_index(drop=True)
     pdf = pd.DataFrame([(r[0], r[1], r[2]) for r in unique], columns=["site_id", "time", "y"])
     pdf = pdf.sort_values(["site_id", "time"]).reset_index(drop=True)

@@ -27,7 +27,10 @@ TEMPS_6 = TEMPS_5 + ["boiler_room_temp"]
 
 
 def latest_micros(readings: DataFrame) -> int | None:
-    """The greatest stored time in microseconds since 1970 UTC; None without rows."""
+    """The greatest stored time in microseconds since 1970 UTC; None without rows.
+    Of a store partitioned by ``day``, only the newest day is read."""
+    if "day" in readings.columns:
+        readings = readings.filter(F.col("day") == F.lit(readings.agg(F.max("day")).first()[0]))
     return readings.agg(F.unix_micros(F.max("time"))).first()[0]
 
 
@@ -38,17 +41,18 @@ def outdoor_trend_recent(spark: SparkSession, tables: str, now: dt.datetime | No
     time; the bounds are literals, so they reach the Parquet scan. A naive ``now``
     is UTC. Without stored rows there is no trend."""
     ensure_utc(spark)
-    readings = scan_readings(spark, tables, ["site_id", "time", "outdoor_temp"])
+    readings = scan_readings(spark, tables)
     if now is None:
         end = latest_micros(readings)
     else:
         aware = now if now.tzinfo else now.replace(tzinfo=dt.UTC)
         end = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)) // dt.timedelta(microseconds=1)
+    columns = ["site_id", "time", "outdoor_temp"]
     if end is None:
-        return readings
+        return readings.select(*columns)
     start = end - round(hours * 3_600_000_000)
     return (time_range(readings, F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
-            .orderBy("site_id", "time"))
+            .select(*columns).orderBy("site_id", "time"))
 
 
 OUTDOOR_TREND_RECENT_SQL = """

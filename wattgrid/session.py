@@ -55,6 +55,15 @@ def _located(path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def qualified(path: str) -> str:
+    """``path`` with the scheme of the file system that Spark uses for it, as pyarrow
+    spells it."""
+    files, place = _located(path)
+    scheme, _, rest = files.makeQualified(place).toString().partition(":")
+    rest = rest if rest.startswith("//") else f"//{rest}"
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
 def path_exists(path: str) -> bool:
     files, place = _located(path)
     return files.exists(place)

@@ -15,50 +15,65 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgrid.session import qualified
+
 DUMP_FILE = "w1_slave"
 
 
-def _empty_dump_files(root: str):
-    """Executor-side listing of one site folder's empty dump files."""
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, _ = pafs.FileSystem.from_uri(root)
-        for pdf in batches:
-            found = []
-            for folder in pdf["folder"]:
-                infos = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
-                found += [i.path for i in infos
-                          if i.type == pafs.FileType.File and i.size == 0
-                          and i.base_name == DUMP_FILE]
-            if found:
-                yield pd.DataFrame({"_path": found, "raw": [""] * len(found)})
-    return walk
+def _listed(root: str):
+    """Executor-side step from folders to what lies in them; dump files pass through."""
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, _ = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for path in batch["path"]:
+                if path.endswith(f"/{DUMP_FILE}"):
+                    yield pd.DataFrame({"path": [path]})
+                else:
+                    below = files.get_file_info(pafs.FileSelector(path))
+                    yield pd.DataFrame({"path": [
+                        i.path for i in below
+                        if i.type == pafs.FileType.Directory or i.base_name == DUMP_FILE]},
+                        dtype="object")
+    return step
+
+
+def _read(root: str):
+    """Executor-side reading of every dump file at or below the given paths."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, _ = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for path in batch["path"]:
+                found = [path]
+                if not path.endswith(f"/{DUMP_FILE}"):
+                    below = files.get_file_info(pafs.FileSelector(path, recursive=True))
+                    found = [i.path for i in below
+                             if i.type == pafs.FileType.File and i.base_name == DUMP_FILE]
+                texts = []
+                for name in found:
+                    with files.open_input_stream(name) as dump:
+                        texts.append(dump.read().decode("utf-8", "replace"))
+                yield pd.DataFrame({"path": found, "raw": texts}, dtype="object")
+    return read
 
 
 def scan_probe_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Every ``w1_slave`` file under ``root``: site, poll time and device id from
     the path, the whole file as ``raw`` ('' for an empty file).
 
-    Path parts that do not parse give NULL ids rather than failing the scan.
-    Files are read whole as binary. Spark's file sources skip zero-length
-    files, so empty dumps are found by listing each site folder on the
-    executors, one task per group of sites.
+    Path parts that do not parse give NULL ids rather than failing the scan. The archive
+    is listed level by level on the executors (sites, then their polls), and each task
+    reads the files of its share of polls. Neither the driver nor a task holds a whole
+    site's file list. Spark's own file sources would list everything on the driver and
+    skip empty files.
     """
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", DUMP_FILE)
-             .load(root)
-             .select(F.col("path").alias("_path"), F.decode("content", "UTF-8").alias("raw")))
-    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
-    sites = [i.path for i in filesystem.get_file_info(pafs.FileSelector(base))
-             if i.type == pafs.FileType.Directory]
-    uri = root if "://" in root else f"file://{root}"
-    empty = (spark.createDataFrame([(s,) for s in sites], "folder string")
-             .repartition(max(1, min(len(sites), spark.sparkContext.defaultParallelism)))
-             .mapInPandas(_empty_dump_files(uri), "_path string, raw string"))
-    parts = F.split(F.col("_path"), "/")
-    return files.unionByName(empty).select(
+    uri = qualified(root)
+    _, base = pafs.FileSystem.from_uri(uri)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paths = spark.createDataFrame([(base,)], "path string")
+    for _ in ("sites", "polls"):
+        paths = paths.mapInPandas(_listed(uri), "path string").repartition(tasks, "path")
+    parts = F.split("path", "/")
+    return paths.mapInPandas(_read(uri), "path string, raw string").select(
         F.element_at(parts, -4).try_cast("long").alias("site_id"),
         F.try_to_timestamp(F.element_at(parts, -3), F.lit("yyyyMMddHHmmss")).alias("time"),
-        F.element_at(parts, -2).alias("device_id"),
-        F.coalesce(F.col("raw"), F.lit("")).alias("raw"),
-    )
+        F.element_at(parts, -2).alias("device_id"), "raw")

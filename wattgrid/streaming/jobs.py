@@ -328,7 +328,8 @@ def start_probe_log(spark: SparkSession, tables: str, sink: str, checkpoint: str
     """Start appending probe log lines per site and local day under ``sink``."""
     ensure_utc(spark)
     lines = probe_log_rows(stream_table(spark, tables, "probe_dumps", max_files), tz)
-    writer = (lines.select("site_id", "log_day", "line").writeStream.format("text")
+    writer = (lines.select("site_id", "log_day", "line").repartition("site_id", "log_day")
+              .writeStream.format("text")
               .option("path", sink).partitionBy("site_id", "log_day").outputMode("append"))
     return start(writer, checkpoint, trigger)
 
