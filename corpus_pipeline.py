@@ -2,6 +2,9 @@
 
 Low-quality documents go first, then exact copies, then near copies; what is left
 is mixed by source and packed. Every stage reads what the stage before it kept.
+
+Stages keep all columns of the documents. They take null texts as empty ones, and
+rows that repeat an id, or all their values, as documents of their own.
 """
 
 from __future__ import annotations
@@ -12,27 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.llm import exact_duplicates, mixing, near_duplicates, packing, quality
-from wattgrid.llm.staging import staged
+from wattgrid.llm.copies import keep_one, row_key
+from wattgrid.llm.staging import put_back, set_aside, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that a model of the labelled ones does not reject."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~quality.held_out())
     model = quality.fit_quality_model(docs, labels)
-    return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    scored = quality.score_quality(set_aside(docs, quality.ADDED), model)
+    return put_back(scored.where("predicted = 1"), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One of each group of documents that are equal but for white space."""
-    copies = exact_duplicates.exact_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = exact_duplicates.exact_duplicates(docs.select(row_key().alias("key"), "text"), "key")
+    return keep_one(docs, groups.withColumnRenamed("keep_id", "stays"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The first of each group of documents linked by 80% of their five-word shingles."""
-    copies = (near_duplicates.near_duplicates(docs)
-              .where("doc_id <> component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = near_duplicates.near_duplicates(docs.select(row_key().alias("key"), "text"), "key")
+    return keep_one(docs, groups.withColumnRenamed("component_id", "stays"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -16,13 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattgrid.llm.staging import staged
+from wattgrid.llm.staging import put_back, set_aside, staged
 
 #: Words in one block of the mix.
 BLOCK_WORDS = 16
 #: Words in one shard, unless that would make more than MAX_SHARDS.
 SHARD_WORDS = 100_000
 MAX_SHARDS = 10_000
+#: Most rows of the plan that are broadcast to the documents; longer ones are joined by a shuffle.
+BROADCAST_ROWS = 100_000
+#: Columns that the mix adds to the documents.
+ADDED = ("size", "source_size", "target", "taken")
 #: Weights of the sources in code-point order, repeating.
 WEIGHT_CYCLE = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -153,9 +157,10 @@ def take_share(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     The plan has at most MAX_SHARDS rows more than there are sources.
     """
+    small = plan.count() <= BROADCAST_ROWS
     sources = plan.select("source", "source_size", "target", "_shards").distinct()
     same_source = F.col("s.source").eqNullSafe(F.col("d.source"))
-    dealt = (docs.alias("d").join(F.broadcast(sources).alias("s"), same_source)
+    dealt = (docs.alias("d").join((F.broadcast(sources) if small else sources).alias("s"), same_source)
              .select("d.*", "source_size", "target",
                      _shard_of("_order", F.col("_shards")).alias("_shard")))
     shares = plan.select(F.col("source").alias("_source"), F.col("_shard").alias("_of"),
@@ -163,7 +168,7 @@ def take_share(docs: DataFrame, plan: DataFrame) -> DataFrame:
     same_shard = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_of"))
     more = (F.when(F.col("_order") < F.col("_cut"), F.col("size"))
             .when(F.col("_order") == F.col("_cut"), F.least("_part", "size")).otherwise(0))
-    return (dealt.join(F.broadcast(shares), same_shard)
+    return (dealt.join(F.broadcast(shares) if small else shares, same_shard)
             .withColumn("taken", F.col("_passes") * F.col("size") + more)
             .drop("_source", "_of", "_shard", "_passes", "_cut", "_part"))
 
@@ -182,7 +187,7 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and at a cut they give equal parts. An empty table gives no rows. Equal input
     and seed give equal results.
     """
-    own = {"_order", "size", "source_size", "target", "taken"}
+    own = {"_order", *ADDED}
     kept = docs.select(*[c for c in docs.columns if c not in own])
     sized = with_order(kept.withColumn("size", word_count(F.col(text_col))), id_col, seed)
     narrow = staged(sized.select(F.col(source_col).alias("source"), "size", "_order"), "mix-sizes")
@@ -198,11 +203,12 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Takes the options of ``mix_documents`` and returns the columns of ``docs``. A document
     that is taken in part has its first words, joined by one space; ``n_chars``, if
-    there is such a column, is that text's length. Documents that give no words are
-    left out.
+    there is such a column, is that text's length. Other columns keep their values,
+    whatever their names. Documents that give no words are left out.
     """
-    share = mix_documents(docs, id_col, text_col, source_col, **options).where("taken > 0")
-    copies = share.withColumn("_copy", F.explode(F.sequence(
+    added = {*ADDED, "source"} - {source_col}
+    share = mix_documents(set_aside(docs, added), id_col, text_col, source_col, **options)
+    copies = share.where("taken > 0").withColumn("_copy", F.explode(F.sequence(
         F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.least("size", F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
     part = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, words), " ")
@@ -211,7 +217,7 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if "n_chars" in docs.columns:
         texts = texts.withColumn("n_chars", F.when(cut, F.length(text_col).cast(
             docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return texts.select(*docs.columns)
+    return put_back(texts, docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

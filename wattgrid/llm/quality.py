@@ -20,6 +20,8 @@ from wattgrid.llm.words import Powers, hash_words
 
 #: Most labelled documents that a model learns from.
 MOST_EXAMPLES = 20_000
+#: Columns that scoring adds to the documents.
+ADDED = ("score", "predicted")
 #: Kinds of characters, as bytes of UTF-8.
 KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -95,7 +97,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text")
     Null and empty texts are scored like any other; repeated rows score alike.
     An empty table gives no rows.
     """
-    kept = docs.select(*[c for c in docs.columns if c not in {"score", "predicted"}])
+    kept = docs.select(*[c for c in docs.columns if c not in ADDED])
     schema = T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())])
     place = kept.columns.index(text_col)
 
