@@ -20,7 +20,7 @@ _PLAIN_WORD = re.compile(r"[!-~\xa1-\xff]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The visible character that byte-level vocabularies write for each byte."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = iter(range(0x100, 0x200))
@@ -37,7 +37,7 @@ class WordEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
-        self._symbols = _byte_symbols()
+        self._symbols = byte_symbols()
         self._pieces: dict[str, bytes] = {}
         self._max_words = max_words
 

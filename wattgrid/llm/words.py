@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _FACTOR = 0x9E3779B97F4A7C15
-_WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+WHITE_SPACE = b"\t\n\x0b\x0c\r "
 #: Bytes of text hashed in one step, which keeps the arrays in the CPU's caches.
 STEP_BYTES = 1 << 19
 
@@ -70,11 +70,13 @@ def window_hashes(values: np.ndarray, length: int, powers: Powers) -> np.ndarray
     return span_hashes(values, starts, starts + length, powers)
 
 
-def hash_words(texts: pa.Array, powers: Powers, fold_case: bool = False) -> Iterator[Words]:
+def hash_words(texts: pa.Array, powers: Powers, fold_case: bool = False,
+               separators: bytes = WHITE_SPACE) -> Iterator[Words]:
     """Words of all texts, in steps of about STEP_BYTES; a null text has none.
 
-    Words are separated by the white space of ASCII; ``fold_case`` takes A-Z as a-z.
+    Words are what lies between ``separators``; ``fold_case`` takes A-Z as a-z.
     """
+    separates = np.isin(np.arange(256), list(separators))
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
     buffer = texts.buffers()[2]
@@ -89,7 +91,7 @@ def hash_words(texts: pa.Array, powers: Powers, fold_case: bool = False) -> Iter
         low, high = int(offsets[first]), int(offsets[last])
         part = data[low:high]
         bounds = offsets[first:last + 1] - low
-        inside = ~_WHITE_SPACE[part]
+        inside = ~separates[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         cuts = bounds[:-1][bounds[:-1] < len(part)]
