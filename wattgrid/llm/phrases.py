@@ -12,6 +12,7 @@ bit with a candidate are counted needlessly and fall to the final threshold.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Callable, Iterator
@@ -23,12 +24,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattgrid.llm.staging import staged
-from wattgrid.llm.words import Powers, hash_words, span_hashes
+from wattgrid.llm.words import Powers, hash_words, mix
 
 #: Characters that no phrase crosses, and those between the words of a phrase.
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-#: Words of one shard; a longer partition makes several, a longer text one of its own.
-SHARD_WORDS = 1 << 22
+#: Bytes of one shard; a longer partition makes several, a longer text one of its own.
+#: Keep a corpus under ``support`` shards: beyond that, a shard's own support falls to one,
+#: and every phrase that occurs is counted. Tasks need some 15 times this memory.
+SHARD_BYTES = 1 << 25
+#: Words whose phrases are hashed in one step, which keeps the arrays small.
+STEP_WORDS = 1 << 18
+#: Factors that make a phrase's hash depend on the order of its words.
+_ORDER = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(64)]
 #: Bits of the candidate bitmap.
 BITMAP_BITS = 1 << 27
 
@@ -55,7 +62,7 @@ def _room(words, text_of: np.ndarray) -> np.ndarray:
     new[1:n] = ((crossed[words.starts[1:]] != crossed[words.ends[:-1]])
                 | (text_of[1:] != text_of[:-1]))
     bounds = np.flatnonzero(new)
-    return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)
+    return (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)).astype(np.int32)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], powers: Powers) -> Iterator[_Shard]:
@@ -63,33 +70,42 @@ def _shards(batches: Iterator[pa.RecordBatch], powers: Powers) -> Iterator[_Shar
     fold = np.arange(256, dtype=np.uint8)
     fold[65:91] += 32
     codes: dict[str, int] = {}
-    parts, texts, size, offset = [], 0, 0, 0
+    parts, texts, offset = [[] for _ in range(6)], 0, 0
 
     def shard() -> _Shard:
-        columns = [np.concatenate(x) for x in list(zip(*parts, strict=True))[:5]]
-        return _Shard(texts, columns[0], columns[1], columns[2], list(codes),
-                      columns[3], columns[4], b"".join(p[5] for p in parts))
+        data = b"".join(parts.pop())
+        starts, ends, hashes, room, language = (np.concatenate(parts.pop()) for _ in range(5))
+        return _Shard(texts, hashes, room, language, list(codes), starts, ends, data)
 
     for batch in batches:
         language = np.array([codes.setdefault(x, len(codes)) for x in batch.column(0).to_pylist()],
-                            np.int64)
+                            np.int32)
         done = 0
         for words in hash_words(batch.column(1), powers, True, PIECE_ENDS + BLANKS):
             n = len(words.first) - 1
             text_of = np.repeat(np.arange(n), np.diff(words.first))
-            parts.append((words.hashes, _room(words, text_of), language[done:][text_of],
-                          words.starts + offset, words.ends + offset, fold[words.data].tobytes()))
-            done, texts, size = done + n, texts + n, size + len(words.hashes)
-            offset += len(words.data)
-            if size >= SHARD_WORDS:
+            for part, values in zip(parts, (
+                    language[done:][text_of], _room(words, text_of), words.hashes,
+                    (words.ends + offset).astype(np.int32), (words.starts + offset).astype(np.int32),
+                    fold[words.data].tobytes()), strict=True):
+                part.append(values)
+            done, texts, offset = done + n, texts + n, offset + len(words.data)
+            if offset >= SHARD_BYTES:
                 yield shard()
-                parts, texts, size, offset = [], 0, 0, 0
-    if parts:
+                parts, texts, offset = [[] for _ in range(6)], 0, 0
+    if texts:
         yield shard()
 
 
-def _phrases(shard: _Shard, longest: int, powers: Powers,
-             passes: Callable[[np.ndarray], np.ndarray]
+def _in_steps(step: Callable[[np.ndarray], np.ndarray], values: np.ndarray, dtype) -> np.ndarray:
+    """Apply ``step`` to the values bit by bit, so that what it makes on the way stays small."""
+    result = np.empty(len(values), dtype)
+    for i in range(0, len(values), STEP_WORDS):
+        result[i:i + STEP_WORDS] = step(values[i:i + STEP_WORDS])
+    return result
+
+
+def _phrases(shard: _Shard, longest: int, passes: Callable[[np.ndarray], np.ndarray]
              ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per length, where phrases that pass stand, and their keys.
 
@@ -99,8 +115,13 @@ def _phrases(shard: _Shard, longest: int, powers: Powers,
                       for x in shard.languages], np.uint64)
     alive = np.ones(len(shard.hashes) + 1, bool)
     for n in range(1, longest + 1):
-        at = np.flatnonzero((shard.room >= n) & alive[:-1] & (alive[1:] if n > 1 else True))
-        keys = span_hashes(shard.hashes, at, at + n, powers) ^ salts[shard.language[at]]
+        def hashed(at: np.ndarray, n: int = n) -> np.ndarray:
+            words = [shard.hashes[at + i] * _ORDER[i] for i in range(n)]
+            return mix(functools.reduce(np.add, words)) ^ salts[shard.language[at]]
+
+        at = np.flatnonzero((shard.room >= n) & alive[:-1] & (alive[1:] if n > 1 else True)
+                            ).astype(np.int32)
+        keys = _in_steps(hashed, at, np.uint64)
         good = passes(keys)
         at, keys = at[good], keys[good]
         alive = np.zeros(len(shard.hashes) + 1, bool)
@@ -121,14 +142,14 @@ def _candidates(texts: DataFrame, support: int, longest: int) -> np.ndarray:
                 if least <= 1:
                     return np.ones(len(keys), bool)
                 line = np.sort(keys)
-                # The first of equal keys that has as many after it as the support demands.
-                often = np.unique(line[:len(line) - least + 1][
-                    line[:len(line) - least + 1] == line[least - 1:]])
+                early, late = line[:max(0, len(line) - least + 1)], line[least - 1:]
+                often = np.unique(early[early == late])
                 if not len(often):
                     return np.zeros(len(keys), bool)
-                return often[np.minimum(np.searchsorted(often, keys), len(often) - 1)] == keys
+                return _in_steps(lambda x: often[np.minimum(
+                    np.searchsorted(often, x), len(often) - 1)] == x, keys, bool)
 
-            for _, _, keys in _phrases(shard, longest, powers, frequent):
+            for _, _, keys in _phrases(shard, longest, frequent):
                 bits = np.unique(keys % np.uint64(BITMAP_BITS)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], names=["at", "bits"])
@@ -153,8 +174,10 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     bitmap = docs.sparkSession.sparkContext.broadcast(_candidates(texts, support, longest))
 
     def is_candidate(keys: np.ndarray) -> np.ndarray:
-        bits = keys % np.uint64(BITMAP_BITS)
-        return (bitmap.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+        def look(keys: np.ndarray) -> np.ndarray:
+            bits = keys % np.uint64(BITMAP_BITS)
+            return (bitmap.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+        return _in_steps(look, keys, bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -162,7 +185,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             languages = np.array(shard.languages, object)
             totals = np.bincount(shard.language, minlength=len(languages))
             yield _counted(languages, [""] * len(languages), 0, totals)
-            for n, at, keys in _phrases(shard, longest, powers, is_candidate):
+            for n, at, keys in _phrases(shard, longest, is_candidate):
                 _, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 first = at[first]
                 spans = zip(shard.starts[first].tolist(), shard.ends[first + n - 1].tolist(),

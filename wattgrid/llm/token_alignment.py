@@ -13,9 +13,10 @@ tables, not the texts' links, are added up and read again with corpus-wide count
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,29 +25,32 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from wattgrid.llm.staging import staged
 from wattgrid.llm.tokens import byte_symbols
 
 #: Characters of the texts in one block.
-BLOCK_CHARACTERS = 1 << 24
-#: Words that a task remembers before it starts afresh.
-MOST_WORDS = 400_000
-#: A pair is written as id A * PAIR_BASE + id B.
-PAIR_BASE = 1 << 24
+BLOCK_CHARACTERS = 1 << 22
+#: Words that a task remembers; beyond that it keeps those of the current block.
+MOST_WORDS = 250_000
+#: More ids than either vocabulary has. A pair is written as id A * PAIR_BASE + id B.
+PAIR_BASE = 1 << 16
 #: Spaces that start a word: both vocabularies keep other white space with what follows.
 _WORD_START = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+#: How the byte-level vocabulary splits a text before it joins bytes.
+_PIECES = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
 class Word(NamedTuple):
-    """An aligned word: its numbers of tokens and groups, its groups as text, and its links."""
+    """An aligned word: its groups as text, and its links as pairs."""
 
+    groups: str
+    links: bytes
     n_a: int
     n_b: int
     n_groups: int
-    groups: str
-    links: bytes
 
 
 def coalesce_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,97 +76,130 @@ class WordAligner(dict):
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=model)
         values = {symbol: value for value, symbol in enumerate(byte_symbols())}
-        self._bytes_a = {i: bytes(map(values.__getitem__, token)) for token, i in
-                         self._a.get_vocab(with_added_tokens=False).items()
-                         if all(symbol in values for symbol in token)}
-        self._bytes_b = [
-            bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
-            else self._b.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self._b.get_piece_size())]
+        tokens = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
+        pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        self._bytes = (
+            [bytes([values[symbol] for symbol in token if symbol in values]) for token in tokens],
+            [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
+             for i, piece in enumerate(pieces)])
+        self._lengths = [np.array([len(x) for x in side]) for side in self._bytes]
+        self._names = [f"{i}{sign}" for sign in ",|;" for i in range(PAIR_BASE)]
+        # The same vocabulary in a faster encoder, for words that need no Unicode tables.
+        ranks = {data: i for i, data in enumerate(self._bytes[0]) if data}
+        self._fast = Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def learn(self, words: list[str]) -> None:
         """Encode and align words, all in one sorted pass."""
-        kept, ids, sides, lengths, owner = [], [], [], [], []
-        encoded = zip(words, self._a.encode_batch([f" {w}" for w in words], add_special_tokens=False),
-                      self._b.encode(words, num_threads=1), strict=True)
-        for word, a, b in encoded:
-            pieces_a = [self._bytes_a.get(i, b"") for i in a.ids]
-            pieces_b = [self._bytes_b[i] for i in b]
-            if not b"".join(pieces_a) == b"".join(pieces_b) == f" {word}".encode():
-                self[word] = None
-                continue
-            for side, tokens, pieces in ((0, a.ids, pieces_a), (1, b, pieces_b)):
-                ids += tokens
-                lengths += map(len, pieces)
-                sides += [side] * len(tokens)
-                owner += [len(kept)] * len(tokens)
-            kept.append(word)
-        if kept:
-            self._align(kept, *map(np.array, (ids, sides, lengths, owner)))
-
-    def _align(self, words: list[str], ids: np.ndarray, sides: np.ndarray, lengths: np.ndarray,
-               owner: np.ndarray) -> None:
-        ends = np.empty(len(ids), np.int64)
-        for side in (0, 1):  # Each side covers the same bytes of all words in a row.
-            ends[sides == side] = np.cumsum(lengths[sides == side])
-        order, group = coalesce_intervals(ends - lengths, ends)
-        ids, sides, owner = ids[order], sides[order], owner[order]
-        a, b = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
-        n_a, n_b = (np.bincount(group[x], minlength=group[-1] + 1) for x in (a, b))
-        # Within a group, every A token meets the group's B tokens in order.
-        times = n_b[group[a]]
-        first = np.repeat((np.cumsum(n_b) - n_b)[group[a]], times)
+        plain = [word for word in words if word.isascii()]
+        other = [word for word in words if not word.isascii()]
+        a = [self._fast.encode_ordinary(f" {word}") for word in plain]
+        a += [e.ids for e in self._a.encode_batch([f" {w}" for w in other], add_special_tokens=False)]
+        self._check(plain + other, a, self._b.encode(plain + other, num_threads=1))
+
+    def _check(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        """Align the words that both sides give back, found by halving where they do not."""
+        ids = [list(itertools.chain.from_iterable(side)) for side in (a, b)]
+        lengths = [self._lengths[side][np.array(ids[side], np.int64)] for side in (0, 1)]
+        owner = [np.repeat(np.arange(len(words)), [len(x) for x in side]) for side in (a, b)]
+        sizes = [np.bincount(owner[side], lengths[side], len(words)) for side in (0, 1)]
+        data = [b"".join(map(self._bytes[side].__getitem__, ids[side])) for side in (0, 1)]
+        if (data[0] == data[1] == f" {' '.join(words)}".encode() and (sizes[0] == sizes[1]).all()):
+            self._align(words, ids, lengths, owner)
+        elif len(words) == 1:
+            self[words[0]] = None
+        else:
+            half = len(words) // 2
+            self._check(words[:half], a[:half], b[:half])
+            self._check(words[half:], a[half:], b[half:])
+
+    def _align(self, words: list[str], ids: list[list[int]], lengths: list[np.ndarray],
+               owner: list[np.ndarray]) -> None:
+        ends = np.concatenate([np.cumsum(x) for x in lengths])
+        order, group = coalesce_intervals(ends - np.concatenate(lengths), ends)
+        side = np.repeat([0, 1], [len(x) for x in ids])[order]
+        place = np.argsort(2 * group + side, kind="stable")  # A's tokens of a group, then B's.
+        ids, owner = np.array(ids[0] + ids[1])[order][place], np.concatenate(owner)[order][place]
+        group, side = group[place], side[place]
+
+        n_groups = group[-1] + 1
+        n_a, n_b = (np.bincount(group[side == x], minlength=n_groups) for x in (0, 1))
+        a, b = ids[side == 0], ids[side == 1]
+        times = np.repeat(n_b, n_a)
+        first = np.repeat(np.repeat(np.cumsum(n_b) - n_b, n_a), times)
         within = np.arange(len(first)) - np.repeat(np.cumsum(times) - times, times)
-        links = np.repeat(ids[a], times) * np.int64(PAIR_BASE) + ids[b][first + within]
+        links = (np.repeat(a, times) * np.int64(PAIR_BASE) + b[first + within]).tobytes()
+
+        # What follows each token: a comma, a bar between the sides, or the next group.
+        follows = np.zeros(len(ids), np.int64)
+        follows[:-1] = np.diff(side) != 0
+        follows[np.cumsum(n_a + n_b) - 1] = 2
+        names = list(map(self._names.__getitem__, (follows * PAIR_BASE + ids).tolist()))
+        group_owner = owner[np.cumsum(n_a + n_b) - 1]
+        sums = [np.bincount(group_owner, x, len(words)).astype(np.int64)
+                for x in (n_a, n_b, np.ones(n_groups), 8 * n_a * n_b)]
+        at = link = 0
+        for word, *counts, size in zip(words, *[x.tolist() for x in sums], strict=True):
+            end = at + counts[0] + counts[1]
+            self[word] = Word("".join(names[at:end]), links[link:link + size], *counts)
+            at, link = end, link + size
+
 
-        owner_of = owner[np.searchsorted(group, np.arange(group[-1] + 1))]
-        groups = np.concatenate([[0], np.cumsum(np.bincount(owner_of, minlength=len(words)))])
-        ends_a, ends_b, ends_links = (np.concatenate([[0], np.cumsum(x)]) for x in (n_a, n_b, n_a * n_b))
-        names_a, names_b = ([str(i) for i in ids[x].tolist()] for x in (a, b))
-        texts = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip(
-            ends_a[:-1].tolist(), ends_a[1:].tolist(), ends_b[:-1].tolist(), ends_b[1:].tolist(),
-            strict=True)]
-        for word, i, j in zip(words, groups[:-1].tolist(), groups[1:].tolist(), strict=True):
-            self[word] = Word(int(ends_a[j] - ends_a[i]), int(ends_b[j] - ends_b[i]), j - i,
-                              ";".join(texts[i:j]), links[ends_links[i]:ends_links[j]].tobytes())
+class _Places(dict):
+    """Numbers keys in the order in which they are first asked for."""
 
+    def __missing__(self, key: str) -> int:
+        self[key] = len(self)
+        return self[key]
 
-def _aligned_block(texts: list[str], aligner: WordAligner) -> tuple[list, np.ndarray, np.ndarray]:
+
+def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every run, in a row."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _aligned_block(texts: list[str], aligner: WordAligner
+                   ) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
     """Per text its counts, groups and links; the block's pairs, and how many texts hold each.
 
     A text's links are positions in the block's pairs, and how often each occurs.
     """
-    split = [_WORD_START.split(text) if text else [] for text in texts]
-    places: dict[str, int] = {}
-    at = [[places.setdefault(word, len(places)) for word in words] for words in split]
+    places = _Places()
+    at = [list(map(places.__getitem__, _WORD_START.split(text))) if text else [] for text in texts]
     if len(aligner) + len(places) > MOST_WORDS:
+        known = {word: aligner[word] for word in places if word in aligner}
         aligner.clear()
+        aligner.update(known)
     new = [word for word in places if word not in aligner]
     for i in range(0, len(new), 10_000):
         aligner.learn(new[i:i + 10_000])
     words = [aligner[word] for word in places]
     bad = {i for i, word in enumerate(words) if word is None}
-    at = [[] if bad and not bad.isdisjoint(own) else own for own in at]
-
-    links = np.frombuffer(b"".join([w.links for w in words if w]), np.int64)
-    pairs, links = np.unique(links, return_inverse=True)
-    size = np.array([len(w.links) // 8 if w else 0 for w in words], np.int64)
-    start = np.cumsum(size) - size
-    counts = np.array([(w.n_a, w.n_b, w.n_groups) if w else (0, 0, 0) for w in words], np.int64)
-    held, rows = np.zeros(len(pairs), np.int64), []
-    for own in at:
-        if not own:
-            rows.append((0, 0, 0, 0, "", np.empty(0, np.int32), np.empty(0, np.int32)))
-            continue
-        which = np.array(own)
-        times = size[which]
-        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        pair, often = np.unique(links[np.repeat(start[which], times) + within], return_counts=True)
-        held[pair] += 1
-        digest = hashlib.sha256(";".join([words[i].groups for i in own]).encode()).hexdigest()
-        rows.append((*counts[which].sum(axis=0).tolist(), int(times.sum()), digest,
-                     pair.astype(np.int32), often.astype(np.int32)))
-    return rows, pairs, held
+    if bad:
+        at = [[] if not bad.isdisjoint(own) else own for own in at]
+        words = [word or Word("", b"", 0, 0, 0) for word in words]
+
+    pairs, links = np.unique(np.frombuffer(b"".join([w.links for w in words]), np.int64),
+                             return_inverse=True)
+    sizes = np.array([len(w.links) // 8 for w in words], np.int64)
+    which = np.fromiter(itertools.chain.from_iterable(at), np.int64)
+    text = np.repeat(np.arange(len(texts)), [len(own) for own in at])
+
+    def total(values: Iterable[int]) -> pa.Array:
+        each = np.fromiter(values, np.int64, len(words))
+        return pa.array(np.bincount(text, each[which], len(texts)).astype(np.int64))
+
+    held = links[_expand((np.cumsum(sizes) - sizes)[which], sizes[which])]
+    keys, often = np.unique(np.repeat(text, sizes[which]) << 32 | held, return_counts=True)
+    bounds = pa.array(np.searchsorted(keys >> 32, np.arange(len(texts) + 1)), pa.int32())
+    pair = keys & 0xFFFFFFFF
+    groups = [w.groups for w in words]
+    digests = [hashlib.sha256("".join([groups[i] for i in own])[:-1].encode()).hexdigest()
+               if own else "" for own in at]
+    rows = [total(w.n_a for w in words), total(w.n_b for w in words), total(w.n_groups for w in words),
+            total(sizes), pa.array(digests, pa.string()),
+            pa.ListArray.from_arrays(bounds, pa.array(pair, pa.int32())),
+            pa.ListArray.from_arrays(bounds, pa.array(often, pa.int32()))]
+    return rows, pairs, np.bincount(pair, minlength=len(pairs))
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_json: str, model_file: str, id_col: str = "doc_id",
@@ -196,11 +233,10 @@ def align_tokenizers(docs: DataFrame, tokenizer_json: str, model_file: str, id_c
             ends = np.cumsum([len(text) for text in texts]) // BLOCK_CHARACTERS
             bounds = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
             for low, high in zip(bounds, bounds[1:], strict=False):
-                rows, pairs, held = _aligned_block(texts[low:high], aligner)
-                columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
                 n = high - low
+                rows, pairs, held = _aligned_block(texts[low:high], aligner)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, block)), batch.column(0).slice(low, n), *columns,
+                    [pa.array(np.full(n, block)), batch.column(0).slice(low, n), *rows,
                      pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64()))],
                     names=names)
                 yield pa.RecordBatch.from_arrays(
