@@ -130,7 +130,8 @@ def test_quality_model_learns_and_scores_empty_texts(spark):
     draw = random.Random(1)
     good = [" ".join(draw.choice(["the", "house", "is", "warm."]) for _ in range(30)) for _ in range(60)]
     rows = [(i, t if i % 2 else t.upper().replace(" ", "!! ")) for i, t in enumerate(good)]
-    docs = spark.createDataFrame([*rows, (60, None), (61, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([*rows, (60, None), (61, "")], "doc_id long, text string"
+                                 ).withColumn("Score", F.lit("clash"))
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     scored = quality.score_quality(docs, quality.fit_quality_model(docs, labels)).collect()
     assert all(r["predicted"] == r["doc_id"] % 2 for r in scored if 40 <= r["doc_id"] < 60)
@@ -169,7 +170,7 @@ def test_url_rules_and_scores(spark):
                 for h, e, p in (("good", "com", "de"), ("bad", "net", "fr"))],
             "http://good.example.org/de/5", "http://bad.example.org/fr/5"]
     found = {r["url"]: r for r in url_filter.judge_urls(
-        spark.createDataFrame([(u, "clash") for u in urls], "url string, host string")).collect()}
+        spark.createDataFrame([(u, "clash") for u in urls], "url string, Host string")).collect()}
     rules = [found[u]["rule"] for u in urls[:7]]
     assert rules == [None, None, "example.com/en/", "www.example.com/en/", "net/es/", None, None]
     assert found[urls[2]]["host"] == "a.example.com" and found[urls[2]]["path"] == "/en/1"

@@ -2,8 +2,9 @@
 
 Texts are compared without white space. Length and a hash of the first
 characters are cheap and split nearly all different texts; only texts that
-agree in both get a hash of their full content. Everything that is shuffled is
-one narrow row per text, never the text.
+agree in both get a hash of their full content. What is shuffled is one narrow row
+per text; the texts themselves move only where too many share a length and prefix to
+broadcast those.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgrid.llm.staging import staged
+
 #: Characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Leading characters that the second refinement hashes.
 PREFIX_CHARACTERS = 256
-#: Bound on the rows broadcast to tell which texts need their full hash.
-SURVIVOR_SLOTS = 1 << 16
+#: Most shared lengths and prefixes that are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def without_white_space(text: Column) -> Column:
@@ -30,12 +33,13 @@ def without_white_space(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     carry: Sequence[str] = ()) -> DataFrame:
+                     carry: Sequence[str] = (), hash_col: str | None = None) -> DataFrame:
     """Group texts that are equal but for white space.
 
     Returns one row per input row: the id column, the ``carry`` columns,
     ``keep_id`` (of each group the row with the most code points in its original
-    text stays, then the smallest id), ``group_size`` and ``kept``.
+    text stays, then the smallest id), ``group_size`` and ``kept``. If ``hash_col`` names one
+    of the carried columns, it holds a hash of each text's content that is not taken again.
 
     A null text equals an empty one. Of repeated rows with the id that stays,
     each is marked as kept. A null id stays only if no other row ties with it.
@@ -48,17 +52,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.coalesce(F.length(text_col), F.lit(0)).alias("_chars"), plain.alias("_plain"),
     ).withColumns({"_length": F.length("_plain"),
                    "_prefix": F.xxhash64(F.substring("_plain", 1, PREFIX_CHARACTERS))})
-    slot = F.pmod(F.xxhash64("_length", "_prefix"), F.lit(SURVIVOR_SLOTS))
-
-    # Lengths and prefixes that several texts share, as at most SURVIVOR_SLOTS numbers.
-    survivors = (keys.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
-                 .where("_n > 1").select(slot.alias("_slot")).distinct()
-                 .withColumn("_survives", F.lit(True)))
-    hashed = (keys.withColumn("_slot", slot)
-              .join(F.broadcast(survivors), "_slot", "left")
+    shared = staged(keys.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
+                    .where("_n > 1"), "shared-prefixes")
+    full = F.col("_carried")[hash_col] if hash_col else F.sha2("_plain", 256)
+    hashed = (keys.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared,
+                        ["_length", "_prefix"], "left")
               .select("_id", "_carried", "_chars", "_length", "_prefix",
-                      F.when(F.col("_survives"), F.sha2("_plain", 256))
-                      .otherwise("").alias("_content")))
+                      F.when(F.col("_n").isNotNull(), full).otherwise("").alias("_content")))
 
     content = ["_length", "_prefix", "_content"]
     groups = hashed.groupBy(*content).agg(
@@ -75,7 +75,8 @@ def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the copy that stays for it and its text's SHA-256."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     digest = F.sha2(without_white_space(F.col("text")), 256)
-    return (exact_duplicates(docs.withColumn("text_sha256", digest), carry=["text_sha256"])
+    return (exact_duplicates(docs.withColumn("text_sha256", digest), carry=["text_sha256"],
+                             hash_col="text_sha256")
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
 
 

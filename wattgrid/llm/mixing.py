@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from wattgrid.llm.staging import put_back, set_aside, staged
 
-#: Words in one block of the mix.
-BLOCK_WORDS = 16
+#: Words in one block of the mix. Blocks of one word give the smallest source its share too.
+BLOCK_WORDS = 1
 #: Words in one shard, unless that would make more than MAX_SHARDS.
 SHARD_WORDS = 100_000
 MAX_SHARDS = 10_000
@@ -188,7 +188,7 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and seed give equal results.
     """
     own = {"_order", *ADDED}
-    kept = docs.select(*[c for c in docs.columns if c not in own])
+    kept = docs.select(*[c for c in docs.columns if c.lower() not in own])
     sized = with_order(kept.withColumn("size", word_count(F.col(text_col))), id_col, seed)
     narrow = staged(sized.select(F.col(source_col).alias("source"), "size", "_order"), "mix-sizes")
     plan = staged(plan_mix(narrow, share, most, block_words), "mix-plan")

@@ -97,7 +97,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text")
     Null and empty texts are scored like any other; repeated rows score alike.
     An empty table gives no rows.
     """
-    kept = docs.select(*[c for c in docs.columns if c not in ADDED])
+    kept = docs.select(*[c for c in docs.columns if c.lower() not in ADDED])
     schema = T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())])
     place = kept.columns.index(text_col)
 

@@ -131,7 +131,7 @@ def judge_urls(pages: DataFrame, url_col: str = "url",
     from the rules every address is allowed. An empty table gives no rows.
     """
     own = {"host", "path", "rule", "url_score", "verdict"}
-    split = pages.select(*[c for c in pages.columns if c not in own],
+    split = pages.select(*[c for c in pages.columns if c.lower() not in own],
                          host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     ruled = split.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     addresses = staged(ruled.select("host", "path", F.col("_rule.allowed").alias("allowed"))
