@@ -6,6 +6,8 @@ from tests.frames import assert_same, duck
 from wattgrid.plans import analysis, consumption, decoding, ingest, overview, quality
 
 CASES = {
+    "maintain_hourly_totals": (ingest.maintain_hourly_totals, ingest.MAINTAIN_HOURLY_TOTALS_SQL),
+    "maintain_latest_rows": (ingest.maintain_latest_rows, ingest.MAINTAIN_LATEST_ROWS_SQL),
     "update_readings_store": (ingest.update_readings_store, ingest.UPDATE_READINGS_STORE_SQL),
     "hourly_phase_profile_total": (consumption.hourly_phase_profile_total,
                                    consumption.HOURLY_PHASE_PROFILE_TOTAL_SQL),

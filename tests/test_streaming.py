@@ -188,3 +188,15 @@ def test_current_values_ignore_late_rows(spark, sf001, tmp_path):
     got = jobs.live_current_values(spark, str(tmp_path / "tables"), work=str(tmp_path / "w"),
                                    max_files=1)
     assert spark_rows(got) == spark_rows(overview.current_values(spark, sf001))
+
+
+def test_ingest_polls_from_uneven_files(spark, sf001, landing, tmp_path):
+    from wattgrid.plans import ingest
+
+    for t in ("registers", "sensors", "readings"):
+        _split(sf001, landing, t, 1)
+    _split(sf001, landing, "register_frames", 6)
+    _split(sf001, landing, "probe_dumps", 2)
+    got = jobs.stream_ingest_polls(spark, landing, work=str(tmp_path / "w"), max_files=1)
+    want = ingest.ingest_polls(spark, sf001, target=str(tmp_path / "batch"))
+    assert spark_rows(got) == spark_rows(want)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE, to_local, wall_seconds
 from wattgrid.operators.sequence import CHUNK_SECONDS, with_previous
+from wattgrid.schema import ENERGY_COUNTERS
 
 
 def with_local_calendar(df: DataFrame, tz: str = LOCAL_ZONE, time_col: str = "time") -> DataFrame:
@@ -167,6 +168,23 @@ def consumption_definitions(df: DataFrame, counter: str = "total_energy_1",
     )
 
 
+def hourly_totals(df: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
+    """Per site and local (date, hour): ``rows``, the earliest wall-clock time ``first_at``,
+    and ``min_<c>`` and ``max_<c>`` of every energy counter. Totals of parts of a table
+    merge into those of the whole."""
+    local = with_local_calendar(df.select("site_id", "time", *ENERGY_COUNTERS), tz)
+    return local.groupBy("site_id", "date", "hour").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("local").alias("first_at"),
+        *[F.expr(f"{low}({c}) AS {low}_{c}") for c in ENERGY_COUNTERS for low in ("min", "max")])
+
+
+def merge_totals(parts: DataFrame) -> DataFrame:
+    """One row per site, date and hour from several :func:`hourly_totals`."""
+    return parts.groupBy("site_id", "date", "hour").agg(
+        F.sum("rows").alias("rows"), F.min("first_at").alias("first_at"),
+        *[F.expr(f"{low}({low}_{c}) AS {low}_{c}") for c in ENERGY_COUNTERS for low in ("min", "max")])
+
+
 def active_days(daily: DataFrame, use: str = "consumption", temp: str = "temperature",
                 min_use: float = 1.0) -> DataFrame:
     """Days with consumption strictly above ``min_use`` and a known temperature."""

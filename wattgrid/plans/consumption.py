@@ -1,7 +1,8 @@
 """Consumption per local hour and day, and hour-of-day profiles.
 
 All buckets are Europe/Berlin local time by default; in autumn both 02:00
-hours share one bucket, and in spring the skipped hour has none.
+hours share one bucket, and in spring the skipped hour has none. On a store that keeps
+hourly totals, reports that need no more read those instead of the readings.
 """
 
 from __future__ import annotations
@@ -25,17 +26,27 @@ from wattgrid.operators.counters import (
 from wattgrid.operators.decoding import to_long
 from wattgrid.schema import ENERGY_COUNTERS
 from wattgrid.session import ensure_utc
+from wattgrid.sources.maintained import stored_totals
 from wattgrid.sources.tables import read_table, scan_readings
 
 TOTALS = ["total_energy_1", "total_energy_2"]
 PHASES_2 = ["l1_energy_2", "l2_energy_2", "l3_energy_2"]
 
 
+def _kept_hours(spark: SparkSession, tables: str, tz: str) -> DataFrame | None:
+    """The store's hourly totals, if it keeps them in this zone."""
+    return stored_totals(spark, tables) if tz == LOCAL_ZONE else None
+
+
 def _close_to_close(spark, tables, grain, tz):
     ensure_utc(spark)
     order = ["date", "hour"] if grain == "hour" else ["date"]
-    buckets = bucket_close(scan_readings(spark, tables, ["site_id", "time", *TOTALS]), TOTALS,
-                           grain=grain, tz=tz)
+    hours = _kept_hours(spark, tables, tz)
+    if hours is None:
+        buckets = bucket_close(scan_readings(spark, tables, ["site_id", "time", *TOTALS]), TOTALS,
+                               grain=grain, tz=tz)
+    else:
+        buckets = hours.groupBy("site_id", *order).agg(*[F.max(f"max_{c}").alias(c) for c in TOTALS])
     rises = close_to_close(buckets, TOTALS, order)
     return rises.select("site_id", *order, F.col("total_energy_1").alias("heat_pump"),
                         F.col("total_energy_2").alias("household"))
@@ -139,8 +150,11 @@ def consumption_long_format(spark: SparkSession, tables: str, tz: str = LOCAL_ZO
     window per site and grain takes the rise over the previous bucket.
     """
     ensure_utc(spark)
-    readings = scan_readings(spark, tables, ["site_id", "time", *TOTALS])
-    local = with_local_calendar(readings, tz)
+    hours = _kept_hours(spark, tables, tz)
+    if hours is None:
+        local = with_local_calendar(scan_readings(spark, tables, ["site_id", "time", *TOTALS]), tz)
+    else:
+        local = hours.select("site_id", "date", "hour", *[F.col(f"max_{c}").alias(c) for c in TOTALS])
     closes = local.groupingSets([["site_id", "date", "hour"], ["site_id", "date"]],
                                 "site_id", "date", "hour").agg(
         *[F.max(c).alias(c) for c in TOTALS], F.grouping_id().alias("_gid"))
@@ -169,8 +183,13 @@ SELECT site_id, grain, date, hour, 'household' AS loc, household AS kwh FROM bot
 def daily_range_consumption(spark: SparkSession, tables: str, tz: str = LOCAL_ZONE) -> DataFrame:
     """Each energy counter's maximum minus minimum within every local day."""
     ensure_utc(spark)
-    readings = scan_readings(spark, tables, ["site_id", "time", *ENERGY_COUNTERS])
-    out = range_consumption(readings, ENERGY_COUNTERS, tz=tz)
+    hours = _kept_hours(spark, tables, tz)
+    if hours is None:
+        out = range_consumption(scan_readings(spark, tables, ["site_id", "time", *ENERGY_COUNTERS]),
+                                ENERGY_COUNTERS, tz=tz)
+    else:
+        out = hours.groupBy("site_id", "date").agg(*[
+            (F.max(f"max_{c}") - F.min(f"min_{c}")).alias(c) for c in ENERGY_COUNTERS])
     order = ["total_energy_1", "l1_energy_1", "l2_energy_1", "l3_energy_1",
              "total_energy_2", "l1_energy_2", "l2_energy_2", "l3_energy_2"]
     return out.select("site_id", "date", *order)
@@ -192,9 +211,14 @@ FROM readings GROUP BY 1, 2
 
 def _phase_profile(spark, tables, tz, day_key, counters=PHASES_2):
     ensure_utc(spark)
-    readings = scan_readings(spark, tables, ["site_id", "time", *counters])
-    pairs = regular_intervals(open_to_open(bucket_open(readings, counters, tz=tz,
-                                                       day_key=day_key), counters))
+    hours = _kept_hours(spark, tables, tz) if day_key == "date" else None
+    if hours is None:
+        buckets = bucket_open(scan_readings(spark, tables, ["site_id", "time", *counters]),
+                              counters, tz=tz, day_key=day_key)
+    else:
+        buckets = hours.select("site_id", "date", "hour", F.col("first_at").alias("t_min"),
+                               *[F.col(f"min_{c}").alias(c) for c in counters])
+    pairs = regular_intervals(open_to_open(buckets, counters))
     names = [c.split("_")[0] for c in counters]
     profile = pairs.groupBy("site_id", "hour").agg(
         *[F.avg(c).alias(n) for c, n in zip(counters, names)])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators.catalog import route
 from wattgrid.operators.decoding import decode_fields
 from wattgrid.operators.ingest import (
+    COUNTERS,
     assemble_measurements,
     complete_polls,
     conform,
@@ -18,10 +21,18 @@ from wattgrid.operators.ingest import (
     poll_check,
 )
 from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL, DECODED_FRAMES_SQL, LONG_TO_WIDE_SQL
-from wattgrid.schema import DELTAS, METER_COLUMNS, READINGS_COLUMNS, TEMPERATURES, WIDE_SIGNALS
-from wattgrid.session import ensure_utc, has_files, new_work_dir
+from wattgrid.schema import DELTAS, ENERGY_COUNTERS, METER_COLUMNS, READINGS_COLUMNS, TEMPERATURES, WIDE_SIGNALS
+from wattgrid.session import ensure_utc, has_files, new_work_dir, path_exists, rename
+from wattgrid.sources.maintained import (
+    TOPS,
+    follow,
+    last_landing,
+    stored_latest,
+    stored_totals,
+)
 from wattgrid.sources.sinks import (
     append_readings,
+    publish,
     read_appended_readings,
     read_measurements,
     snapshot,
@@ -124,24 +135,106 @@ def landed_polls(spark: SparkSession, tables: str, when: Column) -> DataFrame:
     return both.groupBy("site_id", "time").agg(first).select("_row.*")
 
 
+def begin_store(spark: SparkSession, readings: DataFrame, store: str) -> None:
+    """Start the tables folder ``store`` with a copy of ``readings``, unless it has some.
+
+    The copy is partitioned by day. Hourly totals and latest rows are kept beside it.
+    """
+    if not path_exists(table_path(store, "readings")):
+        attempt = f"{store}/_attempts/{uuid.uuid4().hex}"
+        append_readings(readings, attempt)
+        rename(attempt, table_path(store, "readings"))
+    if last_landing(store) is None:
+        follow(spark, stored_readings(spark, table_path(store, "readings")), store, 0)
+
+
+def _differenced(spark: SparkSession, polls: DataFrame, store: str, work: str) -> DataFrame:
+    """The polls that the store does not hold, with deltas.
+
+    Polls newer than their site's latest row are new, and that row is all they are
+    compared with. History is read only for late polls and the sites that have some.
+    """
+    stored = stored_readings(spark, table_path(store, "readings"))
+    latest = stored_latest(spark, store)
+    polls = polls.join(latest.select("site_id", F.col("time").alias("_latest")), "site_id", "left")
+    ahead = F.coalesce(F.col("time") > F.col("_latest"), F.lit(True))
+    new, late = polls.where(ahead).drop("_latest"), polls.where(~ahead).drop("_latest")
+    before = latest.select("site_id", "time", *[F.col(t).alias(c) for c, t in zip(COUNTERS, TOPS)])
+    if late.isEmpty():
+        return deltas_against(new, before)
+    late = written(not_stored(late, stored), f"{work}/late")
+    sites = late.select("site_id").distinct()
+    return deltas_against(new.join(sites, "site_id", "left_anti"), before).unionByName(
+        deltas_against(new.join(sites, "site_id", "left_semi").unionByName(late), stored))
+
+
+def extend_store(spark: SparkSession, polls: DataFrame, store: str) -> None:
+    """Land complete polls in a store of :func:`begin_store`, one row per new site and time.
+
+    The new rows are published as one numbered landing before anything else changes. A
+    landing that stopped halfway is finished by the next call, and repeating one adds
+    nothing. One landing runs at a time.
+    """
+    readings, last = table_path(store, "readings"), last_landing(store)
+    if path_exists(f"{store}/landings/{last + 1}"):
+        last += 1
+        rows = read_appended_readings(spark, f"{store}/landings/{last}")
+        append_readings(not_stored(rows, stored_readings(spark, readings)), readings)
+        follow(spark, rows, store, last)
+    work = new_work_dir(spark, "landing")
+    rows = written(conform(_differenced(spark, written(polls, f"{work}/polls"), store, work)),
+                   f"{work}/readings")
+    if rows.isEmpty():
+        return
+    publish(rows, f"{store}/landings", str(last + 1))
+    append_readings(rows, readings)
+    follow(spark, rows, store, last + 1)
+
+
+def _land_in_two(spark: SparkSession, tables: str, first: Column, work: str | None) -> str:
+    """Land the polls for which ``first`` holds, then the others; returns the store."""
+    ensure_utc(spark)
+    store = f"{work or new_work_dir(spark, 'readings-store')}/store"
+    begin_store(spark, scan_readings(spark, tables), store)
+    for when in (first, ~first):
+        extend_store(spark, landed_polls(spark, tables, when), store)
+    return store
+
+
 def update_readings_store(spark: SparkSession, tables: str, cut: str = "2024-11-24 18:00:00",
                           work: str | None = None) -> DataFrame:
     """One readings table that every landing extends and all analyses read.
 
-    The stored readings are copied to ``work/store/readings.parquet``, partitioned by day,
-    unless a store is there. Then the landed polls before ``cut`` (UTC) are added, and after
-    them the rest. Every analysis takes ``work/store`` as its tables folder. Returns the
-    whole store.
+    The stored readings are copied to ``work/store``, unless a store is there. Then the
+    landed polls before ``cut`` (UTC) are added, and after them the rest. Every analysis
+    takes ``work/store`` as its tables folder. Returns the whole store.
     """
-    ensure_utc(spark)
-    work = work or new_work_dir(spark, "readings-store")
-    store = table_path(f"{work}/store", "readings")
-    if not has_files(store):
-        append_readings(scan_readings(spark, tables), store)
-    before = F.col("time") < F.lit(cut).cast("timestamp")
-    for when in (before, ~before):
-        land_polls(spark, landed_polls(spark, tables, when), store)
-    return stored_readings(spark, store).select(*READINGS_COLUMNS)
+    store = _land_in_two(spark, tables, F.col("time") < F.lit(cut).cast("timestamp"), work)
+    return stored_readings(spark, table_path(store, "readings")).select(*READINGS_COLUMNS)
+
+
+def _even_minute() -> Column:
+    return F.minute("time") % 2 == 0
+
+
+def maintain_hourly_totals(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Counter totals per site and local hour that every landing extends.
+
+    Polls of even minutes land first, those of odd ones follow as a backlog. Consumption
+    reports on ``work/store`` read these totals and no readings.
+    """
+    totals = stored_totals(spark, _land_in_two(spark, tables, _even_minute(), work))
+    return totals.drop("first_at")
+
+
+def maintain_latest_rows(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Each site's latest row, kept up to date by every landing; late polls replace none.
+
+    Lands like :func:`maintain_hourly_totals`. New polls are differenced against these
+    rows, and current values of ``work/store`` are read from them.
+    """
+    store = _land_in_two(spark, tables, _even_minute(), work)
+    return stored_latest(spark, store).select(*READINGS_COLUMNS)
 
 
 def null_short_intervals(readings: DataFrame, min_seconds: float = 30) -> DataFrame:
@@ -282,11 +375,30 @@ _LONG_POLLS_SQL = (
 
 INGEST_POLLS_SQL = _deltas_sql(_RAW_POLLS_SQL)
 INGEST_MEASUREMENTS_SQL = _deltas_sql(_LONG_POLLS_SQL)
+_LANDED_POLLS_SQL = f"""
+  WITH f AS ({_RAW_POLLS_SQL}), l AS ({_LONG_POLLS_SQL})
+  SELECT * FROM (SELECT * FROM f UNION ALL SELECT * FROM l ANTI JOIN f USING (site_id, time))
+  ANTI JOIN readings USING (site_id, time)
+"""
 UPDATE_READINGS_STORE_SQL = f"""
 SELECT {", ".join(READINGS_COLUMNS)} FROM readings
 UNION ALL
-SELECT {", ".join(READINGS_COLUMNS)} FROM ({_deltas_sql(f"""
-  WITH f AS ({_RAW_POLLS_SQL}), l AS ({_LONG_POLLS_SQL})
-  SELECT * FROM (SELECT * FROM f UNION ALL SELECT * FROM l ANTI JOIN f USING (site_id, time))
-  ANTI JOIN readings USING (site_id, time)""")})
+SELECT {", ".join(READINGS_COLUMNS)} FROM ({_deltas_sql(_LANDED_POLLS_SQL)})
+"""
+MAINTAIN_HOURLY_TOTALS_SQL = f"""
+SELECT site_id, CAST(timezone('Europe/Berlin', time) AS DATE) AS date,
+       CAST(hour(timezone('Europe/Berlin', time)) AS INTEGER) AS hour, count(*) AS rows,
+       {", ".join(f"min({c}) AS min_{c}, max({c}) AS max_{c}" for c in ENERGY_COUNTERS)}
+FROM ({UPDATE_READINGS_STORE_SQL}) GROUP BY 1, 2, 3
+"""
+# Polls of even minutes are differenced without the later backlog of odd ones.
+_EVEN_POLLS_SQL = f"SELECT * FROM ({_LANDED_POLLS_SQL}) WHERE minute(time) % 2 = 0"
+MAINTAIN_LATEST_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT {", ".join(READINGS_COLUMNS)} FROM readings
+  UNION ALL SELECT {", ".join(READINGS_COLUMNS)} FROM ({_deltas_sql(_EVEN_POLLS_SQL)})
+  UNION ALL SELECT {", ".join(READINGS_COLUMNS)} FROM ({_deltas_sql(_LANDED_POLLS_SQL)})
+            WHERE minute(time) % 2 = 1)
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY time DESC,
+  total_energy_1 DESC NULLS LAST, total_energy_2 DESC NULLS LAST) = 1
 """

@@ -20,6 +20,7 @@ from wattgrid.operators.series import (
 )
 from wattgrid.schema import CURRENT_SIGNALS, READINGS_COLUMNS
 from wattgrid.session import ensure_utc
+from wattgrid.sources.maintained import latest_or_all
 from wattgrid.sources.tables import scan_readings
 
 TEMPS_5 = ["outdoor_temp", "flow_temp", "return_temp", "hot_water_temp", "circ_return_temp"]
@@ -95,10 +96,11 @@ def current_values(spark: SparkSession, tables: str) -> DataFrame:
     """Per site, the latest row's time and the stat panel's seven signals.
 
     Values come from that row even when NULL. Rows sharing the latest time
-    are ranked by the larger counters, NULL lowest.
+    are ranked by the larger counters, NULL lowest. A store that keeps its
+    latest rows is not searched.
     """
     ensure_utc(spark)
-    readings = scan_readings(spark, tables, ["site_id", "time", "total_energy_1",
+    readings = latest_or_all(spark, tables, ["site_id", "time", "total_energy_1",
                                              "total_energy_2", *CURRENT_SIGNALS])
     return latest_values(readings, ["time", *CURRENT_SIGNALS])
 
@@ -114,7 +116,7 @@ SELECT site_id, time, """ + ", ".join(CURRENT_SIGNALS) + """ FROM (
 def latest_row_per_site(spark: SparkSession, tables: str) -> DataFrame:
     """The most recent stored row of every site, all columns unchanged."""
     ensure_utc(spark)
-    readings = scan_readings(spark, tables)
+    readings = latest_or_all(spark, tables, READINGS_COLUMNS)
     return latest_values(readings, READINGS_COLUMNS[1:]).select(*READINGS_COLUMNS)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from wattgrid.session import has_files
+from wattgrid.session import has_files, path_exists, rename
 
 FILES_PER_DAY = 8
 
@@ -39,6 +41,19 @@ def stored_readings(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def publish(df: DataFrame, folder: str, name: str) -> None:
+    """Write ``df`` to ``folder/name`` once, whole or not at all.
+
+    The rows are written beside their place and moved there in one step, so a batch that
+    is replayed after a failure neither repeats nor loses rows. Like checkpoints, this
+    needs a file system that renames folders atomically.
+    """
+    if not path_exists(f"{folder}/{name}"):
+        attempt = f"{folder}/_attempts/{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        rename(attempt, f"{folder}/{name}")
+
+
 def write_daily_log(lines: DataFrame, root: str) -> None:
     """Append probe log lines as text, one log folder per site and local day.
 

@@ -23,13 +23,12 @@ from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL
 from wattgrid.plans.ingest import land_polls
 from wattgrid.schema import CURRENT_SIGNALS, READINGS_COLUMNS, READINGS_SCHEMA, WIDE_SIGNALS
 from wattgrid.session import ensure_utc
-from wattgrid.sources.sinks import read_daily_log, read_measurements
+from wattgrid.sources.sinks import publish, read_daily_log, read_measurements
 from wattgrid.sources.tables import read_table, stream_table
 from wattgrid.streaming.runner import (
     changelog_writer,
     finish,
     latest_versions,
-    publish,
     read_sink,
     start,
     work_paths,
@@ -268,12 +267,15 @@ def stream_assemble_polls(spark: SparkSession, tables: str, work: str | None = N
 
 def landed_stream(spark: SparkSession, tables: str, max_files: int | None = None,
                   lateness: str = "10 minutes") -> DataFrame:
-    """Folded landed polls (frames and dumps as file streams, catalogs static)."""
-    rows = landed_signal_rows(stream_table(spark, tables, "register_frames", max_files),
-                              stream_table(spark, tables, "probe_dumps", max_files),
-                              read_table(spark, tables, "registers"),
-                              read_table(spark, tables, "sensors"))
-    return fold_polls(rows.withWatermark("time", lateness))
+    """Folded landed polls (frames and dumps as file streams, catalogs static).
+
+    Each stream has its own watermark, and the slower one counts: a poll stays open until
+    both have passed it, however unevenly their files arrive.
+    """
+    frames, dumps = (stream_table(spark, tables, name, max_files).withWatermark("time", lateness)
+                     for name in ("register_frames", "probe_dumps"))
+    return fold_polls(landed_signal_rows(frames, dumps, read_table(spark, tables, "registers"),
+                                         read_table(spark, tables, "sensors")))
 
 
 def start_ingest_polls(spark: SparkSession, tables: str, target: str, checkpoint: str,

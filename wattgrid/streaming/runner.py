@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattgrid.session import child_names, new_work_dir, path_exists, rename
+from wattgrid.session import child_names, new_work_dir, path_exists
+from wattgrid.sources.sinks import publish
 
 BATCHES_PER_ERA = 100
 
@@ -32,19 +31,6 @@ def work_paths(spark: SparkSession, job: str, work: str | None) -> tuple[str, st
     return f"{work}/sink", f"{work}/checkpoint"
 
 
-def publish(df: DataFrame, folder: str, name: str) -> None:
-    """Write ``df`` to ``folder/name`` once, whole or not at all.
-
-    The rows are written beside their place and moved there in one step, so a batch that
-    is replayed after a failure neither repeats nor loses rows. Like checkpoints, this
-    needs a file system that renames folders atomically.
-    """
-    if not path_exists(f"{folder}/{name}"):
-        attempt = f"{folder}/_attempts/{uuid.uuid4().hex}"
-        df.write.parquet(attempt)
-        rename(attempt, f"{folder}/{name}")
-
-
 def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """What a stream has written so far, in the columns of ``schema``."""
     if not path_exists(sink):
