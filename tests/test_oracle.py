@@ -3,9 +3,12 @@
 import pytest
 
 from tests.frames import assert_same, duck
-from wattgrid.plans import analysis, consumption, decoding, ingest, overview, quality
+from wattgrid.plans import analysis, cleaning, consumption, decoding, ingest, overview, quality
 
 CASES = {
+    "clean_readings": (cleaning.clean_readings, cleaning.CLEAN_READINGS_SQL),
+    "heat_pump_runs": (analysis.heat_pump_runs, analysis.HEAT_PUMP_RUNS_SQL),
+    "setting_change_effect": (analysis.setting_change_effect, analysis.SETTING_CHANGE_EFFECT_SQL),
     "maintain_hourly_totals": (ingest.maintain_hourly_totals, ingest.MAINTAIN_HOURLY_TOTALS_SQL),
     "maintain_latest_rows": (ingest.maintain_latest_rows, ingest.MAINTAIN_LATEST_ROWS_SQL),
     "update_readings_store": (ingest.update_readings_store, ingest.UPDATE_READINGS_STORE_SQL),

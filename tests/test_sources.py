@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import spark_rows
-from wattgrid.sources.probe_files import scan_probe_dumps
+from wattgrid.sources.probe_files import scan_new_dumps, scan_probe_dumps
 from wattgrid.sources.sinks import (
     append_readings,
     read_appended_readings,
@@ -43,6 +43,31 @@ def test_dump_archive_scan(spark, tmp_path):
     ]
 
 
+def test_growing_archive_opens_only_new_files(spark, tmp_path):
+    root, table = tmp_path / "archive", str(tmp_path / "dumps")
+    root.mkdir()
+    assert scan_new_dumps(spark, str(root), table).count() == 0
+
+    def arrives(name, text):
+        path = root / name / "w1_slave"
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
+        return path
+
+    # Made-up dump files.
+    old = arrives("7/20241101000000/28-0a", "first")
+    arrives("7/20241101000000/28-0b", "")
+    assert scan_new_dumps(spark, str(root), table).count() == 2
+    old.write_text("changed after it was read")
+    arrives("7/20241027000000/28-0a", "late")
+    arrives("7/20241101000000/28-0c", "same poll")
+    for _ in range(2):
+        found = scan_new_dumps(spark, str(root), table).select("device_id", "raw", "scan").collect()
+        assert sorted(map(tuple, found)) == [("28-0a", "first", 1), ("28-0a", "late", 2), ("28-0b", "", 1),
+                                             ("28-0c", "same poll", 2)]
+    assert len([name for name in os.listdir(table) if name.startswith("scan=")]) == 2
+
+
 def test_readings_append_round_trip(spark, sf001, tmp_path):
     readings = spark.read.parquet(f"{sf001}/readings.parquet")
     target = str(tmp_path / "store")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattgrid.functions.time import LOCAL_ZONE, to_local
+from wattgrid.functions.time import LOCAL_ZONE, elapsed_seconds, to_local
 from wattgrid.operators.sequence import (
     BLOCK_ROWS,
     CHUNK_SECONDS,
@@ -163,6 +163,47 @@ def derivative(df: DataFrame, y: str, per_seconds: float = 60.0,
     return prev.withColumn(out, slope).drop("prev_" + time_col, "prev_" + y)
 
 
+def with_last_mark(rows: DataFrame, mark: str, out: str, chunk_seconds: int = CHUNK_SECONDS
+                   ) -> DataFrame:
+    """Add ``out``, the site's latest non-NULL ``mark`` (a time) up to and with each row.
+
+    Rows are compared within time chunks; earlier chunks hand on their last mark.
+    """
+    rows = rows.withColumn("_chunk", F.floor(F.unix_seconds("time") / chunk_seconds))
+    earlier = (Window.partitionBy("site_id").orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    handed = (rows.groupBy("site_id", "_chunk").agg(F.max(mark).alias("_last"))
+              .select("site_id", "_chunk", F.max("_last").over(earlier).alias("_handed")))
+    so_far = (Window.partitionBy("site_id", "_chunk").orderBy("time")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.join(handed, ["site_id", "_chunk"])
+            .withColumn(out, F.coalesce(F.max(mark).over(so_far), "_handed"))
+            .drop("_chunk", "_handed"))
+
+
+def running_periods(times: DataFrame, value: str, carried: str, least: float,
+                    most_seconds: int = 3600, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Longest runs of consecutive rows with ``value`` >= ``least``, each at most
+    ``most_seconds`` after the one before.
+
+    ``times`` has one row per site and time. Gives each run's first and last time, its
+    ``readings``, its highest value as ``peak``, and ``carried`` at both ends.
+    """
+    rows = with_previous(times, [value], chunk_seconds=chunk_seconds)
+    goes_on = ((F.col(f"prev_{value}") >= least)
+               & (elapsed_seconds(F.col("prev_time"), F.col("time")) <= most_seconds))
+    begins = F.when(~F.coalesce(goes_on, F.lit(False)), F.col("time"))
+    rows = rows.where(F.col(value) >= least).withColumn("_begins", begins)
+    return (with_last_mark(rows, "_begins", "started_at", chunk_seconds)
+            .groupBy("site_id", "started_at")
+            .agg(F.max("time").alias("ended_at"), F.count(F.lit(1)).alias("readings"),
+                 F.max(value).alias("peak"), F.min(F.struct("time", carried)).alias("_first"),
+                 F.max(F.struct("time", carried)).alias("_last"))
+            .select("site_id", "started_at", "ended_at", "readings", "peak",
+                    F.col(f"_first.{carried}").alias(f"start_{carried}"),
+                    F.col(f"_last.{carried}").alias(f"end_{carried}")))
+
+
 def rising_runs(df: DataFrame, value: str, carried: str, per_minute: float = 0.1,
                 min_rise: float = 2.0, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Longest unbroken runs of rises above ``per_minute`` that reach ``min_rise`` together.
@@ -177,17 +218,8 @@ def rising_runs(df: DataFrame, value: str, carried: str, per_minute: float = 0.1
     micros = F.unix_micros("time") - F.unix_micros("prev_time")
     rises = ((F.col("_milli") - F.col("prev__milli")) * 60_000_000
              > F.lit(round(per_minute * 1000)) * micros)
-    rows = rows.select(
-        "*", F.floor(F.unix_seconds("time") / chunk_seconds).alias("_chunk"),
-        F.when(~F.coalesce(rises, F.lit(False)), F.col("time")).alias("_still"))
-    earlier = (Window.partitionBy("site_id").orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    handed = (rows.groupBy("site_id", "_chunk").agg(F.max("_still").alias("_last"))
-              .select("site_id", "_chunk", F.max("_last").over(earlier).alias("_handed")))
-    so_far = (Window.partitionBy("site_id", "_chunk").orderBy("time")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = (rows.join(handed, ["site_id", "_chunk"])
-            .withColumn("started_at", F.coalesce(F.max("_still").over(so_far), "_handed"))
+    rows = rows.withColumn("_still", F.when(~F.coalesce(rises, F.lit(False)), F.col("time")))
+    runs = (with_last_mark(rows, "_still", "started_at", chunk_seconds)
             .filter(F.col("_still").isNull())
             .groupBy("site_id", "started_at")
             .agg(F.min(F.struct("time", f"prev_{value}", f"prev_{carried}", "prev__milli"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.time import LOCAL_ZONE
 from wattgrid.operators.counters import active_days, daily_summary, with_local_calendar
-from wattgrid.operators.series import rising_runs
+from wattgrid.operators.series import running_periods, rising_runs
 from wattgrid.operators.series import temperature_drift as drift
 from wattgrid.operators.stats import linear_fit, with_fitted
 from wattgrid.session import ensure_utc
@@ -198,3 +198,79 @@ SELECT site_id, min(time) AS started_at, max(time) AS ended_at, arg_min(v, time)
        arg_max_null(e, time) - arg_min_null(e, time) AS heat_pump_kwh
 FROM r GROUP BY site_id, run HAVING arg_max(m, time) - arg_min(m, time) >= 2000
 """
+
+
+def heat_pump_runs(spark: SparkSession, tables: str, min_power: float = 2.0) -> DataFrame:
+    """Every run of each site's heat pump, to find pumps that switch on and off too often.
+
+    A run is a row of power readings of at least ``min_power`` kW, at most an hour apart.
+    Missing readings are passed over; of several at one time the largest counts.
+    """
+    ensure_utc(spark)
+    times = (scan_readings(spark, tables, ["site_id", "time", "total_power_1", "total_energy_1"])
+             .groupBy("site_id", "time")
+             .agg(F.max("total_power_1").alias("power"), F.max("total_energy_1").alias("energy"))
+             .where("power IS NOT NULL"))
+    return running_periods(times, "power", "energy", min_power).select(
+        "site_id", "started_at", "ended_at", "readings", F.col("peak").alias("peak_power"),
+        (F.col("end_energy") - F.col("start_energy")).alias("heat_pump_kwh"))
+
+
+HEAT_PUMP_RUNS_SQL = """
+WITH t AS (
+  SELECT site_id, time, max(total_power_1) AS p, max(total_energy_1) AS e FROM readings
+  GROUP BY 1, 2 HAVING max(total_power_1) IS NOT NULL),
+b AS (
+  SELECT *, p >= 2 AND coalesce(lag(p) OVER w >= 2
+              AND epoch(time) - epoch(lag(time) OVER w) <= 3600, false) AS goes_on
+  FROM t WINDOW w AS (PARTITION BY site_id ORDER BY time)),
+r AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (
+        PARTITION BY site_id ORDER BY time) AS run FROM b)
+SELECT site_id, min(time) AS started_at, max(time) AS ended_at, count(*) AS readings,
+       max(p) AS peak_power, arg_max_null(e, time) - arg_min_null(e, time) AS heat_pump_kwh
+FROM r WHERE p >= 2 GROUP BY site_id, run
+"""
+
+
+def setting_change_effect(spark: SparkSession, tables: str, changed_on: str = "2024-10-24",
+                          tz: str = LOCAL_ZONE) -> DataFrame:
+    """Whether a change of the heating settings on the local day ``changed_on`` saved energy.
+
+    The days before give each site's line of heat-pump consumption by outdoor temperature.
+    What it predicts for the temperatures since is compared with what was used. Without
+    two different temperatures before, or without a day since, there is no comparison.
+    """
+    days = daily_temperature_consumption(spark, tables, tz).where("location = 'outdoor'")
+    before = F.col("date") < F.lit(changed_on).cast("date")
+    old, new = ({c: F.when(when, F.col(c)) for c in ("temperature", "consumption")}
+                for when in (before, ~before))
+    sites = days.groupBy("site_id").agg(
+        F.count_if(before).alias("days_before"), F.count_if(~before).alias("days_since"),
+        F.when(F.min(old["temperature"]) < F.max(old["temperature"]),
+               F.regr_slope(old["consumption"], old["temperature"])).alias("slope"),
+        F.avg(old["temperature"]).alias("mean_temperature"),
+        F.avg(old["consumption"]).alias("mean_consumption"),
+        F.avg(new["temperature"]).alias("temperature_since"),
+        F.sum(new["consumption"]).alias("actual_kwh"))
+    expected = F.col("days_since") * (F.col("mean_consumption") + F.col("slope") * (
+        F.col("temperature_since") - F.col("mean_temperature")))
+    return sites.withColumn("expected_kwh", expected).select(
+        "site_id", "days_before", "days_since", "expected_kwh", "actual_kwh",
+        (F.col("actual_kwh") - F.col("expected_kwh")).alias("difference_kwh"))
+
+
+SETTING_CHANGE_EFFECT_SQL = f"""
+WITH d AS (SELECT *, date < DATE '2024-10-24' AS old FROM ({DAILY_TEMPERATURE_CONSUMPTION_SQL})
+           WHERE location = 'outdoor'),
+l AS (
+  SELECT site_id, regr_slope(consumption, temperature) AS slope,
+         regr_intercept(consumption, temperature) AS intercept
+  FROM d WHERE old GROUP BY 1 HAVING count(DISTINCT temperature) > 1),
+s AS (
+  SELECT site_id, count(*) FILTER (WHERE old) AS days_before,
+         count(*) FILTER (WHERE NOT old) AS days_since,
+         sum(intercept + slope * temperature) FILTER (WHERE NOT old) AS expected_kwh,
+         sum(consumption) FILTER (WHERE NOT old) AS actual_kwh
+  FROM d LEFT JOIN l USING (site_id) GROUP BY 1)
+SELECT *, actual_kwh - expected_kwh AS difference_kwh FROM s
+"""
