@@ -30,7 +30,7 @@ from wattgrid.llm.words import Powers, hash_words, mix
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Bytes of one shard; a longer partition makes several, a longer text one of its own.
 #: Keep a corpus under ``support`` shards: beyond that, a shard's own support falls to one,
-#: and every phrase that occurs is counted. Tasks need some 15 times this memory.
+#: and every phrase that occurs is counted. Tasks need some 10 times this memory.
 SHARD_BYTES = 1 << 25
 #: Words whose phrases are hashed in one step, which keeps the arrays small.
 STEP_WORDS = 1 << 18
@@ -65,12 +65,17 @@ def _room(words, text_of: np.ndarray) -> np.ndarray:
     return (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)).astype(np.int32)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], powers: Powers) -> Iterator[_Shard]:
-    """Cut a partition's (language, text) rows into shards."""
+def _shards(batches: Iterator[pa.RecordBatch], powers: Powers, size: int,
+            with_texts: bool = False) -> Iterator[_Shard]:
+    """Cut a partition's (language, text) rows into shards of some ``size`` bytes.
+
+    Without texts, ``starts``, ``ends`` and ``data`` are empty.
+    """
     fold = np.arange(256, dtype=np.uint8)
     fold[65:91] += 32
     codes: dict[str, int] = {}
     parts, texts, offset = [[] for _ in range(6)], 0, 0
+    shown = None if with_texts else 0
 
     def shard() -> _Shard:
         data = b"".join(parts.pop())
@@ -86,11 +91,12 @@ def _shards(batches: Iterator[pa.RecordBatch], powers: Powers) -> Iterator[_Shar
             text_of = np.repeat(np.arange(n), np.diff(words.first))
             for part, values in zip(parts, (
                     language[done:][text_of], _room(words, text_of), words.hashes,
-                    (words.ends + offset).astype(np.int32), (words.starts + offset).astype(np.int32),
-                    fold[words.data].tobytes()), strict=True):
+                    (words.ends[:shown] + offset).astype(np.int32),
+                    (words.starts[:shown] + offset).astype(np.int32),
+                    fold[words.data[:shown]].tobytes()), strict=True):
                 part.append(values)
             done, texts, offset = done + n, texts + n, offset + len(words.data)
-            if offset >= SHARD_BYTES:
+            if offset >= size:
                 yield shard()
                 parts, texts, offset = [[] for _ in range(6)], 0, 0
     if texts:
@@ -135,7 +141,7 @@ def _candidates(texts: DataFrame, support: int, longest: int) -> np.ndarray:
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for shard in _shards(batches, powers):
+        for shard in _shards(batches, powers, SHARD_BYTES):
             least = math.ceil(support * shard.texts / rows)
 
             def frequent(keys: np.ndarray, least: int = least) -> np.ndarray:
@@ -144,6 +150,7 @@ def _candidates(texts: DataFrame, support: int, longest: int) -> np.ndarray:
                 line = np.sort(keys)
                 early, late = line[:max(0, len(line) - least + 1)], line[least - 1:]
                 often = np.unique(early[early == late])
+                del line, early, late
                 if not len(often):
                     return np.zeros(len(keys), bool)
                 return _in_steps(lambda x: often[np.minimum(
@@ -181,7 +188,8 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for shard in _shards(batches, powers):
+        # Any cut gives the same sums, so smaller shards save memory here.
+        for shard in _shards(batches, powers, SHARD_BYTES // 4, with_texts=True):
             languages = np.array(shard.languages, object)
             totals = np.bincount(shard.language, minlength=len(languages))
             yield _counted(languages, [""] * len(languages), 0, totals)
