@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wattgrid.llm import exact_duplicates, mixing
+from wattgrid.llm import counted_join, exact_duplicates, mixing
 
 
 def test_sources_of_a_few_words_get_their_share(spark):
@@ -47,3 +47,12 @@ def test_only_shared_lengths_and_prefixes_need_a_full_hash(spark, monkeypatch, m
     exact = exact_duplicates.exact_duplicates(docs)
     assert {r["doc_id"]: r["keep_id"] for r in exact.collect()} == {
         0: 1, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
+
+
+def test_frequent_keys_join_like_others(spark, monkeypatch):
+    rows = spark.createDataFrame([(k, i) for k in range(6) for i in range(4 ** k)], "k int, i int")
+    groups = rows.groupBy("k").agg(F.count("*").alias("n"), F.max("i").alias("last"))
+    expected = sorted(map(tuple, rows.join(groups, "k").collect()))
+    for most in (1, 5, 10_000):
+        monkeypatch.setattr(counted_join, "MOST_FREQUENT", most)
+        assert sorted(map(tuple, counted_join.join_counted(rows, groups, ["k"]).collect())) == expected

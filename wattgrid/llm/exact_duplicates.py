@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgrid.llm.counted_join import join_counted
 from wattgrid.llm.staging import staged
 
 #: Characters that do not count when texts are compared.
@@ -59,13 +60,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                         ["_length", "_prefix"], "left")
               .select("_id", "_carried", "_chars", "_length", "_prefix",
                       F.when(F.col("_n").isNotNull(), full).otherwise("").alias("_content")))
+    hashed = staged(hashed, "text-hashes")
 
     content = ["_length", "_prefix", "_content"]
-    groups = hashed.groupBy(*content).agg(
+    groups = staged(hashed.groupBy(*content).agg(
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("_chars")).alias("c"), F.col("_id").isNull().alias("n"),
-                       F.col("_id").alias("id"))).alias("_first"))
-    return (hashed.join(groups, content)
+                       F.col("_id").alias("id"))).alias("_first")), "text-groups")
+    return (join_counted(hashed, groups, content, "group_size")
             .select(F.col("_id").alias(id_col), *[F.col("_carried")[c].alias(c) for c in carry],
                     F.col("_first.id").alias("keep_id"), "group_size",
                     F.col("_id").eqNullSafe(F.col("_first.id")).alias("kept")))

@@ -1,11 +1,10 @@
-"""Remove passages that occur elsewhere, by relative Lempel-Ziv parsing.
+"""Remove passages that occur elsewhere, found block by block.
 
-The reference that documents are parsed against is the whole corpus, cut into
-overlapping blocks at places that depend on the words alone: every window of
-consecutive words belongs to the block of its smallest group of words. Equal
-passages are therefore cut alike wherever they stand. A document's longest
-factors are its runs of blocks that also occur elsewhere. Where a factor ends
-inside a block, only that block's windows are compared one by one.
+The whole corpus is cut into overlapping blocks at places that depend on the words
+alone: every window of consecutive words belongs to the block of its smallest group
+of words. Equal passages are therefore cut alike wherever they stand, and whole
+blocks tell most repeats. Where a repeat ends inside a block, only that block's
+windows are compared one by one.
 
 Blocks and windows are compared by hashes of 128 bits in all.
 """
@@ -20,6 +19,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgrid.llm.counted_join import join_counted
 from wattgrid.llm.staging import staged
 from wattgrid.llm.words import Powers, hash_words, span_hashes, window_hashes
 
@@ -95,12 +95,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     blocks = staged(texts.mapInArrow(
         cut, f"key {key_type}, start int, end int, block long, anchor long"), "passage-blocks")
-    shared = blocks.groupBy("anchor").agg(
+    shared = staged(blocks.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("block") != F.max("block")).alias("differs"))
-    candidates = staged(blocks.join(shared.where("n > 1").drop("n"), "anchor"), "passage-candidates")
-    contents = candidates.groupBy("anchor", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start")).alias("shown"))
-    factors = candidates.join(contents, ["anchor", "block"])
+        .where("n > 1"), "passage-anchors")
+    candidates = staged(join_counted(blocks, shared, ["anchor"]).drop("n"), "passage-candidates")
+    contents = staged(candidates.groupBy("anchor", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start")).alias("shown")),
+        "passage-contents")
+    factors = join_counted(candidates, contents, ["anchor", "block"])
     whole = factors.where("n > 1").select("key", "start", "end")
     # Of equal blocks one stands for all when its windows are compared with other blocks.
     partly = (factors.where("differs").where((F.col("n") == 1) | (
