@@ -1,10 +1,15 @@
-"""Phrase collocations by SON partitioning.
+"""Phrase collocations by SON partitioning, one phrase length after the other.
 
 A phrase that is frequent in the whole corpus is, in at least one shard, as frequent
 as the shard's share of the corpus demands. So every shard is mined completely at
-its own lowered support, the phrases that pass anywhere are the candidates, and a
-second pass counts those in all shards. What it counts is exact; the candidates
-only tell it what it may skip.
+its own lowered support and reports the phrases that pass, with their counts. What a
+shard keeps back is known too: less than its support. Phrases whose reported counts
+and whatever else may be hidden stay below the support are no candidates. With many
+shards nothing is hidden, so candidates do not grow as a shard's support falls to one.
+
+Longer phrases are mined only where both phrases of one word less are candidates. A last
+pass counts all candidates in all shards. What it counts is exact; the candidates only
+tell it what it may skip.
 
 The candidates travel to the tasks as a bitmap of fixed size. Phrases that share a
 bit with a candidate are counted needlessly and fall to the final threshold.
@@ -15,11 +20,12 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +35,7 @@ from wattgrid.llm.words import Powers, hash_words, mix
 #: Characters that no phrase crosses, and those between the words of a phrase.
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Bytes of one shard; a longer partition makes several, a longer text one of its own.
-#: Keep a corpus under ``support`` shards: beyond that, a shard's own support falls to one,
-#: and every phrase that occurs is counted. Tasks need some 10 times this memory.
+#: Tasks need some 10 times this memory.
 SHARD_BYTES = 1 << 25
 #: Words whose phrases are hashed in one step, which keeps the arrays small.
 STEP_WORDS = 1 << 18
@@ -38,6 +43,8 @@ STEP_WORDS = 1 << 18
 _ORDER = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(64)]
 #: Bits of the candidate bitmap.
 BITMAP_BITS = 1 << 27
+#: Bits of a phrase's hash that shards report; the bitmap's are the lowest of them.
+_REPORTED = np.uint64((1 << 40) - 1)
 
 
 class _Shard(NamedTuple):
@@ -111,16 +118,17 @@ def _in_steps(step: Callable[[np.ndarray], np.ndarray], values: np.ndarray, dtyp
     return result
 
 
-def _phrases(shard: _Shard, longest: int, passes: Callable[[np.ndarray], np.ndarray]
+def _phrases(shard: _Shard, lengths: Iterable[int], passes: Callable[[np.ndarray, int], np.ndarray]
              ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per length, where phrases that pass stand, and their keys.
 
-    A phrase is looked at only if both phrases of one word less inside it have passed.
+    After the first length, a phrase is looked at only if both phrases of one word less
+    inside it have passed.
     """
     salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little")
                       for x in shard.languages], np.uint64)
     alive = np.ones(len(shard.hashes) + 1, bool)
-    for n in range(1, longest + 1):
+    for n in lengths:
         def hashed(at: np.ndarray, n: int = n) -> np.ndarray:
             words = [shard.hashes[at + i] * _ORDER[i] for i in range(n)]
             return mix(functools.reduce(np.add, words)) ^ salts[shard.language[at]]
@@ -128,43 +136,62 @@ def _phrases(shard: _Shard, longest: int, passes: Callable[[np.ndarray], np.ndar
         at = np.flatnonzero((shard.room >= n) & alive[:-1] & (alive[1:] if n > 1 else True)
                             ).astype(np.int32)
         keys = _in_steps(hashed, at, np.uint64)
-        good = passes(keys)
+        good = passes(keys, n)
         at, keys = at[good], keys[good]
         alive = np.zeros(len(shard.hashes) + 1, bool)
         alive[at] = True
         yield n, at, keys
 
 
-def _candidates(texts: DataFrame, support: int, longest: int) -> np.ndarray:
-    """Bitmap of the phrases that are frequent in a shard for its share of all texts."""
-    rows = max(1, texts.count())
+def _in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def look(keys: np.ndarray) -> np.ndarray:
+        bits = keys % np.uint64(BITMAP_BITS)
+        return (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+    return _in_steps(look, keys, bool)
+
+
+def _reported(texts: DataFrame, rows: int, support: int, length: int, shorter: Broadcast) -> DataFrame:
+    """Phrases of one length that are frequent in a shard for its share of all ``rows`` texts.
+
+    ``above`` is a phrase's count less what the shard would have kept back. Each shard also has
+    a row without ``phrase``, where ``above`` is what it keeps back of any other phrase.
+    """
+    def passes(keys: np.ndarray, n: int) -> np.ndarray:
+        return _in_bitmap(shorter.value, keys) if n < length else np.ones(len(keys), bool)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for shard in _shards(batches, powers, SHARD_BYTES):
-            least = math.ceil(support * shard.texts / rows)
-
-            def frequent(keys: np.ndarray, least: int = least) -> np.ndarray:
-                if least <= 1:
-                    return np.ones(len(keys), bool)
-                line = np.sort(keys)
-                early, late = line[:max(0, len(line) - least + 1)], line[least - 1:]
-                often = np.unique(early[early == late])
-                del line, early, late
-                if not len(often):
-                    return np.zeros(len(keys), bool)
-                return _in_steps(lambda x: often[np.minimum(
-                    np.searchsorted(often, x), len(often) - 1)] == x, keys, bool)
-
-            for _, _, keys in _phrases(shard, longest, frequent):
-                bits = np.unique(keys % np.uint64(BITMAP_BITS)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], names=["at", "bits"])
-
-    found = (texts.mapInArrow(mine, "at long, bits long")
-             .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
+            hidden = math.ceil(support * shard.texts / rows) - 1
+            *_, (_, _, keys) = _phrases(shard, range(max(1, length - 1), length + 1), passes)
+            found, counts = np.unique(keys & _REPORTED, return_counts=True)
+            often = counts > hidden
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None], pa.int64()), pa.array([hidden], pa.int64())], ["phrase", "above"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[often].astype(np.int64)), pa.array(counts[often] - hidden, pa.int64())],
+                ["phrase", "above"])
+
+    return texts.mapInArrow(mine, "phrase long, above long")
+
+
+def _candidates(texts: DataFrame, support: int, longest: int) -> np.ndarray:
+    """Bitmap of the phrases that may occur ``support`` times in all texts together."""
+    rows = max(1, texts.count())
     bitmap = np.zeros(BITMAP_BITS >> 6, np.uint64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    for length in range(1, longest + 1):
+        shorter = texts.sparkSession.sparkContext.broadcast(bitmap)
+        reported = staged(_reported(texts, rows, support, length, shorter), "shard-phrases")
+        hidden = reported.where("phrase IS NULL").agg(F.sum("above")).first()[0] or 0
+        found = (reported.where("phrase IS NOT NULL").groupBy("phrase").agg(F.sum("above").alias("above"))
+                 .where(F.col("above") + hidden >= support)
+                 .groupBy(F.expr(f"phrase % {BITMAP_BITS} div 64").alias("at"))
+                 .agg(F.expr("bit_or(shiftleft(1L, int(phrase % 64)))").alias("bits")).toArrow())
+        bitmap = bitmap.copy()
+        bitmap[found["at"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+        shorter.unpersist()
+        if not found.num_rows:
+            break
     return bitmap
 
 
@@ -180,11 +207,8 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         F.col(text_col).alias("text"))
     bitmap = docs.sparkSession.sparkContext.broadcast(_candidates(texts, support, longest))
 
-    def is_candidate(keys: np.ndarray) -> np.ndarray:
-        def look(keys: np.ndarray) -> np.ndarray:
-            bits = keys % np.uint64(BITMAP_BITS)
-            return (bitmap.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
-        return _in_steps(look, keys, bool)
+    def is_candidate(keys: np.ndarray, _: int) -> np.ndarray:
+        return _in_bitmap(bitmap.value, keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -193,7 +217,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             languages = np.array(shard.languages, object)
             totals = np.bincount(shard.language, minlength=len(languages))
             yield _counted(languages, [""] * len(languages), 0, totals)
-            for n, at, keys in _phrases(shard, longest, is_candidate):
+            for n, at, keys in _phrases(shard, range(1, longest + 1), is_candidate):
                 _, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 first = at[first]
                 spans = zip(shard.starts[first].tolist(), shard.ends[first + n - 1].tolist(),
