@@ -3,9 +3,12 @@
 import pytest
 
 from tests.frames import assert_same, duck
-from wattgrid.plans import analysis, cleaning, consumption, decoding, ingest, overview, quality
+from wattgrid.plans import analysis, cleaning, consumption, decoding, ingest, overview, quality, reports
 
 CASES = {
+    "readings_on_quarter_hours": (reports.readings_on_quarter_hours,
+                                  reports.READINGS_ON_QUARTER_HOURS_SQL),
+    "recover_dropped_polls": (ingest.recover_dropped_polls, ingest.RECOVER_DROPPED_POLLS_SQL),
     "clean_readings": (cleaning.clean_readings, cleaning.CLEAN_READINGS_SQL),
     "heat_pump_runs": (analysis.heat_pump_runs, analysis.HEAT_PUMP_RUNS_SQL),
     "setting_change_effect": (analysis.setting_change_effect, analysis.SETTING_CHANGE_EFFECT_SQL),

@@ -91,6 +91,15 @@ def complete_polls(folded: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) ->
         "site_id", "time", *[f"bround(_lo_{s}, 12) AS {s}" for s in signals])
 
 
+def polls_without_temperatures(folded: DataFrame) -> DataFrame:
+    """Wide rows of polls that are incomplete only because temperatures are missing."""
+    meters = " AND ".join(f"_lo_{s} = _hi_{s}" for s in METER_COLUMNS)
+    agree = " AND ".join(f"coalesce(_lo_{s} = _hi_{s}, true)" for s in TEMPERATURES)
+    lacking = " OR ".join(f"_lo_{s} IS NULL" for s in TEMPERATURES)
+    return folded.filter(f"_polled AND {meters} AND {agree} AND ({lacking})").selectExpr(
+        "site_id", "time", *[f"_lo_{s} AS {s}" for s in WIDE_SIGNALS])
+
+
 def complete_wide(wide: DataFrame, signals: Sequence[str] = WIDE_SIGNALS) -> DataFrame:
     """Keep polls with every signal non-NULL, rounded to 12 decimals."""
     known = " AND ".join(f"{s} IS NOT NULL" for s in signals)

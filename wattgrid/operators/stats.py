@@ -47,3 +47,29 @@ def with_fitted(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     fitted = cols["intercept"] + cols["slope"] * F.col(x)
     return (df.withColumn("fitted", fitted)
             .withColumn("residual", F.col(y) - F.col("fitted")))
+
+
+#: Size of a quantile summary; ranks read from it are off by about 0.0035 at most.
+SUMMARY_SIZE = 800
+
+
+def value_summaries(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Count, range and a mergeable quantile summary of each column's values per ``keys``.
+
+    One row per ``keys`` and ``signal`` (the column's name) that has a value.
+    """
+    aggs = [F.struct(F.lit(c).alias("signal"), F.count(c).alias("readings"), F.min(c).alias("lowest"),
+                     F.max(c).alias("highest"),
+                     F.kll_sketch_agg_double(c, SUMMARY_SIZE).alias("summary")).alias(c) for c in columns]
+    return (rows.groupBy(*keys).agg(*aggs).select(*keys, F.inline(F.array(*columns)))
+            .where("readings > 0"))
+
+
+def merged_summaries(summaries: DataFrame, keys: Sequence[str], shares: dict[str, float]) -> DataFrame:
+    """Merge rows of :func:`value_summaries` per ``keys`` and read off a quantile per share."""
+    merged = summaries.groupBy(*keys).agg(
+        F.sum("readings").alias("readings"), F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"), F.kll_merge_agg_double("summary").alias("summary"))
+    return merged.select(*keys, "readings", "lowest", *[
+        F.kll_sketch_get_quantile_double("summary", F.lit(share)).alias(name)
+        for name, share in shares.items()], "highest")

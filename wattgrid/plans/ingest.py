@@ -7,20 +7,28 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators.catalog import route
+from wattgrid.operators.catalog import match_topics, route
 from wattgrid.operators.decoding import decode_fields
 from wattgrid.operators.ingest import (
     COUNTERS,
     assemble_measurements,
     complete_polls,
+    complete_wide,
     conform,
     deltas_against,
     fold_polls,
     landed_signal_rows,
     not_stored,
     poll_check,
+    polls_without_temperatures,
+)
+from wattgrid.operators.series import nearest_values
+from wattgrid.plans.decoding import (
+    DECODE_BUFFER_FIELDS_SQL,
+    DECODED_FRAMES_SQL,
+    LONG_TO_WIDE_SQL,
+    MATCH_TOPICS_TO_PROBES_SQL,
 )
-from wattgrid.plans.decoding import DECODE_BUFFER_FIELDS_SQL, DECODED_FRAMES_SQL, LONG_TO_WIDE_SQL
 from wattgrid.schema import DELTAS, ENERGY_COUNTERS, METER_COLUMNS, READINGS_COLUMNS, TEMPERATURES, WIDE_SIGNALS
 from wattgrid.session import ensure_utc, has_files, new_work_dir, path_exists, rename
 from wattgrid.sources.maintained import (
@@ -57,9 +65,11 @@ def landed_poll_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _append_with_deltas(spark: SparkSession, tables: str, polls: DataFrame, job: str,
-                        target: str | None) -> DataFrame:
+                        target: str | None, others: DataFrame | None = None) -> DataFrame:
     """Stage new polls, difference them against the store and append them.
 
+    ``others`` are polls that count as stored, whether or not they are yet.
+
     The new polls are written once to a staging table in the job's work
     folder: the differencing reads them three times, and a written table
     also survives the loss of executors.
@@ -72,6 +82,8 @@ def _append_with_deltas(spark: SparkSession, tables: str, polls: DataFrame, job:
     if has_files(target) and target.rstrip("/") != table_path(tables, "readings"):
         history = history.unionByName(read_appended_readings(spark, target),
                                       allowMissingColumns=True)
+    if others is not None:
+        history = history.unionByName(others, allowMissingColumns=True)
     new = f"{work}/new-readings"
     conform(deltas_against(spark.read.schema(polls.schema).parquet(staged), history)
             ).write.parquet(new)
@@ -101,6 +113,36 @@ def ingest_measurements(spark: SparkSession, tables: str, target: str | None = N
     return _append_with_deltas(spark, tables, polls, "ingest-measurements", target)
 
 
+def recover_dropped_polls(spark: SparkSession, tables: str, target: str | None = None,
+                          within: int = 60) -> DataFrame:
+    """Save polls that :func:`ingest_polls` drops only because a probe read failed.
+
+    Probes also send messages. A missing temperature is taken from the probe's message
+    nearest to the poll, at most ``within`` seconds away. Polls that still lack one stay
+    dropped. The others are differenced against the stored readings, the complete polls and
+    each other, appended to ``target`` (by default a new folder) and returned.
+    """
+    ensure_utc(spark)
+    work = new_work_dir(spark, "landed-polls")
+    folded = written(fold_polls(_landed(spark, tables)), f"{work}/folded")
+    dropped = polls_without_temperatures(folded)
+    missing = dropped.select("site_id", "time", F.explode(F.array_compact(F.array(*[
+        F.when(F.col(t).isNull(), F.lit(t)) for t in TEMPERATURES]))).alias("signal"))
+
+    messages = read_table(spark, tables, "sensor_messages", ["site_id", "time", "topic", "payload"])
+    probes = (match_topics(messages, read_table(spark, tables, "sensors"))
+              .where(F.col("signal").isin(*TEMPERATURES)).select("site_id", "topic", "signal").distinct())
+    payloads = (messages.where("payload IS NOT NULL").join(probes, ["site_id", "topic"])
+                .groupBy("site_id", "signal", "time").agg(F.max("payload").alias("value")))
+    found = (nearest_values(missing, payloads, ["site_id", "signal"], within).groupBy("site_id", "time")
+             .agg(*[F.max(F.when(F.col("signal") == t, F.col("nearest"))).alias(f"_{t}")
+                    for t in TEMPERATURES]))
+    filled = dropped.join(found, ["site_id", "time"]).select("site_id", "time", *METER_COLUMNS, *[
+        F.coalesce(t, f"_{t}").alias(t) for t in TEMPERATURES])
+    return _append_with_deltas(spark, tables, complete_wide(filled), "recover-polls", target,
+                               complete_polls(folded))
+
+
 def land_polls(spark: SparkSession, polls: DataFrame, store: str,
                history: DataFrame | None = None) -> None:
     """Add complete polls to the readings dataset ``store``, one row per new site and time.
@@ -342,11 +384,11 @@ FROM c
 _SIGNALS = METER_COLUMNS + TEMPERATURES
 
 
-def _deltas_sql(new_rows: str) -> str:
-    """SQL differencing complete new rows against readings and each other."""
+def _deltas_sql(new_rows: str, stored: str = "readings") -> str:
+    """SQL differencing complete new rows against stored ones and each other."""
     return f"""
 WITH n AS ({new_rows}),
-cand AS (SELECT site_id, time, total_energy_1 AS e1, total_energy_2 AS e2 FROM readings
+cand AS (SELECT site_id, time, total_energy_1 AS e1, total_energy_2 AS e2 FROM {stored}
          UNION ALL SELECT site_id, time, total_energy_1, total_energy_2 FROM n),
 t AS (SELECT site_id, time, max(e1) AS e1, max(e2) AS e2 FROM cand GROUP BY 1, 2),
 p AS (SELECT site_id, time, lag(time) OVER w AS pt, lag(e1) OVER w AS p1, lag(e2) OVER w AS p2
@@ -375,6 +417,31 @@ _LONG_POLLS_SQL = (
 
 INGEST_POLLS_SQL = _deltas_sql(_RAW_POLLS_SQL)
 INGEST_MEASUREMENTS_SQL = _deltas_sql(_LONG_POLLS_SQL)
+
+_RECOVERED_POLLS_SQL = f"""
+WITH {_LANDED_SQL},
+w AS (
+  SELECT site_id, time, """ + ", ".join(
+      f"max(CASE WHEN signal = '{c}' THEN v END) AS {c}" for c in WIDE_SIGNALS) + f"""
+  FROM polls JOIN sig USING (site_id, time) GROUP BY 1, 2
+  HAVING count(*) FILTER (WHERE kind = 'meter' AND nd = 1) = {len(METER_COLUMNS)}
+     AND count(*) FILTER (WHERE nd > 1) = 0
+     AND count(*) FILTER (WHERE kind = 'temp' AND nd = 1) < {len(TEMPERATURES)}),
+b AS (SELECT m.site_id, m.time, k.signal, m.payload
+      FROM sensor_messages m JOIN ({MATCH_TOPICS_TO_PROBES_SQL}) k USING (site_id, topic)
+      WHERE m.payload IS NOT NULL AND k.signal IS NOT NULL),
+near AS (SELECT w.site_id, w.time, b.signal, -min(struct_pack(
+           apart := abs(epoch_us(b.time) - epoch_us(w.time)), at := b.time, p := -b.payload)).p AS v
+         FROM w JOIN b ON b.site_id = w.site_id
+           AND abs(epoch_us(b.time) - epoch_us(w.time)) <= 60000000 GROUP BY 1, 2, 3),
+f AS (SELECT w.site_id, w.time, {", ".join("w." + c for c in METER_COLUMNS)}, """ + ", ".join(
+    f"coalesce(w.{c}, (SELECT v FROM near n WHERE n.site_id = w.site_id AND n.time = w.time"
+    f" AND n.signal = '{c}')) AS {c}" for c in TEMPERATURES) + """ FROM w)
+SELECT site_id, time, """ + ", ".join(f"round_even({c}, 12) AS {c}" for c in WIDE_SIGNALS) + """
+FROM f WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in TEMPERATURES)
+RECOVER_DROPPED_POLLS_SQL = _deltas_sql(_RECOVERED_POLLS_SQL, f"""(
+  SELECT site_id, time, total_energy_1, total_energy_2 FROM readings UNION ALL
+  SELECT site_id, time, total_energy_1, total_energy_2 FROM ({_RAW_POLLS_SQL}))""")
 _LANDED_POLLS_SQL = f"""
   WITH f AS ({_RAW_POLLS_SQL}), l AS ({_LONG_POLLS_SQL})
   SELECT * FROM (SELECT * FROM f UNION ALL SELECT * FROM l ANTI JOIN f USING (site_id, time))
