@@ -152,6 +152,23 @@ def test_best_branch_becomes_the_conversation(spark):
                      None: [("assistant", "é")]}
 
 
+def test_repeated_messages_count_once(spark):
+    # Chat turns made up for the test; message 2 arrives three times.
+    rows = [(1, 1, None, "user", "hi", None), (1, 1, None, "user", "hi", None),
+            (1, 2, 1, "assistant", "b", 0.5), (1, 2, 1, "assistant", "a", 0.5), (1, 2, 1, "user", "c", 0.1)]
+    done = reply_trees.format_reply_trees(spark.createDataFrame(
+        rows, "tree_id long, message_id long, parent_id long, role string, text string, score double"))
+    assert [r["turns"] for r in done.select(reply_trees.read_turns(F.col("formatted")).alias("turns"))
+            .collect()] == [[("user", "hi"), ("assistant", "a")]]
+
+
+def test_vectors_with_one_id_count_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [9.0, 9.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [8.0, 9.0]), (2, [5.0, 0.0])]
+    found = nearest.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                    F.col("vec_id") == 0)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 4.0)]
+
+
 def test_long_conversation_reads_back(spark):
     rows = [(5, i, "user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(70)]
     found = reply_trees.conversation_digests(spark.createDataFrame(

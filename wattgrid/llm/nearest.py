@@ -83,11 +83,13 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
     Vectors that are null, all zero, or hold null or non-finite components take no
     part, nor do rows without an id. Only vectors of equal length are compared.
     Queries with fewer than ``k`` candidates get them all; an empty table gives no
-    rows. Ids must not repeat.
+    rows. Of several vectors with one id, the smallest by its components in order counts.
     """
-    good = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
-        F.col(id_col).cast("long").alias("id"), F.size(vector_col).alias("length"),
-        F.col(vector_col).cast("array<double>").alias("vector"), queries.alias("asks"))
+    usable_rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
+        F.col(id_col).cast("long").alias("id"),
+        F.struct(F.col(vector_col).cast("array<double>").alias("vector"), queries.alias("asks")).alias("row"))
+    good = (usable_rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
+            .withColumn("length", F.size("vector")))
     blocks = max(LEAST_BLOCKS, math.ceil(vectors.count() / BLOCK_ROWS))
     indexed = good.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, blocks // LEAST_BLOCKS))).cast("int")

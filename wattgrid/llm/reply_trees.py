@@ -83,6 +83,13 @@ def _along_paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return stretches.drop("length")
 
 
+def _one_row_per_message(messages: DataFrame, tree_col: str, id_col: str,
+                         order: list[Column | str]) -> DataFrame:
+    same = Window.partitionBy(tree_col, id_col).orderBy(*order)
+    return (messages.withColumn("_place", F.row_number().over(same)).where("_place = 1")
+            .drop("_place"))
+
+
 def format_reply_trees(messages: DataFrame, tree_col: str = "tree_id", id_col: str = "message_id",
                        parent_col: str = "parent_id", role_col: str = "role",
                        text_col: str = "text", score_col: str = "score",
@@ -94,10 +101,15 @@ def format_reply_trees(messages: DataFrame, tree_col: str = "tree_id", id_col: s
     and ``loss_spans`` (``start`` and ``length`` in code points of every assistant text).
 
     A message without a parent, or whose parent is missing, is a root. Messages
-    that answer each other in a ring have no root and are left out. Message ids
-    must not repeat within a tree. Null texts and roles are empty, null scores 0,
-    and a null tree id is a tree of its own. An empty table gives no rows.
+    that answer each other in a ring have no root and are left out. Of several rows
+    with one message id in a tree, the one with the best score counts, then the smallest
+    parent, role and text. Null texts and roles are empty, null scores 0, and a null
+    tree id is a tree of its own. An empty table gives no rows.
     """
+    messages = staged(_one_row_per_message(messages.select(
+        tree_col, id_col, parent_col, role_col, text_col, score_col), tree_col, id_col,
+        [F.coalesce(-F.col(score_col).cast("double"), F.lit(0.0)), parent_col, role_col, text_col]),
+        "reply-messages")
     node = F.struct(F.col(tree_col).alias("tree"), F.col(id_col).alias("id"))
     parent = F.when(F.col(parent_col).isNotNull(),
                     F.struct(F.col(tree_col).alias("tree"), F.col(parent_col).alias("id")))
