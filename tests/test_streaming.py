@@ -93,6 +93,28 @@ def test_row_deltas_state_passes_late_rows(spark, tmp_path):
     ]
 
 
+def test_row_deltas_log_only_sites_that_moved_on(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    hour = dt.timedelta(hours=1)
+    state = spark.createDataFrame([(s, t0, 1.0, 1.0) for s in (1, 2, 3)], jobs.STATE)
+    rows = spark.createDataFrame([(1, t0 + hour, 3.0, 1.0), (2, t0 - hour, 0.0, 0.0),
+                                  (4, t0, 5.0, 5.0)], jobs.STATE)
+    deltas, after = jobs.deltas_after(rows, state)
+    assert spark_rows(after) == [(1, t0 + hour, 3.0, 1.0), (4, t0, 5.0, 5.0)]
+    assert sorted((r.site_id, r.delta_time) for r in deltas.collect()) == [
+        (1, 3600.0), (2, None), (4, None)]
+
+
+def test_changelog_as_a_replayed_batch_found_it(spark, tmp_path):
+    sink = str(tmp_path / "log")
+    write = changelog_writer(sink, ["site"], per_era=2)
+    for batch, value in enumerate("abcd"):
+        write(spark.createDataFrame([(1, value)], "site long, value string"), batch)
+    for before, value in ((1, "a"), (2, "b"), (3, "c"), (4, "d")):
+        found = latest_versions(spark, sink, ["site"], per_era=2, before=before)
+        assert spark_rows(found) == [(1, value)]
+
+
 def test_assemble_polls_equals_long_to_wide(spark, sf001, landing, tmp_path):
     _split(sf001, landing, "measurements", 3)
     got = jobs.stream_assemble_polls(spark, landing, work=str(tmp_path / "w"), max_files=1)

@@ -49,12 +49,19 @@ def poll_quality_report(readings: DataFrame, keys: Sequence[str] = ("site_id",),
     The table is reduced once to its distinct rows with their copy counts
     (the shuffle that repeated rows need anyway); every count is then a
     weighted sum over distinct rows, and the poll sequence is taken from the
-    same reduction.
+    same reduction. Rows count as equal when two 64-bit hashes of all ``columns``
+    agree, so only the hashes and what the report needs are shuffled.
     """
     keys = list(keys)
     copies = F.col("_copies")
-    distinct = readings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     any_meter_null = F.greatest(*[F.col(c).isNull() for c in METER_COLUMNS])
+    # A hash passes over NULLs, so it takes in where they are as well.
+    whole_row = [*columns, *[F.col(c).isNull() for c in columns]]
+    distinct = readings.select(
+        *keys, "time", *COUNTERS, (F.col("delta_time") < short_seconds).alias("_short"),
+        F.col("outdoor_temp").isNull().alias("_no_outdoor"), any_meter_null.alias("_incomplete"),
+        F.xxhash64(*whole_row).alias("_hash"), F.xxhash64(F.lit(1), *whole_row).alias("_hash_2"))
+    distinct = distinct.groupBy(*distinct.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
     def weighted(cond):
         return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
@@ -64,9 +71,9 @@ def poll_quality_report(readings: DataFrame, keys: Sequence[str] = ("site_id",),
         F.count(F.lit(1)).alias("_distinct"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        weighted(F.col("delta_time") < short_seconds).alias("short_intervals"),
-        weighted(F.col("outdoor_temp").isNull()).alias("null_outdoor"),
-        weighted(any_meter_null).alias("incomplete_meter_rows"),
+        weighted(F.col("_short")).alias("short_intervals"),
+        weighted(F.col("_no_outdoor")).alias("null_outdoor"),
+        weighted(F.col("_incomplete")).alias("incomplete_meter_rows"),
     )
     times = distinct.groupBy(*keys, "time").agg(*[F.max(c).alias(c) for c in COUNTERS])
     prev = with_previous(times, COUNTERS, keys=keys).filter(F.col("prev_time").isNotNull())

@@ -99,7 +99,7 @@ DELTAS = "site_id long, time timestamp, delta_time double, " \
 
 
 def deltas_after(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One batch's rows with their deltas, and the state after it.
+    """One batch's rows with their deltas, and the new state of the sites that moved on.
 
     ``state`` holds each site's latest time and counters. The first row of every later time,
     in counter order, is differenced against the one before it; all other rows (late,
@@ -111,14 +111,16 @@ def deltas_after(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
               .withColumn("_rank", F.row_number().over(same_time)).join(known, "site_id", "left")
               .withColumn("_counts", (F.col("_rank") == 1)
                           & F.coalesce(F.col("time") > F.col("_known"), F.lit(True))))
+    held = state.join(rows.select("site_id").distinct(), "site_id", "left_semi")
     line = (ranked.filter("_counts").select("site_id", "time", *COUNTERS, F.lit(True).alias("_new"))
-            .unionByName(state.withColumn("_new", F.lit(False))))
+            .unionByName(held.withColumn("_new", F.lit(False))))
     counted = with_previous(line, COUNTERS).filter("_new").select(
         "site_id", "time", elapsed_seconds(F.col("prev_time"), F.col("time")).alias("delta_time"),
         *[(F.col(c) - F.col("prev_" + c)).alias("delta_" + c) for c in COUNTERS])
     others = ranked.filter("NOT _counts").select("site_id", "time")
     last = line.groupBy("site_id").agg(
-        F.max_by(F.struct("time", *COUNTERS), "time").alias("_last")).select("site_id", "_last.*")
+        F.max_by(F.struct("time", *COUNTERS), "time").alias("_last"),
+        F.bool_or("_new").alias("_moved")).filter("_moved").select("site_id", "_last.*")
     return counted.unionByName(others, allowMissingColumns=True), last
 
 
@@ -126,16 +128,18 @@ def start_row_deltas(spark: SparkSession, tables: str, sink: str, checkpoint: st
                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start the row deltas against each site's state, appended to ``sink``.
 
-    Every batch writes the state it leaves, one row per site, to ``<sink>-state``.
+    Every batch logs the new state of the sites that it moved on in ``<sink>-state``; of that
+    log only the newest era is read.
     """
     ensure_utc(spark)
     states = f"{sink}-state"
+    log_states = changelog_writer(states, ["site_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = (spark.read.schema(STATE).parquet(f"{states}/batch_id={batch_id - 1}")
+        before = (latest_versions(spark, states, ["site_id"], before=batch_id)
                   if batch_id else spark.createDataFrame([], STATE))
         deltas, after = deltas_after(batch, before)
-        publish(after, states, f"batch_id={batch_id}")
+        log_states(after, batch_id)
         publish(deltas, sink, f"batch_id={batch_id}")
 
     return start(stream_table(spark, tables, "readings", max_files).writeStream

@@ -67,8 +67,14 @@ def _era(spark: SparkSession, sink: str, era: int) -> DataFrame:
 
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str],
-                    per_era: int = BATCHES_PER_ERA) -> DataFrame:
-    """The newest version of every key in a log of :func:`changelog_writer`."""
+                    per_era: int = BATCHES_PER_ERA, before: int | None = None) -> DataFrame:
+    """The newest version of every key in a log of :func:`changelog_writer`.
+
+    With ``before``, later batches are left out: what a replayed batch found the first time.
+    """
     eras = [int(name.removeprefix("era=")) for name in child_names(sink) if name.startswith("era=")]
-    whole = max(e for e in eras if path_exists(f"{sink}/era={e}/batch_id={e * per_era}"))
-    return _newest(_era(spark, sink, whole), keys, "batch_id")
+    whole = max(e for e in eras if (before is None or e * per_era < before)
+                and path_exists(f"{sink}/era={e}/batch_id={e * per_era}"))
+    log = _era(spark, sink, whole)
+    return _newest(log if before is None else log.filter(F.col("batch_id") < before),
+                   keys, "batch_id")
