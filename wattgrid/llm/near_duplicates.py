@@ -188,7 +188,7 @@ def rare_shingles(found: DataFrame, percent: int) -> DataFrame:
     """
     slot = F.explode(F.transform("shingles", lambda s: F.pmod(s, F.lit(SLOTS)))).alias("slot")
     counted = found.select(slot).groupBy("slot").count().toPandas()
-    counts = np.zeros(SLOTS, np.int32)
+    counts = np.zeros(SLOTS, np.int64)
     counts[counted["slot"].to_numpy(np.int64)] = counted["count"]
     table = found.sparkSession.sparkContext.broadcast(counts)
 
