@@ -1,25 +1,22 @@
-"""Phrase collocations by SON partitioning, one phrase length after the other.
+"""Phrase collocations, counted over the whole corpus one phrase length after the other.
 
-A phrase that is frequent in the whole corpus is, in at least one shard, as frequent
-as the shard's share of the corpus demands. So every shard is mined completely at
-its own lowered support and reports the phrases that pass, with their counts. What a
-shard keeps back is known too: less than its support. Phrases whose reported counts
-and whatever else may be hidden stay below the support are no candidates. With many
-shards nothing is hidden, so candidates do not grow as a shard's support falls to one.
+Every shard counts all its phrases of one length by their 64-bit hashes, and the counts of
+all shards are added up. Phrases that reach the support together are the frequent ones. So
+what the shards report follows the words of the corpus: it is never more, and no shard
+needs to know how many others there are. Longer phrases are counted only where both
+phrases of one word less are frequent.
 
-Longer phrases are mined only where both phrases of one word less are candidates. A last
-pass counts all candidates in all shards. What it counts is exact; the candidates only
-tell it what it may skip.
+A last pass finds the words behind the hashes. Each frequent phrase is read from texts with
+one mark only, since else every shard would name all phrases it has.
 
-The candidates travel to the tasks as a bitmap of fixed size. Phrases that share a
-bit with a candidate are counted needlessly and fall to the final threshold.
+Frequent phrases travel to the tasks as a bitmap of fixed size. Phrases that share a bit
+with one are counted or named needlessly and fall out when the counts are compared.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -41,19 +38,22 @@ SHARD_BYTES = 1 << 25
 STEP_WORDS = 1 << 18
 #: Factors that make a phrase's hash depend on the order of its words.
 _ORDER = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(64)]
-#: Bits of the candidate bitmap.
+#: Bits of the bitmap of frequent phrases.
 BITMAP_BITS = 1 << 27
-#: Bits of a phrase's hash that shards report; the bitmap's are the lowest of them.
-_REPORTED = np.uint64((1 << 40) - 1)
+#: Bits of a text's hash that are its mark. They lie within a position of the bitmap.
+_MARK = np.uint64(BITMAP_BITS - (1 << 11))
 
 
 class _Shard(NamedTuple):
-    """Words of some texts. A phrase from word i may have up to ``room[i]`` words."""
+    """Words of some texts. A phrase from word i may have up to ``room[i]`` words.
+
+    ``mark[i]`` follows from all words of the text that word i is in.
+    """
 
-    texts: int
     hashes: np.ndarray
     room: np.ndarray
     language: np.ndarray
+    mark: np.ndarray
     languages: list[str]
     starts: np.ndarray
     ends: np.ndarray
@@ -81,13 +81,13 @@ def _shards(batches: Iterator[pa.RecordBatch], powers: Powers, size: int,
     fold = np.arange(256, dtype=np.uint8)
     fold[65:91] += 32
     codes: dict[str, int] = {}
-    parts, texts, offset = [[] for _ in range(6)], 0, 0
+    parts, texts, offset = [[] for _ in range(7)], 0, 0
     shown = None if with_texts else 0
 
     def shard() -> _Shard:
         data = b"".join(parts.pop())
-        starts, ends, hashes, room, language = (np.concatenate(parts.pop()) for _ in range(5))
-        return _Shard(texts, hashes, room, language, list(codes), starts, ends, data)
+        starts, ends, hashes, room, mark, language = (np.concatenate(parts.pop()) for _ in range(6))
+        return _Shard(hashes, room, language, mark, list(codes), starts, ends, data)
 
     for batch in batches:
         language = np.array([codes.setdefault(x, len(codes)) for x in batch.column(0).to_pylist()],
@@ -96,8 +96,10 @@ def _shards(batches: Iterator[pa.RecordBatch], powers: Powers, size: int,
         for words in hash_words(batch.column(1), powers, True, PIECE_ENDS + BLANKS):
             n = len(words.first) - 1
             text_of = np.repeat(np.arange(n), np.diff(words.first))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes)])[words.first]
+            marks = (mix(np.diff(sums)) & _MARK).astype(np.uint32)
             for part, values in zip(parts, (
-                    language[done:][text_of], _room(words, text_of), words.hashes,
+                    language[done:][text_of], marks[text_of], _room(words, text_of), words.hashes,
                     (words.ends[:shown] + offset).astype(np.int32),
                     (words.starts[:shown] + offset).astype(np.int32),
                     fold[words.data[:shown]].tobytes()), strict=True):
@@ -105,7 +107,7 @@ def _shards(batches: Iterator[pa.RecordBatch], powers: Powers, size: int,
             done, texts, offset = done + n, texts + n, offset + len(words.data)
             if offset >= size:
                 yield shard()
-                parts, texts, offset = [[] for _ in range(6)], 0, 0
+                parts, texts, offset = [[] for _ in range(7)], 0, 0
     if texts:
         yield shard()
 
@@ -150,49 +152,51 @@ def _in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return _in_steps(look, keys, bool)
 
 
-def _reported(texts: DataFrame, rows: int, support: int, length: int, shorter: Broadcast) -> DataFrame:
-    """Phrases of one length that are frequent in a shard for its share of all ``rows`` texts.
+def _bitmap(frequent: DataFrame, position: str) -> np.ndarray:
+    """Bitmap with the lowest bits of the expression ``position`` set for each row."""
+    found = (frequent.select(F.expr(f"({position}) & {BITMAP_BITS - 1}").alias("bit"))
+             .groupBy(F.expr("bit div 64").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow())
+    bitmap = np.zeros(BITMAP_BITS >> 6, np.uint64)
+    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _shard_counts(texts: DataFrame, length: int, shorter: Broadcast) -> DataFrame:
+    """How often each shard has each phrase of one length whose shorter phrases are frequent.
 
-    ``above`` is a phrase's count less what the shard would have kept back. Each shard also has
-    a row without ``phrase``, where ``above`` is what it keeps back of any other phrase.
+    ``mark`` is that of one of the texts with the phrase.
     """
     def passes(keys: np.ndarray, n: int) -> np.ndarray:
         return _in_bitmap(shorter.value, keys) if n < length else np.ones(len(keys), bool)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for shard in _shards(batches, powers, SHARD_BYTES):
-            hidden = math.ceil(support * shard.texts / rows) - 1
-            *_, (_, _, keys) = _phrases(shard, range(max(1, length - 1), length + 1), passes)
-            found, counts = np.unique(keys & _REPORTED, return_counts=True)
-            often = counts > hidden
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None], pa.int64()), pa.array([hidden], pa.int64())], ["phrase", "above"])
+            *_, (_, at, keys) = _phrases(shard, range(max(1, length - 1), length + 1), passes)
+            found, first, counts = np.unique(keys, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].astype(np.int64)), pa.array(counts[often] - hidden, pa.int64())],
-                ["phrase", "above"])
+                [pa.array(found.view(np.int64)), pa.array(counts, pa.int64()),
+                 pa.array(shard.mark[at[first]].astype(np.int32))], ["key", "count", "mark"])
 
-    return texts.mapInArrow(mine, "phrase long, above long")
+    return texts.mapInArrow(count, "key long, count long, mark int")
 
 
-def _candidates(texts: DataFrame, support: int, longest: int) -> np.ndarray:
-    """Bitmap of the phrases that may occur ``support`` times in all texts together."""
-    rows = max(1, texts.count())
-    bitmap = np.zeros(BITMAP_BITS >> 6, np.uint64)
+def _frequent(texts: DataFrame, support: int, longest: int) -> tuple[DataFrame, np.ndarray]:
+    """Hashes, lengths and counts of the frequent phrases, each with a mark, and their bitmap."""
+    bitmap, levels = np.zeros(BITMAP_BITS >> 6, np.uint64), []
     for length in range(1, longest + 1):
         shorter = texts.sparkSession.sparkContext.broadcast(bitmap)
-        reported = staged(_reported(texts, rows, support, length, shorter), "shard-phrases")
-        hidden = reported.where("phrase IS NULL").agg(F.sum("above")).first()[0] or 0
-        found = (reported.where("phrase IS NOT NULL").groupBy("phrase").agg(F.sum("above").alias("above"))
-                 .where(F.col("above") + hidden >= support)
-                 .groupBy(F.expr(f"phrase % {BITMAP_BITS} div 64").alias("at"))
-                 .agg(F.expr("bit_or(shiftleft(1L, int(phrase % 64)))").alias("bits")).toArrow())
-        bitmap = bitmap.copy()
-        bitmap[found["at"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
+        levels.append(staged(
+            _shard_counts(texts, length, shorter).groupBy("key")
+            .agg(F.sum("count").alias("count"), F.min("mark").alias("mark"))
+            .where(F.col("count") >= support).withColumn("words", F.lit(length)), "phrase-counts"))
         shorter.unpersist()
-        if not found.num_rows:
+        found = _bitmap(levels[-1], "key")
+        if not found.any():
             break
-    return bitmap
+        bitmap = bitmap | found
+    return functools.reduce(DataFrame.union, levels), bitmap
 
 
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -205,37 +209,44 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_candidates(texts, support, longest))
+    frequent, bitmap = _frequent(texts, support, longest)
+    context = docs.sparkSession.sparkContext
+    known, marked = context.broadcast(bitmap), context.broadcast(_bitmap(frequent, "key ^ mark"))
 
-    def is_candidate(keys: np.ndarray, _: int) -> np.ndarray:
-        return _in_bitmap(bitmap.value, keys)
+    def is_frequent(keys: np.ndarray, _: int) -> np.ndarray:
+        return _in_bitmap(known.value, keys)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        # Any cut gives the same sums, so smaller shards save memory here.
+        # Any cut gives the same phrases, so smaller shards save memory here.
         for shard in _shards(batches, powers, SHARD_BYTES // 4, with_texts=True):
             languages = np.array(shard.languages, object)
             totals = np.bincount(shard.language, minlength=len(languages))
-            yield _counted(languages, [""] * len(languages), 0, totals)
-            for n, at, keys in _phrases(shard, range(1, longest + 1), is_candidate):
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                first = at[first]
+            none = np.zeros(len(languages), np.uint64)
+            yield _named(languages, [""] * len(languages), 0, none, totals)
+            for n, at, keys in _phrases(shard, range(1, longest + 1), is_frequent):
+                here = _in_bitmap(marked.value, keys ^ shard.mark[at])
+                keys, first = np.unique(keys[here], return_index=True)
+                first = at[here][first]
                 spans = zip(shard.starts[first].tolist(), shard.ends[first + n - 1].tolist(),
                             strict=True)
                 phrases = [b" ".join(shard.data[a:b].split()).decode() for a, b in spans]
-                yield _counted(languages[shard.language[first]], phrases, n, counts)
+                yield _named(languages[shard.language[first]], phrases, n, keys, np.zeros(len(keys)))
 
-    return (texts.mapInArrow(count, "lang string, phrase string, words int, count long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-            .where((F.col("count") >= support) | ((F.col("words") == 0) & (F.col("count") > 0))))
+    named = (texts.mapInArrow(name, "lang string, phrase string, words int, key long, total long")
+             .groupBy("lang", "phrase", "words", "key").agg(F.sum("total").alias("total")))
+    return (named.join(frequent, ["words", "key"], "left")
+            .select("lang", "phrase", "words", F.coalesce("count", "total").alias("count"))
+            .where("count > 0"))
 
 
-def _counted(languages: np.ndarray, phrases: list[str], words: int, counts: np.ndarray
-             ) -> pa.RecordBatch:
+def _named(languages: np.ndarray, phrases: list[str], words: int, keys: np.ndarray,
+           totals: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(languages, pa.string()), pa.array(phrases, pa.string()),
-         pa.array(np.full(len(phrases), words, np.int32)), pa.array(counts, pa.int64())],
-        names=["lang", "phrase", "words", "count"])
+         pa.array(np.full(len(phrases), words, np.int32)), pa.array(keys.view(np.int64)),
+         pa.array(totals.astype(np.int64))],
+        names=["lang", "phrase", "words", "key", "total"])
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
