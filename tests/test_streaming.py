@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 import uuid
 
 import pyarrow.parquet as pq
@@ -17,15 +18,20 @@ TABLES = ["readings", "buffer_frames", "frame_fields", "sensor_messages", "topic
 
 
 def _split(src: str, dst: str, table: str, parts: int, upto: int | None = None):
-    """Copy a table as ``parts`` time-ordered files inside ``dst/<table>.parquet/``."""
+    """Copy a table as ``parts`` time-ordered files inside ``dst/<table>.parquet/``.
+
+    They are dated a second apart, since a file stream takes files of equal date in any order.
+    """
     data = pq.read_table(os.path.join(src, f"{table}.parquet"))
     if "time" in data.column_names:
         data = data.sort_by("time")
     folder = os.path.join(dst, f"{table}.parquet")
     os.makedirs(folder, exist_ok=True)
-    step = -(-data.num_rows // parts)
+    step, now = -(-data.num_rows // parts), time.time()
     for i in range(parts if upto is None else upto):
-        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(data.slice(i * step, step), path)
+        os.utime(path, (now + i, now + i))
 
 
 @pytest.fixture()
